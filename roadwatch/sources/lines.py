@@ -23,7 +23,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("line_id", "file_name", "line_no", "line")
 
 
-def _relative_path(path: Column, folder: str) -> Column:
+def relative_path(path: Column, folder: str) -> Column:
     """``path`` relative to ``folder`` (scheme and authority ignored)."""
     base = folder.rstrip("/")
     if "://" in base:
@@ -48,9 +48,8 @@ def scan_report_lines(spark: SparkSession, folder: str,
     file is ever read by a single task.
     """
     raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(folder)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(folder, lineSep="\n")
         .select(
             F.col("value").alias("_text"),
             F.col("_metadata.file_path").alias("_path"),
@@ -77,7 +76,7 @@ def scan_report_lines(spark: SparkSession, folder: str,
     local = F.col("_mid") - F.col("_first")
     return lines.select(
         (F.col("_all_off") + local).alias("seq"),
-        _relative_path(F.col("_path"), folder).alias("file_name"),
+        relative_path(F.col("_path"), folder).alias("file_name"),
         (F.col("_file_off") + local + 1).cast("int").alias("line_no"),
         drop_trailing_cr(F.col("_text")).alias("line"),
     )

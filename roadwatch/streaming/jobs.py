@@ -1,0 +1,139 @@
+"""Continuous enforcement: report streams in, appended outputs out.
+
+Every output is its own streaming query with its own checkpoint, writing
+headerless CSV through the file sink, which commits each micro-batch
+exactly once.  Stopping a query after a completed batch and starting it
+again on the same checkpoint and output folder continues where it stopped:
+the per-vehicle state is restored from the checkpoint, and no result is
+lost or written twice.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roadwatch.functions.segments import covers_zone, word_names
+from roadwatch.operators.radar import SPEED_LIMIT
+from roadwatch.operators.stops import WINDOW_SIZE
+from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE
+from roadwatch.schemas import ACCIDENT_COLUMNS, AVG_SPEED_FINE_COLUMNS, OUTPUT_FILES, SPEED_FINE_COLUMNS
+from roadwatch.sources.lines import ingest_report_lines, relative_path
+from roadwatch.streaming.state import running_zone_summary_stream, stop_windows_stream
+
+
+def stream_speed_fines(stream: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
+    """Stateless radar on a stream."""
+    return stream.where(F.col("speed") > limit).select(*SPEED_FINE_COLUMNS)
+
+
+def stream_avg_speed_fines(stream: DataFrame, zone: tuple[int, int] = ZONE,
+                           limit: int = AVG_SPEED_LIMIT,
+                           order_cols: Sequence[str] = ("seq",)) -> DataFrame:
+    """Average-speed fines on a stream, one possible fine per zone report."""
+    lo, hi = zone
+    s = running_zone_summary_stream(stream, zone, order_cols=order_cols)
+    words = [F.col(n) for n in word_names(lo, hi)]
+    avg = F.expr("_sum div _n").cast("int")
+    return (
+        s.where(covers_zone(words, lo, hi))
+        .select(
+            F.col("_min_t").alias("time1"),
+            F.col("_max_t").alias("time2"),
+            "vid",
+            F.col("_xway").alias("xway"),
+            F.col("_dir").alias("dir"),
+            avg.alias("avg_speed"),
+        )
+        .where(F.col("avg_speed") > limit)
+        .select(*AVG_SPEED_FINE_COLUMNS)
+    )
+
+
+def stream_accidents(stream: DataFrame, size: int = WINDOW_SIZE,
+                     order_cols: Sequence[str] = ("seq",)) -> DataFrame:
+    """Accident alerts on a stream, per-vehicle memory of the last stops."""
+    w = stop_windows_stream(stream, size, order_cols=order_cols)
+    return w.where((F.col("n") == size) & (F.col("min_pos") == F.col("max_pos"))).select(*ACCIDENT_COLUMNS)
+
+
+def append_csv(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+               processing_time: str | None = None, query_name: str | None = None,
+               fmt: str = "csv") -> StreamingQuery:
+    """Start appending ``df`` to ``path`` (headerless CSV by default).
+
+    ``available_now`` processes everything available and stops; otherwise
+    the query runs continuously (every ``processing_time`` if given).
+    """
+    writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
+    if fmt == "csv":
+        writer = writer.option("header", "false").option("lineSep", "\n")
+    if query_name:
+        writer = writer.queryName(query_name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(path)
+
+
+def start_enforcement_streams(stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                              available_now: bool = True, order_cols: Sequence[str] = ("seq",),
+                              speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
+                              avg_limit: int = AVG_SPEED_LIMIT,
+                              window: int = WINDOW_SIZE) -> dict[str, StreamingQuery]:
+    """Start the three enforcement queries on one report stream.
+
+    Each appends to ``out_dir/<name>.csv`` with checkpoint
+    ``checkpoint_dir/<name>``.
+    """
+    outputs = {
+        "speedfines": stream_speed_fines(stream, speed_limit),
+        "avgspeedfines": stream_avg_speed_fines(stream, zone, avg_limit, order_cols),
+        "accidents": stream_accidents(stream, window, order_cols),
+    }
+    return {
+        name: append_csv(
+            df,
+            posixpath.join(out_dir, OUTPUT_FILES[name]),
+            posixpath.join(checkpoint_dir, name),
+            available_now,
+        )
+        for name, df in outputs.items()
+    }
+
+
+def report_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw report files landing in ``folder`` as a stream of numbered lines.
+
+    Each file is read whole and split on line feeds, so every line keeps
+    its file name and 1-based line number; files are bounded in size by
+    the feed.  Columns: file_name (relative to ``folder``), line_no, line.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(folder, wholetext=True).select(
+        F.col("value").alias("_text"), F.col("_metadata.file_path").alias("_path")
+    )
+    rel = relative_path(F.col("_path"), folder)
+    # A file's last line feed ends its last line; it does not start another.
+    body = F.when(F.col("_text").endswith("\n"), F.expr("substring(_text, 1, length(_text) - 1)")).otherwise(
+        F.col("_text")
+    )
+    exploded = files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_i", "_line"))
+    cr = F.col("_line")
+    return exploded.where(~((F.col("_i") == 0) & (F.col("_line") == "") & (F.length(body) == 0))).select(
+        "file_name",
+        (F.col("_i") + 1).cast("int").alias("line_no"),
+        F.when(cr.endswith("\r"), cr.substr(F.lit(1), F.length(cr) - 1)).otherwise(cr).alias("line"),
+    )
+
+
+def stream_reports_from_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed reports from a line stream: file_name, line_no, time … pos."""
+    return ingest_report_lines(lines, strict=strict)

@@ -1,0 +1,207 @@
+"""Stateful streaming forms of the running zone summary and the stop window.
+
+Row-frame windows do not run on streams, and a streaming ``groupBy`` emits
+once per vehicle per micro-batch, while the enforcement rules need one
+result per report.  Both stateful steps therefore use
+``applyInPandasWithState`` in append mode without timeout: per vehicle a
+constant-size state (the folded zone summary, or the last ``size - 1``
+stops) is carried across micro-batches and checkpoints and never expires.
+
+Within a micro-batch a vehicle's rows are sorted by the arrival-order
+columns and folded with vectorised numpy scans.  The division of the mean,
+the coverage test and the limits stay in Spark expressions shared with the
+batch plan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from roadwatch.functions.segments import WORD_BITS, word_names
+
+_INT64_MAX = np.iinfo(np.int64).max
+_INT64_MIN = np.iinfo(np.int64).min
+
+
+def _order_fields(df: DataFrame, order_cols: Sequence[str]) -> list[T.StructField]:
+    return [df.schema[c] for c in order_cols]
+
+
+def _concat_sorted(pdfs: Iterator[pd.DataFrame], order_cols: Sequence[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    return pdf.sort_values(list(order_cols), kind="stable", ignore_index=True)
+
+
+def running_zone_summary_stream(reports: DataFrame, zone: tuple[int, int],
+                                state: DataFrame | None = None,
+                                order_cols: Sequence[str] = ("seq",)) -> DataFrame:
+    """Streaming running zone summary, one row per zone report.
+
+    Same columns as the batch summary: the order columns, vid, _min_t,
+    _max_t, _sum, _n, _xway, _dir and the segment words.
+    """
+    if state is not None:
+        raise ValueError("a stream resumes from its own checkpoint, not from a state table")
+    lo, hi = zone
+    words = word_names(lo, hi)
+    order_cols = list(order_cols)
+    z = reports.where(F.col("seg").between(lo, hi)).select(
+        *order_cols, "vid", "time", "speed", "xway", "dir", "seg"
+    )
+    out_schema = T.StructType(
+        _order_fields(z, order_cols)
+        + [
+            T.StructField("vid", T.IntegerType()),
+            T.StructField("_min_t", T.LongType()),
+            T.StructField("_max_t", T.LongType()),
+            T.StructField("_sum", T.LongType()),
+            T.StructField("_n", T.LongType()),
+            T.StructField("_xway", T.IntegerType()),
+            T.StructField("_dir", T.IntegerType()),
+        ]
+        + [T.StructField(n, T.LongType()) for n in words]
+    )
+    state_schema = T.StructType(
+        [
+            T.StructField("min_t", T.LongType()),
+            T.StructField("max_t", T.LongType()),
+            T.StructField("sum", T.LongType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("xway", T.IntegerType()),
+            T.StructField("dir", T.IntegerType()),
+        ]
+        + [T.StructField(n, T.LongType()) for n in words]
+    )
+
+    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _concat_sorted(pdfs, order_cols)
+        if pdf.empty:
+            return
+        times = pdf["time"].to_numpy(dtype=np.int64)
+        speeds = pdf["speed"].to_numpy(dtype=np.int64)
+        offsets = pdf["seg"].to_numpy(dtype=np.int64) - lo
+        min_t = np.minimum.accumulate(times)
+        max_t = np.maximum.accumulate(times)
+        total = np.cumsum(speeds)
+        count = np.arange(1, len(pdf) + 1, dtype=np.int64)
+        acc = []
+        for i in range(len(words)):
+            inside = (offsets >= i * WORD_BITS) & (offsets < (i + 1) * WORD_BITS)
+            bits = np.where(inside, np.left_shift(np.int64(1), np.clip(offsets - i * WORD_BITS, 0, 62)), 0)
+            acc.append(np.bitwise_or.accumulate(bits.astype(np.int64)))
+        if group.exists:
+            prev = group.get
+            min_t = np.minimum(min_t, prev[0])
+            max_t = np.maximum(max_t, prev[1])
+            total = total + prev[2]
+            count = count + prev[3]
+            xway, direction = prev[4], prev[5]
+            acc = [a | np.int64(p) for a, p in zip(acc, prev[6:])]
+        else:
+            xway, direction = int(pdf["xway"].iloc[0]), int(pdf["dir"].iloc[0])
+        group.update(
+            (int(min_t[-1]), int(max_t[-1]), int(total[-1]), int(count[-1]), int(xway), int(direction),
+             *[int(a[-1]) for a in acc])
+        )
+        out = {c: pdf[c] for c in order_cols}
+        out.update(
+            vid=np.full(len(pdf), key[0], dtype=np.int32),
+            _min_t=min_t, _max_t=max_t, _sum=total, _n=count,
+            _xway=np.full(len(pdf), xway, dtype=np.int32),
+            _dir=np.full(len(pdf), direction, dtype=np.int32),
+        )
+        for n, a in zip(words, acc):
+            out[n] = a
+        yield pd.DataFrame(out)
+
+    return z.groupBy("vid").applyInPandasWithState(
+        fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def stop_windows_stream(reports: DataFrame, size: int, state: DataFrame | None = None,
+                        order_cols: Sequence[str] = ("seq",)) -> DataFrame:
+    """Streaming sliding window over each vehicle's stopped reports.
+
+    Same columns as the batch form: the order columns, vid, xway, seg, dir,
+    pos, n, time1, time2, min_pos, max_pos.  State per vehicle: the time
+    and position of its last ``size - 1`` stops.
+    """
+    if state is not None:
+        raise ValueError("a stream resumes from its own checkpoint, not from a state table")
+    order_cols = list(order_cols)
+    keep = size - 1
+    s = reports.where(F.col("speed") == 0).select(*order_cols, "vid", "time", "pos", "xway", "seg", "dir")
+    out_schema = T.StructType(
+        _order_fields(s, order_cols)
+        + [
+            T.StructField("vid", T.IntegerType()),
+            T.StructField("xway", T.IntegerType()),
+            T.StructField("seg", T.IntegerType()),
+            T.StructField("dir", T.IntegerType()),
+            T.StructField("pos", T.IntegerType()),
+            T.StructField("n", T.IntegerType()),
+            T.StructField("time1", T.LongType()),
+            T.StructField("time2", T.LongType()),
+            T.StructField("min_pos", T.IntegerType()),
+            T.StructField("max_pos", T.IntegerType()),
+        ]
+    )
+    state_schema = T.StructType(
+        [
+            T.StructField("times", T.ArrayType(T.LongType())),
+            T.StructField("positions", T.ArrayType(T.IntegerType())),
+        ]
+    )
+
+    def slide(key: tuple, pdfs: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _concat_sorted(pdfs, order_cols)
+        if pdf.empty:
+            return
+        if group.exists:
+            prev_t = np.asarray(group.get[0], dtype=np.int64)
+            prev_p = np.asarray(group.get[1], dtype=np.int64)
+        else:
+            prev_t = np.empty(0, dtype=np.int64)
+            prev_p = np.empty(0, dtype=np.int64)
+        times = np.concatenate([prev_t, pdf["time"].to_numpy(dtype=np.int64)])
+        positions = np.concatenate([prev_p, pdf["pos"].to_numpy(dtype=np.int64)])
+        m, total = len(prev_t), len(times)
+        # Pad the front so every report has a full-width frame, then mask.
+        pad_hi = np.full(keep, _INT64_MAX, dtype=np.int64)
+        pad_lo = np.full(keep, _INT64_MIN, dtype=np.int64)
+        view = np.lib.stride_tricks.sliding_window_view
+        time1 = view(np.concatenate([pad_hi, times]), size).min(axis=1)[m:]
+        time2 = view(np.concatenate([pad_lo, times]), size).max(axis=1)[m:]
+        min_pos = view(np.concatenate([pad_hi, positions]), size).min(axis=1)[m:]
+        max_pos = view(np.concatenate([pad_lo, positions]), size).max(axis=1)[m:]
+        n = np.minimum(np.arange(m + 1, total + 1), size).astype(np.int32)
+        if keep > 0:
+            group.update((times[-keep:].tolist(), positions[-keep:].astype(np.int32).tolist()))
+        else:
+            group.update(([], []))
+        out = {c: pdf[c] for c in order_cols}
+        out.update(
+            vid=np.full(len(pdf), key[0], dtype=np.int32),
+            xway=pdf["xway"].astype(np.int32),
+            seg=pdf["seg"].astype(np.int32),
+            dir=pdf["dir"].astype(np.int32),
+            pos=pdf["pos"].astype(np.int32),
+            n=n,
+            time1=time1,
+            time2=time2,
+            min_pos=min_pos.astype(np.int32),
+            max_pos=max_pos.astype(np.int32),
+        )
+        yield pd.DataFrame(out)
+
+    return s.groupBy("vid").applyInPandasWithState(
+        slide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
