@@ -20,6 +20,9 @@ from roadwatch.schemas import REPORT_FIELDS
 # Eight optionally signed ASCII integers, then the end or ",anything".
 # (?s) lets the tail contain any character; \z anchors at the very end.
 REPORT_LINE_PATTERN = r"(?s)^[+-]?[0-9]+(?:,[+-]?[0-9]+){7}(?:,.*)?\z"
+# The same shape with at most nine significant digits per value: such a
+# line is valid without parsing, since every value fits 32 bits.
+SHORT_REPORT_LINE_PATTERN = r"^(?:[+-]?0*[0-9]{1,9},){7}[+-]?0*[0-9]{1,9}(?:,|\z)"
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -30,12 +33,16 @@ def drop_trailing_cr(line: Column) -> Column:
 def report_values(line: Column) -> list[Column]:
     """The eight integer values of a line, null where a field is not a 32-bit integer."""
     parts = F.split(line, ",", len(REPORT_FIELDS) + 1)
-    return [F.element_at(parts, i + 1).try_cast("int") for i in range(len(REPORT_FIELDS))]
+    return [F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(len(REPORT_FIELDS))]
 
 
 def is_valid_report_line(line: Column) -> Column:
-    """True for a line (already without its trailing CR) that the ingest accepts."""
-    cond = line.rlike(REPORT_LINE_PATTERN)
+    """True for a line (already without its trailing CR) that the ingest accepts.
+
+    Almost every line is decided by one regular expression; only lines
+    with a ten-digit value are split and range-checked.
+    """
+    long_ok = line.rlike(REPORT_LINE_PATTERN)
     for value in report_values(line):
-        cond = cond & value.isNotNull()
-    return F.coalesce(cond, F.lit(False))
+        long_ok = long_ok & value.isNotNull()
+    return F.coalesce(line.rlike(SHORT_REPORT_LINE_PATTERN) | long_ok, F.lit(False))

@@ -10,10 +10,10 @@ The operators therefore split such *hot* vehicles into ordered blocks:
 
 1. ``hot_vehicles`` counts reports per vehicle with a partial (map-side)
    aggregate and keeps vehicles with more than ``split_rows`` reports.  At
-   most ``rows / split_rows`` vehicles qualify, the table is written to the
-   checkpoint folder, counted, and broadcast only when that count is below
-   ``max_broadcast_rows`` (otherwise it is joined with a shuffle and AQE's
-   skew-join splitting).
+   most ``rows / split_rows`` vehicles qualify; the table is fetched to the
+   driver only up to ``max_broadcast_rows`` rows and broadcast; a larger
+   table goes to the checkpoint folder and is joined with a shuffle and
+   AQE's skew-join splitting.
 2. ``with_blocks`` gives every report of a hot vehicle a block number, a
    contiguous range of its order key about ``split_rows`` reports long;
    other vehicles keep block 0.  Windows then partition by
@@ -38,17 +38,22 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def small_table(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Materialise a derived lookup table and broadcast it if it is small.
+    """Materialise a derived lookup table; broadcast it only if it is small.
 
-    The table is written to the session's checkpoint folder (so lineage is
-    cut and a lost executor cannot lose it), counted, and wrapped in a
-    broadcast hint only when it has at most ``max_rows`` rows.  Returns the
+    At most ``max_rows + 1`` rows are fetched.  If the table fits, it
+    becomes a local relation that is broadcast to the joins using it (what
+    a broadcast join would ship anyway).  If it is larger, it is written to
+    the session's checkpoint folder, which cuts its lineage and survives
+    lost executors, and is joined with a shuffle instead.  Returns the
     table and its row count.
     """
+    head = df.limit(max_rows + 1).collect()
+    if len(head) <= max_rows:
+        local = df.sparkSession.createDataFrame(head, df.schema)
+        return F.broadcast(local), len(head)
     ensure_checkpoint_dir(df.sparkSession)
     saved = df.checkpoint(eager=True)
-    n = saved.count()
-    return (F.broadcast(saved) if n <= max_rows else saved), n
+    return saved, saved.count()
 
 
 def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLIT_ROWS,
