@@ -1,0 +1,52 @@
+"""Each table query against the DuckDB SQL that states what it returns."""
+
+import os
+
+import duckdb
+import pytest
+
+from roadwatch.plans import tables
+from tests.helpers import bag
+
+PAIRS = {
+    "speed_fines_query": "SPEED_FINES_SQL",
+    "speed_fines_above_70": "SPEED_FINES_ABOVE_70_SQL",
+    "zone_reports_query": "ZONE_REPORTS_SQL",
+    "stopped_reports_query": "STOPPED_REPORTS_SQL",
+    "running_zone_stats_query": "RUNNING_ZONE_STATS_SQL",
+    "zone_averages_query": "ZONE_AVERAGES_SQL",
+    "avg_speed_fines_query": "AVG_SPEED_FINES_SQL",
+    "avg_speed_fines_wide_zone": "AVG_SPEED_FINES_WIDE_ZONE_SQL",
+    "avg_speed_fines_by_report_time": "AVG_SPEED_FINES_BY_REPORT_TIME_SQL",
+    "stop_windows_query": "STOP_WINDOWS_SQL",
+    "accidents_query": "ACCIDENTS_SQL",
+    "accidents_three_stops": "ACCIDENTS_THREE_STOPS_SQL",
+    "accidents_by_report_time": "ACCIDENTS_BY_REPORT_TIME_SQL",
+    "zone_state_snapshot_query": "ZONE_STATE_SNAPSHOT_SQL",
+    "stop_state_snapshot_query": "STOP_STATE_SNAPSHOT_SQL",
+    "resume_avg_speed_fines_query": "RESUME_AVG_SPEED_FINES_SQL",
+    "resume_accidents_query": "RESUME_ACCIDENTS_SQL",
+    "ingest_report_lines_query": "INGEST_REPORT_LINES_SQL",
+    "invalid_report_lines_query": "INVALID_REPORT_LINES_SQL",
+    "speed_fines_from_lines": "SPEED_FINES_FROM_LINES_SQL",
+    "avg_speed_fines_from_lines": "AVG_SPEED_FINES_FROM_LINES_SQL",
+    "accidents_from_lines": "ACCIDENTS_FROM_LINES_SQL",
+}
+
+TABLES = ["position_reports", "report_lines", "zone_state", "stop_state"]
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return bag(con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query", sorted(PAIRS))
+def test_query_matches_reference_sql(spark, data_dir, query, sf):
+    folder = os.path.join(data_dir, sf)
+    got = bag(getattr(tables, query)(spark, folder))
+    want = duck(folder, getattr(tables, PAIRS[query]))
+    assert got == want, (query, sum(got.values()), sum(want.values()))
