@@ -126,7 +126,7 @@ def _running_summary(reports: DataFrame, zone, order_by: str, state: DataFrame |
         )
 
     if hot is not None:
-        parts.append(_carry(rows, hot_state, words))
+        parts.append(_carry(rows, hot_state, words, order_by))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -140,10 +140,11 @@ def _running_summary(reports: DataFrame, zone, order_by: str, state: DataFrame |
     return folded.where(F.col("_kind") == 1).drop("_kind")
 
 
-def _carry(rows: DataFrame, hot_state: DataFrame | None, words: list[str]) -> DataFrame:
+def _carry(rows: DataFrame, hot_state: DataFrame | None, words: list[str], order_by: str) -> DataFrame:
     """Kind-0 rows carrying, into each block of a split vehicle, all before it."""
-    # Per-block totals of split vehicles: a partial aggregate, no skew.
-    order_key = F.struct("_o1", "_o2")
+    # Per-block totals of split vehicles: a partial aggregate, no skew.  In
+    # arrival order the key is one BIGINT, which keeps it a hash aggregate.
+    order_key = F.col("_o1") if order_by == "seq" else F.struct("_o1", "_o2")
     totals = rows.where(F.col("_hot")).groupBy("vid", "_blk").agg(
         F.min("_min_t").alias("_min_t"),
         F.max("_max_t").alias("_max_t"),
