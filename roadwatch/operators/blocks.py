@@ -76,9 +76,13 @@ def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLI
         )
         .where(F.col("_n") > F.lit(split_rows))
     )
-    n_blocks = F.ceil(F.col("_n") / F.lit(split_rows))
-    width = F.floor((F.col("_hi") - F.col("_lo")) / n_blocks) + F.lit(1)
-    layout = stats.select("vid", "_lo", width.cast("long").alias("_width"))
+    # Block widths in DOUBLE: a block number only has to rise with the order
+    # value, and floating point keeps that for any BIGINT range, where exact
+    # differences of extreme values could overflow.
+    n_blocks = F.ceil(F.col("_n") / F.lit(split_rows)).cast("double")
+    span = F.col("_hi").cast("double") - F.col("_lo").cast("double")
+    width = span / n_blocks + F.lit(1.0)
+    layout = stats.select("vid", F.col("_lo").cast("double").alias("_lo"), width.alias("_width"))
     table, n = small_table(layout, max_broadcast_rows)
     return table if n else None
 
@@ -88,7 +92,7 @@ def with_blocks(rows: DataFrame, hot: DataFrame | None, order_col: str) -> DataF
     if hot is None:
         return rows.withColumn("_hot", F.lit(False)).withColumn("_blk", F.lit(0).cast("long"))
     joined = rows.join(hot, "vid", "left")
-    block = F.expr(f"({order_col} - _lo) div _width")
+    block = F.floor((F.col(order_col).cast("double") - F.col("_lo")) / F.col("_width")).cast("long")
     return (
         joined.withColumn("_hot", F.col("_lo").isNotNull())
         .withColumn("_blk", F.when(F.col("_hot"), block).otherwise(F.lit(0).cast("long")))

@@ -40,3 +40,23 @@ def test_window_sizes_and_zones(spark, rows, size):
     _, want_avg, want_acc = model(seq_rows, zone=(53, 55), avg_limit=55, size=size)
     assert bag(avg_speed_fines(reports, zone=(53, 55), limit=55, split_rows=2)) == bag(want_avg)
     assert bag(accidents(reports, size=size, split_rows=2)) == bag(want_acc)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(report, min_size=0, max_size=50), split_rows=st.sampled_from([1, 4]))
+def test_report_time_order_with_split_vehicles(spark, rows, split_rows):
+    reports = reports_df(spark, rows)
+    seq_rows = sorted(((i, *r) for i, r in enumerate(rows)), key=lambda r: (r[1], r[0]))
+    _, want_avg, want_acc = model(seq_rows)
+    assert bag(avg_speed_fines(reports, order_by="time", split_rows=split_rows)) == bag(want_avg)
+    assert bag(accidents(reports, order_by="time", split_rows=split_rows)) == bag(want_acc)
+
+
+def test_extreme_order_values_keep_blocks_in_order(spark):
+    # Report times at both ends of BIGINT, one vehicle split into many blocks.
+    times = [-(2**63), -(2**62), -5, 0, 7, 2**40, 2**62, 2**63 - 1]
+    rows = [(t, 0, 0, 1, 1, 0, 53, 100) for t in times]
+    reports = reports_df(spark, rows)
+    seq_rows = sorted(((i, *r) for i, r in enumerate(rows)), key=lambda r: (r[1], r[0]))
+    _, _, want_acc = model(seq_rows)
+    assert bag(accidents(reports, order_by="time", split_rows=1)) == bag(want_acc)
