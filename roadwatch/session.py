@@ -7,9 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every roadwatch job relies on: runtime re-planning with skew-join
-# splitting, and session time in UTC (report times are plain integers, but
-# written files must not depend on the machine's zone).
+# splitting, session time in UTC (report times are plain integers, but
+# written files must not depend on the machine's zone), and the RocksDB state
+# store, since per-vehicle stream state never expires and grows with the fleet.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
