@@ -168,7 +168,7 @@ def accidents_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accidents(reports_from_lines(_lines(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) -------
+# SQL statements of the results (DuckDB dialect, tables as views under their names)
 # Each constant states what the query of the same name returns; tests run it
 # on DuckDB and compare it with the Spark result as a multiset.
 

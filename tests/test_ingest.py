@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from roadwatch import ingest_report_lines, invalid_report_lines
 from roadwatch.sources.lines import reports_from_lines
 
-# (line, accepted?, typed values when accepted)
+# Feed lines made up for the test: (line, accepted?, typed values when accepted).
 LINES = [
     ("0,1,95,0,1,0,7,100", True, (0, 1, 95, 0, 1, 0, 7, 100)),
     ("0,1,95,0,1,0,7,100\r", True, (0, 1, 95, 0, 1, 0, 7, 100)),

@@ -45,7 +45,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, data_dir, query, sf):
+def test_query_matches_result_sql(spark, data_dir, query, sf):
     folder = os.path.join(data_dir, sf)
     got = bag(getattr(tables, query)(spark, folder))
     want = duck(folder, getattr(tables, PAIRS[query]))
