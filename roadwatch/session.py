@@ -35,15 +35,19 @@ def get_session(app_name: str = "roadwatch", master: str | None = None,
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """Return the session's checkpoint folder, the one the cluster names.
 
     ``spark.checkpoint.dir`` is read from the session.  Only a local-mode
     session without one gets a fresh temporary folder; a cluster session
     without one is an error, because a machine-local folder would be lost
-    with its executor.
+    with its executor.  Sessions without a SparkContext (Spark Connect)
+    manage checkpoints on the server; their setting is returned as is.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
