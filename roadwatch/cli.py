@@ -17,7 +17,7 @@ import sys
 
 from roadwatch.plans.jobs import run_lines_job, run_parquet_job
 from roadwatch.session import get_session
-from roadwatch.sources.reports import report_stream
+from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER, report_stream
 from roadwatch.streaming.jobs import report_line_stream, start_enforcement_streams, stream_reports_from_lines
 
 
@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("checkpoint_dir")
     stream.add_argument("--lines", action="store_true", help="INPUT receives raw feed files")
     stream.add_argument("--strict", action="store_true", help="fail on any invalid raw line")
-    stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_TRIGGER,
+                        help="files per micro-batch (bounds one vehicle's rows per task)")
     stream.add_argument("--once", action="store_true", help="process available files, then stop")
     args = parser.parse_args(argv)
 

@@ -21,13 +21,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def report_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch unless the caller says otherwise; it bounds what one
+# vehicle can bring into one stateful task (None takes every waiting file).
+DEFAULT_FILES_PER_TRIGGER = 16
+
+
+def report_stream(spark: SparkSession, folder: str,
+                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Reports as a stream from Parquet files landing in ``folder``.
 
     Files must land in arrival order (each file a later range of ``seq``);
     the file source takes them oldest first.  ``max_files_per_trigger``
-    bounds the size of a micro-batch, and with it the per-vehicle input of
-    the stateful steps.
+    bounds the size of a micro-batch, and with it the rows that one vehicle
+    (even a shared id holding a third of the feed) brings into the single
+    task that folds its state.
     """
     reader = spark.readStream.schema(REPORT_SCHEMA)
     if max_files_per_trigger:

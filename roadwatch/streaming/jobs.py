@@ -23,6 +23,7 @@ from roadwatch.operators.stops import WINDOW_SIZE
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE
 from roadwatch.schemas import ACCIDENT_COLUMNS, AVG_SPEED_FINE_COLUMNS, OUTPUT_FILES, SPEED_FINE_COLUMNS
 from roadwatch.sources.lines import ingest_report_lines, relative_path
+from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER
 from roadwatch.streaming.state import running_zone_summary_stream, stop_windows_stream
 
 
@@ -107,7 +108,8 @@ def start_enforcement_streams(stream: DataFrame, out_dir: str, checkpoint_dir: s
     }
 
 
-def report_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def report_line_stream(spark: SparkSession, folder: str,
+                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Raw report files landing in ``folder`` as a stream of numbered lines.
 
     Each file is read whole and split on line feeds, so every line keeps
