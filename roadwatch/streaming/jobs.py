@@ -64,11 +64,14 @@ def stream_accidents(stream: DataFrame, size: int = WINDOW_SIZE,
 
 def append_csv(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None, query_name: str | None = None,
-               fmt: str = "csv") -> StreamingQuery:
+               fmt: str = "csv", state_partitions: int | None = None) -> StreamingQuery:
     """Start appending ``df`` to ``path`` (headerless CSV by default).
 
     ``available_now`` processes everything available and stops; otherwise
     the query runs continuously (every ``processing_time`` if given).
+    ``state_partitions`` fixes the number of state partitions of a new
+    checkpoint (the session's shuffle partitions otherwise); a restarted
+    query keeps the number recorded in its checkpoint.
     """
     writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     if fmt == "csv":
@@ -79,18 +82,28 @@ def append_csv(df: DataFrame, path: str, checkpoint: str, available_now: bool =
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(path)
+    if state_partitions is None:
+        return writer.start(path)
+    conf = df.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path)
+    finally:
+        conf.set(key, before)
 
 
 def start_enforcement_streams(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                               available_now: bool = True, order_cols: Sequence[str] = ("seq",),
                               speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
                               avg_limit: int = AVG_SPEED_LIMIT,
-                              window: int = WINDOW_SIZE) -> dict[str, StreamingQuery]:
+                              window: int = WINDOW_SIZE,
+                              state_partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Start the three enforcement queries on one report stream.
 
     Each appends to ``out_dir/<name>.csv`` with checkpoint
-    ``checkpoint_dir/<name>``.
+    ``checkpoint_dir/<name>``; ``state_partitions`` as in ``append_csv``.
     """
     outputs = {
         "speedfines": stream_speed_fines(stream, speed_limit),
@@ -103,6 +116,7 @@ def start_enforcement_streams(stream: DataFrame, out_dir: str, checkpoint_dir: s
             posixpath.join(out_dir, OUTPUT_FILES[name]),
             posixpath.join(checkpoint_dir, name),
             available_now,
+            state_partitions=state_partitions,
         )
         for name, df in outputs.items()
     }
