@@ -44,8 +44,10 @@ def scan_report_lines(spark: SparkSession, folder: str,
 
     Files are read in parallel splits.  A line's number is the count of
     lines in earlier splits of its file plus its place in its own split: a
-    small per-split table (one row per split) holds those offsets, so no
-    file is ever read by a single task.
+    small per-split table (one row per split, so about one per 128 MB of
+    text) holds those offsets, so a large file is never read by a single
+    task.  Counting the splits is one extra pass over the text, the price
+    of exact line numbers without a sequential reader.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
