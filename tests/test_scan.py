@@ -61,3 +61,19 @@ def test_lines_job_writes_three_outputs(spark, scratch):
     assert [tuple(r) for r in read_output(spark, out, "accidents").collect()] == [(120, 210, 30, 2, 56, 0, 295680)]
     with pytest.raises(Exception):
         run_lines_job(spark, folder, os.path.join(scratch, "strict"), strict=True)
+
+
+def test_long_and_multibyte_lines_across_tiny_splits(spark, scratch):
+    # Lines made up for the test: long extra fields and non-ASCII digits.
+    lines = []
+    for i in range(400):
+        extra = ",x" * (i % 7) * 300 if i % 5 == 0 else ""
+        digits = "１２" if i % 11 == 0 else str(i)
+        lines.append(f"{i},{digits},1,1,1,0,7,100{extra}")
+    _write(scratch, "feeds/long.csv", lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        got = {(r.file_name, r.line_no): r.line for r in scan_report_lines(spark, scratch).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {("feeds/long.csv", i + 1): line for i, line in enumerate(lines)}
