@@ -59,3 +59,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-ckpt-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``roadwatch`` importable in the session's Python workers.
+
+    The stateful stream steps run roadwatch code in Python workers.  This
+    zips the package's sources once per application and adds the zip with
+    ``addPyFile`` (Spark then copies it to every executor), which is what
+    ``spark-submit --py-files`` would do.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    try:
+        sc = spark.sparkContext
+        key = sc.applicationId
+    except Exception:
+        sc, key = None, str(id(spark))
+    if key in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="roadwatch-pyfiles-")
+    archive = os.path.join(folder, "roadwatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, names in os.walk(package_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(key)

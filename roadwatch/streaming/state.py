@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadwatch.functions.segments import WORD_BITS, word_names
+from roadwatch.session import ship_package
 
 _INT64_MAX = np.iinfo(np.int64).max
 _INT64_MIN = np.iinfo(np.int64).min
@@ -35,8 +36,16 @@ def _order_fields(df: DataFrame, order_cols: Sequence[str]) -> list[T.StructFiel
 
 
 def _concat_sorted(pdfs: Iterator[pd.DataFrame], order_cols: Sequence[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(list(order_cols), kind="stable", ignore_index=True)
+    """A vehicle's rows of this micro-batch, in arrival order."""
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(pdf) < 2:
+        return pdf
+    keys = [pdf[c].to_numpy() for c in reversed(order_cols)]
+    order = np.lexsort(keys)
+    if np.all(order[1:] > order[:-1]):
+        return pdf
+    return pdf.take(order).reset_index(drop=True)
 
 
 def running_zone_summary_stream(reports: DataFrame, zone: tuple[int, int],
@@ -121,6 +130,7 @@ def running_zone_summary_stream(reports: DataFrame, zone: tuple[int, int],
             out[n] = a
         yield pd.DataFrame(out)
 
+    ship_package(reports.sparkSession)
     return z.groupBy("vid").applyInPandasWithState(
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
@@ -202,6 +212,7 @@ def stop_windows_stream(reports: DataFrame, size: int, state: DataFrame | None =
         )
         yield pd.DataFrame(out)
 
+    ship_package(reports.sparkSession)
     return s.groupBy("vid").applyInPandasWithState(
         slide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
