@@ -2,7 +2,10 @@
 
 ``"seq"`` is arrival order, the order the feed delivered the reports; it is
 the default everywhere.  ``"time"`` orders a vehicle's reports by their own
-clock, ties broken by arrival, for feeds with late reports.
+clock, ties broken by arrival, for feeds with late reports.  A pair of
+column names ``(major, minor)`` gives arrival order as two BIGINT columns,
+e.g. (rank of the file split, row within the split) for raw files read in
+one pass; hot vehicles are then split into ranges of ``major``.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ from pyspark.sql import functions as F
 ORDERS = ("seq", "time")
 
 
-def order_columns(order_by: str) -> tuple[Column, Column]:
+def order_columns(order_by) -> tuple[Column, Column]:
     """The primary and tie-break order values, both BIGINT."""
+    if isinstance(order_by, (tuple, list)):
+        major, minor = order_by
+        return F.col(major).cast("long"), F.col(minor).cast("long")
     if order_by == "seq":
         return F.col("seq").cast("long"), F.col("seq").cast("long")
     if order_by == "time":

@@ -3,58 +3,72 @@
 ``run_all_outputs`` computes speed fines, average-speed fines and accident
 alerts from a single read of the reports and writes them as
 ``speedfines.csv``, ``avgspeedfines.csv`` and ``accidents.csv``.  Only the
-columns and rows that some output needs are kept and persisted, so the
-source is scanned once; each output then reuses the persisted rows.
+columns and rows that some output needs (about a tenth of a typical feed)
+are kept and persisted, so the source is scanned once; each output then
+reuses the persisted rows.  ``run_lines_job`` does the same from raw feed
+files, also in one read of the text.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, DEFAULT_SPLIT_ROWS
+from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, DEFAULT_SPLIT_ROWS, small_table
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
 from roadwatch.operators.stops import WINDOW_SIZE, accidents
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines
 from roadwatch.plans.export import export
 from roadwatch.schemas import JOB_RESULT_DDL
-from roadwatch.sources.lines import reports_from_lines, scan_report_lines
+from roadwatch.sources.lines import ingest_report_lines, scan_lines_by_split
 from roadwatch.sources.reports import read_reports
 
 _NEEDED = ["seq", "time", "vid", "speed", "xway", "dir", "seg", "pos"]
 
 
+def _persist_relevant(reports: DataFrame, columns: list[str], speed_limit: int,
+                      zone: tuple[int, int]) -> DataFrame:
+    """The columns and rows that some output needs, persisted for reuse."""
+    lo, hi = zone
+    relevant = (F.col("speed") > speed_limit) | F.col("seg").between(lo, hi) | (F.col("speed") == 0)
+    return reports.select(*columns).where(relevant).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _write_outputs(shared: DataFrame, out_dir: str, order_by, speed_limit: int, zone: tuple[int, int],
+                   avg_limit: int, window: int, split_rows: int, max_broadcast_rows: int) -> DataFrame:
+    counts = []
+    results = {
+        "speedfines": lambda: speed_fines(shared, speed_limit),
+        "avgspeedfines": lambda: avg_speed_fines(
+            shared, zone, avg_limit, order_by, split_rows=split_rows, max_broadcast_rows=max_broadcast_rows
+        ),
+        "accidents": lambda: accidents(
+            shared, window, order_by, split_rows=split_rows, max_broadcast_rows=max_broadcast_rows
+        ),
+    }
+    for name, build in results.items():
+        counts.append((name, export(build(), out_dir, name).count()))
+    return shared.sparkSession.createDataFrame(counts, JOB_RESULT_DDL)
+
+
 def run_all_outputs(reports: DataFrame, out_dir: str, speed_limit: int = SPEED_LIMIT,
                     zone: tuple[int, int] = ZONE, avg_limit: int = AVG_SPEED_LIMIT,
                     window: int = WINDOW_SIZE, split_rows: int = DEFAULT_SPLIT_ROWS,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Write the three outputs into ``out_dir``; return (output, rows) per output.
 
+    ``reports`` has the report columns with ``seq`` as arrival order.
     Earlier outputs there are replaced.  A failure while reading or
     validating the input propagates before any output is written.
     """
-    spark = reports.sparkSession
-    lo, hi = zone
-    relevant = (F.col("speed") > speed_limit) | F.col("seg").between(lo, hi) | (F.col("speed") == 0)
-    shared = reports.select(*_NEEDED).where(relevant).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = _persist_relevant(reports, _NEEDED, speed_limit, zone)
     try:
         shared.count()  # one read of the input; fails here on invalid input
-        counts = []
-        results = {
-            "speedfines": lambda: speed_fines(shared, speed_limit),
-            "avgspeedfines": lambda: avg_speed_fines(
-                shared, zone, avg_limit, split_rows=split_rows, max_broadcast_rows=max_broadcast_rows
-            ),
-            "accidents": lambda: accidents(
-                shared, window, split_rows=split_rows, max_broadcast_rows=max_broadcast_rows
-            ),
-        }
-        for name, build in results.items():
-            counts.append((name, export(build(), out_dir, name).count()))
+        return _write_outputs(shared, out_dir, "seq", speed_limit, zone, avg_limit, window,
+                              split_rows, max_broadcast_rows)
     finally:
         shared.unpersist()
-    return spark.createDataFrame(counts, JOB_RESULT_DDL)
 
 
 def run_parquet_job(spark: SparkSession, reports_path: str, out_dir: str, **options) -> DataFrame:
@@ -63,13 +77,35 @@ def run_parquet_job(spark: SparkSession, reports_path: str, out_dir: str, **opti
 
 
 def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict: bool = False,
-                  **options) -> DataFrame:
-    """The job over a folder of raw report files.
+                  speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
+                  avg_limit: int = AVG_SPEED_LIMIT, window: int = WINDOW_SIZE,
+                  split_rows: int = DEFAULT_SPLIT_ROWS,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The job over a folder of raw report files, reading the text once.
 
-    Lines are validated and typed; arrival order is file name, then line
-    number.  With ``strict`` one invalid line fails the run before any
-    output is written; otherwise invalid lines are skipped.
+    Lines are validated and typed; arrival order is file name, then place
+    in the file.  The needed rows are persisted with their file split and
+    row within the split; file splits are then ranked (a small table, one
+    row per split that holds a needed row), and (split rank, row in split)
+    orders each vehicle's reports.  No line numbers are needed, so the text
+    is read once.  With ``strict`` one invalid line fails the run before
+    any output is written; otherwise invalid lines are skipped.
     """
-    lines = scan_report_lines(spark, input_folder)
-    reports = reports_from_lines(lines, strict=strict, order_col="seq")
-    return run_all_outputs(reports, out_dir, **options)
+    typed = ingest_report_lines(scan_lines_by_split(spark, input_folder), strict=strict)
+    reports = typed.withColumn("seq", F.lit(None).cast("long"))
+    placed = ["file_name", "split_start", "split_row"]
+    shared = _persist_relevant(reports, _NEEDED + placed, speed_limit, zone)
+    try:
+        shared.count()  # the one read of the text; fails here on invalid input
+        splits = shared.select("file_name", "split_start").distinct()
+        ranked = splits.select(
+            "file_name",
+            "split_start",
+            F.row_number().over(Window.orderBy("file_name", "split_start")).cast("long").alias("_split_rank"),
+        )
+        ranks, _ = small_table(ranked, max_broadcast_rows)
+        ordered = shared.join(ranks, ["file_name", "split_start"])
+        return _write_outputs(ordered, out_dir, ("_split_rank", "split_row"), speed_limit, zone,
+                              avg_limit, window, split_rows, max_broadcast_rows)
+    finally:
+        shared.unpersist()

@@ -33,6 +33,34 @@ def relative_path(path: Column, folder: str) -> Column:
     return F.regexp_replace(path, r"^.*?\Q" + base + r"\E/", "")
 
 
+def scan_lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder``, read in one parallel pass.
+
+    Columns: file_name (relative to ``folder``), split_start (byte offset of
+    the file split the line was read in), split_row (rises with the line's
+    place inside its split; comparable only within one split) and line
+    (without its line feed and one trailing carriage return).  Arrival
+    order is (file_name, split_start, split_row); line numbers are not
+    computed, which saves the counting pass of ``scan_report_lines``.
+    """
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(folder, lineSep="\n")
+        .select(
+            F.col("value").alias("_text"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("split_row"),
+        )
+    )
+    return raw.select(
+        relative_path(F.col("_path"), folder).alias("file_name"),
+        "split_start",
+        "split_row",
+        drop_trailing_cr(F.col("_text")).alias("line"),
+    )
+
+
 def scan_report_lines(spark: SparkSession, folder: str,
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every line of every file under ``folder``, numbered within its file.
@@ -49,38 +77,29 @@ def scan_report_lines(spark: SparkSession, folder: str,
     task.  Counting the splits is one extra pass over the text, the price
     of exact line numbers without a sequential reader.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder, lineSep="\n")
-        .select(
-            F.col("value").alias("_text"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-    )
-    splits = raw.groupBy("_path", "_start").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
+    raw = scan_lines_by_split(spark, folder)
+    splits = raw.groupBy("file_name", "split_start").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("split_row").alias("_first")
     )
     before = (Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy("_path").orderBy("_start").rowsBetween(*before)
+    in_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(*before)
     # One row per file split: the global running count is a small window.
-    overall = Window.orderBy("_path", "_start").rowsBetween(*before)
+    overall = Window.orderBy("file_name", "split_start").rowsBetween(*before)
     offsets = splits.select(
-        "_path",
-        "_start",
+        "file_name",
+        "split_start",
         "_first",
         F.coalesce(F.sum("_cnt").over(in_file), F.lit(0)).alias("_file_off"),
         F.coalesce(F.sum("_cnt").over(overall), F.lit(0)).alias("_all_off"),
     )
     offsets, _ = small_table(offsets, max_broadcast_rows)
-    lines = raw.join(offsets, ["_path", "_start"])
-    local = F.col("_mid") - F.col("_first")
+    lines = raw.join(offsets, ["file_name", "split_start"])
+    local = F.col("split_row") - F.col("_first")
     return lines.select(
         (F.col("_all_off") + local).alias("seq"),
-        relative_path(F.col("_path"), folder).alias("file_name"),
+        "file_name",
         (F.col("_file_off") + local + 1).cast("int").alias("line_no"),
-        drop_trailing_cr(F.col("_text")).alias("line"),
+        "line",
     )
 
 

@@ -77,3 +77,38 @@ def test_long_and_multibyte_lines_across_tiny_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {("feeds/long.csv", i + 1): line for i, line in enumerate(lines)}
+
+
+@pytest.mark.parametrize("split_rows", [2_000_000, 3])
+def test_one_read_lines_job_equals_line_ordered_queries(spark, data_dir, scratch, split_rows):
+    from roadwatch import accidents, avg_speed_fines, speed_fines
+    from roadwatch.sources.lines import reports_from_lines
+    from tests.helpers import bag
+
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "report_lines.parquet"))
+    by_file = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    folder = os.path.join(scratch, "in")
+    for name, lines in by_file.items():
+        _write(folder, name, lines)
+    # Two more files so that arrival order spans several files.
+    head = [line for lines in by_file.values() for line in lines][:300]
+    _write(folder, "feeds/zz-extra-1.csv", head)
+    _write(folder, "feeds/zz-extra-2.csv", list(reversed(head)))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        exact = reports_from_lines(scan_report_lines(spark, folder), order_col="seq")
+        want = {
+            "speedfines": bag(speed_fines(exact)),
+            "avgspeedfines": bag(avg_speed_fines(exact)),
+            "accidents": bag(accidents(exact)),
+        }
+        out = os.path.join(scratch, "out")
+        counts = {r.output: r.rows for r in run_lines_job(spark, folder, out, split_rows=split_rows).collect()}
+        got = {name: bag(read_output(spark, out, name)) for name in want}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == want
+    assert counts == {name: sum(v.values()) for name, v in want.items()}
