@@ -26,7 +26,7 @@ SHORT_REPORT_LINE_PATTERN = r"^(?:[+-]?0*[0-9]{1,9},){7}[+-]?0*[0-9]{1,9}(?:,|\z
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    """The line without one trailing carriage return."""
+    """The line without one trailing carriage return (only the last one)."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
@@ -40,9 +40,11 @@ def is_valid_report_line(line: Column) -> Column:
     """True for a line (already without its trailing CR) that the ingest accepts.
 
     Almost every line is decided by one regular expression; only lines
-    with a ten-digit value are split and range-checked.
+    with a ten-digit value are split and range-checked.  The range check is
+    a single higher-order expression, which keeps the generated code of the
+    filter small enough for whole-stage code generation.
     """
-    long_ok = line.rlike(REPORT_LINE_PATTERN)
-    for value in report_values(line):
-        long_ok = long_ok & value.isNotNull()
+    fields = F.slice(F.split(line, ",", len(REPORT_FIELDS) + 1), 1, len(REPORT_FIELDS))
+    in_range = F.forall(fields, lambda v: v.try_cast("int").isNotNull())
+    long_ok = line.rlike(REPORT_LINE_PATTERN) & in_range
     return F.coalesce(line.rlike(SHORT_REPORT_LINE_PATTERN) | long_ok, F.lit(False))

@@ -39,9 +39,10 @@ def scan_lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
     Columns: file_name (relative to ``folder``), split_start (byte offset of
     the file split the line was read in), split_row (rises with the line's
     place inside its split; comparable only within one split) and line
-    (without its line feed and one trailing carriage return).  Arrival
-    order is (file_name, split_start, split_row); line numbers are not
-    computed, which saves the counting pass of ``scan_report_lines``.
+    (the raw text without its line feed; a trailing carriage return stays,
+    and the ingest drops it).  Arrival order is (file_name, split_start,
+    split_row); line numbers are not computed, which saves the counting
+    pass of ``scan_report_lines``.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -57,7 +58,7 @@ def scan_lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
         relative_path(F.col("_path"), folder).alias("file_name"),
         "split_start",
         "split_row",
-        drop_trailing_cr(F.col("_text")).alias("line"),
+        F.col("_text").alias("line"),
     )
 
 
@@ -99,7 +100,7 @@ def scan_report_lines(spark: SparkSession, folder: str,
         (F.col("_all_off") + local).alias("seq"),
         "file_name",
         (F.col("_file_off") + local + 1).cast("int").alias("line_no"),
-        "line",
+        drop_trailing_cr(F.col("line")).alias("line"),
     )
 
 

@@ -128,7 +128,9 @@ def report_line_stream(spark: SparkSession, folder: str,
 
     Each file is read whole and split on line feeds, so every line keeps
     its file name and 1-based line number; files are bounded in size by
-    the feed.  Columns: file_name (relative to ``folder``), line_no, line.
+    the feed.  Columns: file_name (relative to ``folder``), line_no, line
+    (raw text without its line feed; the ingest drops a trailing carriage
+    return).
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -138,15 +140,14 @@ def report_line_stream(spark: SparkSession, folder: str,
     )
     rel = relative_path(F.col("_path"), folder)
     # A file's last line feed ends its last line; it does not start another.
-    body = F.when(F.col("_text").endswith("\n"), F.expr("substring(_text, 1, length(_text) - 1)")).otherwise(
-        F.col("_text")
+    body = F.regexp_replace(F.col("_text"), r"\n\z", "")
+    exploded = files.select(
+        rel.alias("file_name"),
+        F.length("_text").alias("_size"),
+        F.posexplode(F.split(body, "\n")).alias("_i", "line"),
     )
-    exploded = files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("_i", "_line"))
-    cr = F.col("_line")
-    return exploded.where(~((F.col("_i") == 0) & (F.col("_line") == "") & (F.length(body) == 0))).select(
-        "file_name",
-        (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.when(cr.endswith("\r"), cr.substr(F.lit(1), F.length(cr) - 1)).otherwise(cr).alias("line"),
+    return exploded.where(F.col("_size") > 0).select(
+        "file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line"
     )
 
 

@@ -112,3 +112,15 @@ def test_one_read_lines_job_equals_line_ordered_queries(spark, data_dir, scratch
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == want
     assert counts == {name: sum(v.values()) for name, v in want.items()}
+
+
+def test_only_one_carriage_return_is_dropped_on_the_file_path(spark, scratch):
+    from roadwatch import ingest_report_lines
+    from roadwatch.sources.lines import scan_lines_by_split
+
+    # Lines made up for the test: one or two trailing carriage returns.
+    _write(scratch, "feeds/cr.csv", ["0,1,95,0,1,0,7,100\r", "0,1,95,0,1,0,7,100\r\r", "1,1,95,0,1,0,7,100"])
+    typed = ingest_report_lines(scan_lines_by_split(spark, scratch))
+    assert sorted(r.time for r in typed.collect()) == [0, 1]
+    scanned = {r.line_no: r.line for r in scan_report_lines(spark, scratch).collect()}
+    assert scanned == {1: "0,1,95,0,1,0,7,100", 2: "0,1,95,0,1,0,7,100\r", 3: "1,1,95,0,1,0,7,100"}
