@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.schemas import OUTPUT_DDL, OUTPUT_FILES
 
@@ -23,6 +24,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "false").option("lineSep", "\n").csv(path)
 
 
+def write_csv_counted(df: DataFrame, path: str) -> int:
+    """``write_csv`` that also returns the number of rows written.
+
+    The count is an observed metric of the write itself, so the output is
+    neither computed twice nor read back.
+    """
+    observation = Observation("written")
+    write_csv(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    return int(observation.get["rows"])
+
+
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read a written output back with its integer column types."""
     return (

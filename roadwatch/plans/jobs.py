@@ -19,7 +19,7 @@ from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, DEFAULT_SPLIT_ROW
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
 from roadwatch.operators.stops import WINDOW_SIZE, accidents
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines
-from roadwatch.plans.export import export
+from roadwatch.plans.export import output_path, write_csv_counted
 from roadwatch.schemas import JOB_RESULT_DDL
 from roadwatch.sources.lines import ingest_report_lines, scan_lines_by_split
 from roadwatch.sources.reports import read_reports
@@ -48,7 +48,7 @@ def _write_outputs(shared: DataFrame, out_dir: str, order_by, speed_limit: int,
         ),
     }
     for name, build in results.items():
-        counts.append((name, export(build(), out_dir, name).count()))
+        counts.append((name, write_csv_counted(build(), output_path(out_dir, name))))
     return shared.sparkSession.createDataFrame(counts, JOB_RESULT_DDL)
 
 

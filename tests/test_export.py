@@ -46,3 +46,13 @@ def test_all_outputs_counts(spark, scratch):
     rows = [(t, 9, 0, 1, 1, 0, 56, 295680) for t in range(0, 150, 30)] + ROWS
     counts = {r.output: r.rows for r in run_all_outputs(reports_df(spark, rows), scratch).collect()}
     assert counts == {"speedfines": 2, "avgspeedfines": 0, "accidents": 2}
+
+
+def test_counted_write_matches_written_rows(spark, scratch):
+    from roadwatch.plans.export import read_output, write_csv_counted
+
+    reports = reports_df(spark, ROWS)
+    assert write_csv_counted(speed_fines(reports), output_path(scratch, "speedfines")) == 2
+    assert read_output(spark, scratch, "speedfines").count() == 2
+    assert write_csv_counted(speed_fines(reports, limit=1000), output_path(scratch, "speedfines")) == 0
+    assert read_output(spark, scratch, "speedfines").count() == 0
