@@ -56,8 +56,19 @@ def covers_zone(words: list[Column], lo: int, hi: int) -> Column:
     return cond
 
 
+# Zones up to this many segments get their segment array from plain CASE
+# expressions (kept in generated code); wider ones use a higher-order filter.
+_INLINE_SEGMENTS = 64
+
+
 def segments_from_words(words: list[str], lo: int, hi: int) -> Column:
     """Ascending array of the distinct segments whose bits are set in columns ``words``."""
+    if hi - lo + 1 <= _INLINE_SEGMENTS:
+        items = []
+        for seg in range(lo, hi + 1):
+            word, bit = words[(seg - lo) // WORD_BITS], (seg - lo) % WORD_BITS
+            items.append(F.expr(f"CASE WHEN (shiftright({word}, {bit}) & 1L) = 1L THEN {seg} END"))
+        return F.array_compact(F.array(*items))
     arr = ", ".join(words)
     return F.expr(
         f"filter(sequence({lo}, {hi}), s -> "

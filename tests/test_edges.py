@@ -63,3 +63,18 @@ def test_saved_state_continues(spark):
         assert bag(resume_avg_speed_fines(zone, reports, split_rows=split)) == \
             bag([(5, 20, 77, 3, 1, 66), (5, 30, 77, 3, 1, 85)])
         assert bag(resume_accidents(stops, reports, split_rows=split)) == bag([(1, 20, 77, 1, 54, 0, 9)])
+
+
+def test_segment_arrays_narrow_and_wide(spark):
+    from pyspark.sql import functions as F
+
+    from roadwatch.functions.segments import segment_words, segments_from_words, word_names
+
+    for lo, hi in ((52, 56), (10, 89), (0, 200)):
+        names = word_names(lo, hi)
+        segs = [lo, hi, lo, (lo + hi) // 2]
+        df = spark.createDataFrame([(s,) for s in segs], "seg INT")
+        words = df.select(*[w.alias(n) for w, n in zip(segment_words("seg", lo, hi), names)])
+        folded = words.agg(*[F.bit_or(n).alias(n) for n in names])
+        got = folded.select(segments_from_words(names, lo, hi).alias("s")).first().s
+        assert got == sorted(set(segs))
