@@ -10,10 +10,10 @@ The operators therefore split such *hot* vehicles into ordered blocks:
 
 1. ``hot_vehicles`` counts reports per vehicle with a partial (map-side)
    aggregate and keeps vehicles with more than ``split_rows`` reports.  At
-   most ``rows / split_rows`` vehicles qualify; the table is fetched to the
-   driver only up to ``max_broadcast_rows`` rows and broadcast; a larger
-   table goes to the checkpoint folder and is joined with a shuffle and
-   AQE's skew-join splitting.
+   most ``rows / split_rows`` vehicles qualify.  The table is broadcast
+   only after its size is checked (``small_table``); beyond
+   ``max_broadcast_rows`` it is joined with a shuffle and AQE's skew-join
+   splitting.
 2. ``with_blocks`` gives every report of a hot vehicle a block number, a
    contiguous range of its order key about ``split_rows`` reports long;
    other vehicles keep block 0.  Windows then partition by
@@ -26,6 +26,7 @@ The operators therefore split such *hot* vehicles into ordered blocks:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,25 +36,34 @@ from roadwatch.session import ensure_checkpoint_dir
 DEFAULT_SPLIT_ROWS = 2_000_000
 # Small lookup tables with at most this many rows are broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Lookup tables up to this size are fetched to the driver as local relations.
+LOCAL_ROWS = 100_000
 
 
 def small_table(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Materialise a derived lookup table; broadcast it only if it is small.
 
-    At most ``max_rows + 1`` rows are fetched.  If the table fits, it
-    becomes a local relation that is broadcast to the joins using it (what
-    a broadcast join would ship anyway).  If it is larger, it is written to
-    the session's checkpoint folder, which cuts its lineage and survives
-    lost executors, and is joined with a shuffle instead.  Returns the
-    table and its row count.
+    The table is computed once (persisted while it is inspected).  Up to
+    ``LOCAL_ROWS`` rows it is fetched and becomes a local relation that is
+    broadcast, the cheapest form for the usual handful of rows.  A larger
+    table is written to the session's checkpoint folder (cutting its
+    lineage, safe from lost executors) and counted; it is broadcast from
+    there when it has at most ``max_rows`` rows, and otherwise joined with a
+    shuffle.  Returns the table and its row count.
     """
-    head = df.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        local = df.sparkSession.createDataFrame(head, df.schema)
-        return F.broadcast(local), len(head)
-    ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved, saved.count()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        local_cap = min(max_rows, LOCAL_ROWS)
+        head = cached.limit(local_cap + 1).collect()
+        if len(head) <= local_cap:
+            local = df.sparkSession.createDataFrame(head, df.schema)
+            return F.broadcast(local), len(head)
+        ensure_checkpoint_dir(df.sparkSession)
+        saved = cached.checkpoint(eager=True)
+        n = saved.count()
+        return (F.broadcast(saved) if n <= max_rows else saved), n
+    finally:
+        cached.unpersist()
 
 
 def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLIT_ROWS,

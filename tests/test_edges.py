@@ -78,3 +78,18 @@ def test_segment_arrays_narrow_and_wide(spark):
         folded = words.agg(*[F.bit_or(n).alias(n) for n in names])
         got = folded.select(segments_from_words(names, lo, hi).alias("s")).first().s
         assert got == sorted(set(segs))
+
+
+def test_lookup_tables_of_every_size(spark, monkeypatch):
+    import roadwatch.operators.blocks as blocks
+
+    df = spark.range(50).withColumnRenamed("id", "k")
+    local, n = blocks.small_table(df, max_rows=1000)
+    assert n == 50 and local.count() == 50
+    monkeypatch.setattr(blocks, "LOCAL_ROWS", 10)
+    saved, n = blocks.small_table(df, max_rows=1000)
+    assert n == 50 and sorted(r.k for r in saved.collect()) == list(range(50))
+    plan = spark.range(200).join(saved, F.col("id") == F.col("k"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    big, n = blocks.small_table(df, max_rows=20)
+    assert n == 50 and big.count() == 50
