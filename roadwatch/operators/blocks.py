@@ -43,27 +43,27 @@ LOCAL_ROWS = 100_000
 def small_table(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Materialise a derived lookup table; broadcast it only if it is small.
 
-    The table is computed once (persisted while it is inspected).  Up to
-    ``LOCAL_ROWS`` rows it is fetched and becomes a local relation that is
-    broadcast, the cheapest form for the usual handful of rows.  A larger
-    table is written to the session's checkpoint folder (cutting its
-    lineage, safe from lost executors) and counted; it is broadcast from
-    there when it has at most ``max_rows`` rows, and otherwise joined with a
-    shuffle.  Returns the table and its row count.
+    Up to ``LOCAL_ROWS`` rows the table is fetched and becomes a local
+    relation that is broadcast, the cheapest form for the usual handful of
+    rows.  A larger table is persisted while it is written to the session's
+    checkpoint folder (cutting its lineage, safe from lost executors) and
+    counted; it is broadcast from there when it has at most ``max_rows``
+    rows, and otherwise joined with a shuffle.  Returns the table and its
+    row count.
     """
+    local_cap = min(max_rows, LOCAL_ROWS)
+    head = df.limit(local_cap + 1).collect()
+    if len(head) <= local_cap:
+        local = df.sparkSession.createDataFrame(head, df.schema)
+        return F.broadcast(local), len(head)
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        local_cap = min(max_rows, LOCAL_ROWS)
-        head = cached.limit(local_cap + 1).collect()
-        if len(head) <= local_cap:
-            local = df.sparkSession.createDataFrame(head, df.schema)
-            return F.broadcast(local), len(head)
-        ensure_checkpoint_dir(df.sparkSession)
         saved = cached.checkpoint(eager=True)
         n = saved.count()
-        return (F.broadcast(saved) if n <= max_rows else saved), n
     finally:
         cached.unpersist()
+    return (F.broadcast(saved) if n <= max_rows else saved), n
 
 
 def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLIT_ROWS,
