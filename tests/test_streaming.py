@@ -99,3 +99,34 @@ def test_line_stream_ingest_equals_batch(spark, scratch):
         q.awaitTermination()
     assert bag(read_output(spark, out2, "accidents")) == bag([(30, 120, 1, 0, 7, 0, 100)])
     assert bag(read_output(spark, out2, "speedfines")) == bag([(0, 1, 0, 7, 0, 95)])
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_batch_cuts_and_restart(spark, data_dir, scratch, seed):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(seed)
+    reports = read_reports(spark, os.path.join(data_dir, "sf0.001", "position_reports.parquet"))
+    seqs = sorted(r.seq for r in reports.select("seq").collect())
+    cuts = sorted(rng.sample(seqs[1:], rng.randint(1, 5)))
+    bounds = [seqs[0]] + cuts + [seqs[-1] + 1]
+    parts = []
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        folder = os.path.join(scratch, "parts", f"{i:03d}")
+        reports.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.parquet(folder)
+        parts += [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")]
+    watched, out, ckpt = (os.path.join(scratch, d) for d in ("watched", "out", "ckpt"))
+    os.makedirs(watched)
+    stop_after = rng.randint(1, len(parts) - 1)
+    start = time.time()
+    for lo, hi in ((0, stop_after), (stop_after, len(parts))):
+        _deliver(parts[lo:hi], watched, [f"{i:04d}.parquet" for i in range(lo, hi)], start + lo)
+        per_trigger = rng.choice([1, 2])
+        queries = start_enforcement_streams(report_stream(spark, watched, per_trigger), out, ckpt)
+        for q in queries.values():
+            q.awaitTermination()
+    assert bag(read_output(spark, out, "avgspeedfines")) == bag(avg_speed_fines(reports))
+    assert bag(read_output(spark, out, "accidents")) == bag(accidents(reports))
+    assert bag(read_output(spark, out, "speedfines")) == bag(speed_fines(reports))
