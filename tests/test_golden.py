@@ -166,3 +166,11 @@ def test_time_order_variant(spark):
     reports = reports_df(spark, parse_rows(CASES["arrival_order"]["reports"]))
     assert bag(accidents(reports, order_by="time")) == bag([])
     assert bag(avg_speed_fines(reports, order_by="time")) == bag(parse_rows("0,120,25,1,0,70"))
+
+
+def test_layout_joined_without_broadcast(spark):
+    # A zero broadcast limit sends the hot-vehicle layout through a shuffle join.
+    case = CASES["all_outputs"]
+    reports = reports_df(spark, parse_rows(case["reports"]))
+    assert bag(avg_speed_fines(reports, split_rows=1, max_broadcast_rows=0)) == _expect(case, "avg")
+    assert bag(accidents(reports, split_rows=1, max_broadcast_rows=0)) == _expect(case, "acc")
