@@ -20,6 +20,7 @@ def _write(folder, name, lines, ending=b"\n"):
 
 @pytest.mark.parametrize("max_bytes", ["128MB", "256"])
 def test_line_numbers_follow_files(spark, scratch, max_bytes):
+    # Feed files made up for the test, with blank, malformed and CRLF lines.
     big = [f"{i},{i % 7},{i % 120},1,1,0,{i % 100},{i * 10}" for i in range(3000)]
     files = {
         "feeds/b.csv": big,
@@ -47,6 +48,7 @@ def test_line_numbers_follow_files(spark, scratch, max_bytes):
 
 def test_lines_job_writes_three_outputs(spark, scratch):
     folder = os.path.join(scratch, "in")
+    # Made-up feed lines, one of them deliberately malformed.
     _write(folder, "feeds/x-1.csv", [
         "0,30,90,2,1,0,52,274560", "30,30,90,2,1,0,53,279840", "bad line",
         "60,30,100,2,1,0,54,285120", "90,30,90,2,1,0,55,290400",

@@ -70,6 +70,7 @@ def test_batch_functions_accept_streams(spark, data_dir, scratch):
 
 def test_line_stream_ingest_equals_batch(spark, scratch):
     src = os.path.join(scratch, "src")
+    # Feed files made up for the test, with malformed and out-of-range lines.
     files = {
         "feeds/f-000.csv": ["0,1,95,0,1,0,7,100", "bad", "30,1,0,0,1,0,7,100\r", ""],
         "feeds/f-001.csv": ["60,1,0,0,1,0,7,100,extra", "90,1,0,0,1,0,7,100"],
