@@ -32,6 +32,7 @@ from roadwatch.operators.zones import (
 from roadwatch.sources.lines import (
     ingest_report_lines,
     invalid_report_lines,
+    scan_lines_by_split,
     scan_report_lines,
 )
 from roadwatch.sources.reports import read_reports
@@ -45,6 +46,7 @@ __all__ = [
     "resume_accidents",
     "resume_avg_speed_fines",
     "running_zone_stats",
+    "scan_lines_by_split",
     "scan_report_lines",
     "speed_fines",
     "stop_state_snapshot",
