@@ -29,3 +29,14 @@ def test_batch_and_stream_modes(spark, data_dir, scratch, capsys):
     assert main(["stream", landing, out, os.path.join(scratch, "ckpt"), "--once"]) == 0
     for name, want in expected.items():
         assert bag(read_output(spark, out, name)) == want
+
+
+def test_batch_lines_mode(spark, scratch, capsys):
+    folder = os.path.join(scratch, "raw", "feeds")
+    os.makedirs(folder)
+    # Feed lines made up for the test; one is malformed.
+    with open(os.path.join(folder, "f.csv"), "wb") as f:
+        f.write(b"0,1,95,0,1,0,7,100\nnot a report\n30,1,0,0,1,0,7,100\n")
+    assert main(["batch", os.path.join(scratch, "raw"), os.path.join(scratch, "out"), "--lines"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed == {"speedfines": "1", "avgspeedfines": "0", "accidents": "0"}

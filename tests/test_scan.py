@@ -126,3 +126,19 @@ def test_only_one_carriage_return_is_dropped_on_the_file_path(spark, scratch):
     assert sorted(r.time for r in typed.collect()) == [0, 1]
     scanned = {r.line_no: r.line for r in scan_report_lines(spark, scratch).collect()}
     assert scanned == {1: "0,1,95,0,1,0,7,100", 2: "0,1,95,0,1,0,7,100\r", 3: "1,1,95,0,1,0,7,100"}
+
+
+@pytest.mark.parametrize("folder,path,expected", [
+    ("/data/in", "file:/data/in/feeds/a.csv", "feeds/a.csv"),
+    ("/data/in/", "file:///data/in/feeds/a.csv", "feeds/a.csv"),
+    ("file:/data/in", "file:/data/in/x.csv", "x.csv"),
+    ("s3a://bucket/landing", "s3a://bucket/landing/feeds/b.csv", "feeds/b.csv"),
+    ("hdfs://nn:8020/feeds/raw", "hdfs://nn:8020/feeds/raw/2027/01/c.csv", "2027/01/c.csv"),
+])
+def test_relative_file_names(spark, folder, path, expected):
+    from pyspark.sql import functions as F
+
+    from roadwatch.sources.lines import relative_path
+
+    got = spark.range(1).select(relative_path(F.lit(path), folder).alias("r")).first().r
+    assert got == expected
