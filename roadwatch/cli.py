@@ -1,11 +1,12 @@
 """Command line: run the enforcement job on a cluster with spark-submit.
 
-    spark-submit roadwatch/cli.py batch INPUT OUT_DIR [--lines] [--strict]
+    spark-submit roadwatch/cli.py batch INPUT OUT_DIR [--lines] [--strict] [--state-in DIR] [--state-out DIR]
     spark-submit roadwatch/cli.py stream INPUT OUT_DIR CHECKPOINT_DIR [--lines] [--max-files N] [--once]
 
 ``batch`` reads INPUT once (a Parquet report table, or with ``--lines`` a
 folder of raw feed files) and writes speedfines.csv, avgspeedfines.csv and
-accidents.csv into OUT_DIR, replacing earlier outputs.  ``stream`` watches
+accidents.csv into OUT_DIR, replacing earlier outputs; ``--state-in`` and
+``--state-out`` chain daily runs through the per-vehicle state.  ``stream`` watches
 INPUT for new files and appends the three outputs, checkpointing under
 CHECKPOINT_DIR; ``--once`` processes what is there and stops.
 """
@@ -29,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     batch.add_argument("out_dir")
     batch.add_argument("--lines", action="store_true", help="INPUT is a folder of raw feed files")
     batch.add_argument("--strict", action="store_true", help="fail on any invalid raw line")
+    batch.add_argument("--state-in", default=None, help="per-vehicle state saved by the run before")
+    batch.add_argument("--state-out", default=None, help="new folder for the state after this run")
     stream = sub.add_parser("stream", help="continuous processing of landing files")
     stream.add_argument("input")
     stream.add_argument("out_dir")
@@ -43,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = get_session("roadwatch")
     if args.mode == "batch":
         job = run_lines_job if args.lines else run_parquet_job
-        options = {"strict": args.strict} if args.lines else {}
+        options = {"state_in": args.state_in, "state_out": args.state_out}
+        if args.lines:
+            options["strict"] = args.strict
         for row in job(spark, args.input, args.out_dir, **options).collect():
             print(f"{row.output}\t{row.rows}")
         return 0

@@ -194,19 +194,24 @@ def resume_accidents(state: DataFrame, reports: DataFrame, size: int = WINDOW_SI
     return accidents(reports, size, "seq", state, split_rows, max_broadcast_rows)
 
 
-def stop_state_snapshot(reports: DataFrame, keep: int = SAVED_STOPS) -> DataFrame:
+def stop_state_snapshot(reports: DataFrame, keep: int = SAVED_STOPS,
+                        state: DataFrame | None = None, order_by="seq") -> DataFrame:
     """Each vehicle's last ``keep`` stopped reports, the state a later run resumes from.
 
     Per vehicle, a top-``keep`` by arrival that Spark limits map-side before
     the shuffle, so a hot vehicle ships at most ``keep`` rows per task.
-    Columns: vid, stop_times, stop_pos (oldest arrival first).
+    With ``state`` (the snapshot of an earlier run) saved stops count as
+    the oldest.  ``order_by`` is the arrival order, as for the other
+    operators.  Columns: vid, stop_times, stop_pos (oldest arrival first).
     """
-    s = stopped_reports(reports).select("vid", "seq", "time", "pos")
-    last = s.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("vid").orderBy(F.desc("seq")))
-    ).where(F.col("_r") <= keep)
+    cols = ["vid", "_kind", "_o1", "_o2", "time", "pos"]
+    s = _report_rows(reports, order_by).select(*cols)
+    if state is not None:
+        s = s.unionByName(_state_rows(state).select(*cols))
+    newest_first = Window.partitionBy("vid").orderBy(F.desc("_kind"), F.desc("_o1"), F.desc("_o2"))
+    last = s.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= keep)
     g = last.groupBy("vid").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "time", "pos"))).alias("_l")
+        F.sort_array(F.collect_list(F.struct("_kind", "_o1", "_o2", "time", "pos"))).alias("_l")
     )
     return g.select(
         F.col("vid").cast("int").alias("vid"),

@@ -41,6 +41,8 @@ ZONE = (52, 56)
 AVG_SPEED_LIMIT = 60
 
 _SUMMARY = ["_min_t", "_max_t", "_sum", "_n", "_xway", "_dir"]
+# Order key of saved state rows: before every report's seq.
+_BEFORE_ALL = -(2**63)
 
 
 def zone_reports(reports: DataFrame, zone: tuple[int, int] = ZONE) -> DataFrame:
@@ -263,27 +265,40 @@ def resume_avg_speed_fines(state: DataFrame, reports: DataFrame, zone: tuple[int
     return avg_speed_fines(reports, zone, limit, "seq", state, split_rows, max_broadcast_rows)
 
 
-def zone_state_snapshot(reports: DataFrame, zone: tuple[int, int] = ZONE) -> DataFrame:
+def zone_state_snapshot(reports: DataFrame, zone: tuple[int, int] = ZONE,
+                        state: DataFrame | None = None, order_by="seq") -> DataFrame:
     """Final zone summary per vehicle, the state a later run resumes from.
 
     A plain grouped aggregate (partial aggregation before the shuffle, so a
-    hot vehicle costs nothing extra).  Columns: vid, min_time, max_time,
-    speed_sum, n_event, xway, dir (of the first zone report in arrival
-    order), segments (distinct, ascending).
+    hot vehicle costs nothing extra).  With ``state`` (the snapshot of an
+    earlier run over earlier reports) the result covers both: saved
+    summaries fold in first, and a saved vehicle keeps its saved xway and
+    dir.  ``order_by`` is the arrival order, as for the other operators.
+    Columns: vid, min_time, max_time, speed_sum, n_event, xway, dir
+    (of the first zone report in arrival order), segments (distinct,
+    ascending).
     """
     lo, hi = zone
     words = word_names(lo, hi)
-    z = zone_reports(reports, zone).select(
-        "vid", "seq", "time", "speed", "xway", "dir",
-        *[w.alias(n) for w, n in zip(segment_words("seg", lo, hi), words)],
+    # In arrival order the key is one BIGINT, which keeps a hash aggregate.
+    key = F.col("_o1") if order_by == "seq" else F.struct("_kind", "_o1", "_o2")
+    rows = _report_rows(reports, zone, order_by).select(
+        "vid", key.alias("_first_key"), *_SUMMARY, *words
     )
-    g = z.groupBy("vid").agg(
-        F.min("time").cast("long").alias("min_time"),
-        F.max("time").cast("long").alias("max_time"),
-        F.sum(F.col("speed").cast("long")).alias("speed_sum"),
-        F.count(F.lit(1)).alias("n_event"),
-        F.min_by("xway", "seq").alias("xway"),
-        F.min_by("dir", "seq").alias("dir"),
+    if state is not None:
+        # Saved summaries come before every new report.
+        first = F.lit(_BEFORE_ALL) if order_by == "seq" else F.struct(
+            F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_o1"), F.lit(None).cast("long").alias("_o2")
+        )
+        saved = _state_rows(state, zone).select("vid", first.alias("_first_key"), *_SUMMARY, *words)
+        rows = rows.unionByName(saved)
+    g = rows.groupBy("vid").agg(
+        F.min("_min_t").alias("min_time"),
+        F.max("_max_t").alias("max_time"),
+        F.sum("_sum").alias("speed_sum"),
+        F.sum("_n").alias("n_event"),
+        F.min_by("_xway", "_first_key").alias("xway"),
+        F.min_by("_dir", "_first_key").alias("dir"),
         *[F.bit_or(n).alias(n) for n in words],
     )
     return g.select(

@@ -11,18 +11,20 @@ files, also in one read of the text.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, DEFAULT_SPLIT_ROWS, small_table
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
-from roadwatch.operators.stops import WINDOW_SIZE, accidents
-from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines
+from roadwatch.operators.stops import WINDOW_SIZE, accidents, stop_state_snapshot
+from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines, zone_state_snapshot
 from roadwatch.plans.export import output_path, write_csv_counted
 from roadwatch.schemas import JOB_RESULT_DDL
 from roadwatch.sources.lines import ingest_report_lines, scan_lines_by_split
-from roadwatch.sources.reports import read_reports
+from roadwatch.sources.reports import read_reports, read_table
 
 _NEEDED = ["seq", "time", "vid", "speed", "xway", "dir", "seg", "pos"]
 
@@ -36,51 +38,86 @@ def _persist_relevant(reports: DataFrame, columns: list[str], speed_limit: int,
 
 
 def _write_outputs(shared: DataFrame, out_dir: str, order_by, speed_limit: int, zone: tuple[int, int],
-                   avg_limit: int, window: int, split_rows: int, max_broadcast_rows: int) -> DataFrame:
+                   avg_limit: int, window: int, split_rows: int, max_broadcast_rows: int,
+                   zone_state: DataFrame | None = None, stop_state: DataFrame | None = None,
+                   state_out: str | None = None) -> DataFrame:
     counts = []
     results = {
         "speedfines": lambda: speed_fines(shared, speed_limit),
         "avgspeedfines": lambda: avg_speed_fines(
-            shared, zone, avg_limit, order_by, split_rows=split_rows, max_broadcast_rows=max_broadcast_rows
+            shared, zone, avg_limit, order_by, zone_state, split_rows=split_rows,
+            max_broadcast_rows=max_broadcast_rows,
         ),
         "accidents": lambda: accidents(
-            shared, window, order_by, split_rows=split_rows, max_broadcast_rows=max_broadcast_rows
+            shared, window, order_by, stop_state, split_rows=split_rows,
+            max_broadcast_rows=max_broadcast_rows,
         ),
     }
     for name, build in results.items():
         counts.append((name, write_csv_counted(build(), output_path(out_dir, name))))
+    if state_out is not None:
+        # The state a later run resumes from, written to a new folder.
+        zone_state_snapshot(shared, zone, zone_state, order_by).write.mode("errorifexists").parquet(
+            posixpath.join(state_out, "zone_state")
+        )
+        stop_state_snapshot(shared, max(window - 1, 0), stop_state, order_by).write.mode(
+            "errorifexists"
+        ).parquet(posixpath.join(state_out, "stop_state"))
     return shared.sparkSession.createDataFrame(counts, JOB_RESULT_DDL)
 
 
+def read_saved_state(spark: SparkSession, state_in: str | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The zone and stop state written by an earlier run into ``state_in``."""
+    if state_in is None:
+        return None, None
+    return (
+        read_table(spark, posixpath.join(state_in, "zone_state")),
+        read_table(spark, posixpath.join(state_in, "stop_state")),
+    )
+
+
 def run_all_outputs(reports: DataFrame, out_dir: str, speed_limit: int = SPEED_LIMIT,
                     zone: tuple[int, int] = ZONE, avg_limit: int = AVG_SPEED_LIMIT,
                     window: int = WINDOW_SIZE, split_rows: int = DEFAULT_SPLIT_ROWS,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    zone_state: DataFrame | None = None, stop_state: DataFrame | None = None,
+                    state_out: str | None = None) -> DataFrame:
     """Write the three outputs into ``out_dir``; return (output, rows) per output.
 
     ``reports`` has the report columns with ``seq`` as arrival order.
     Earlier outputs there are replaced.  A failure while reading or
-    validating the input propagates before any output is written.
+    validating the input propagates before any output is written.  With
+    ``zone_state`` / ``stop_state`` (saved by an earlier run over earlier
+    reports) the fines continue from that state; with ``state_out`` the
+    state after these reports is written there (a new folder) for the next
+    run.
     """
     shared = _persist_relevant(reports, _NEEDED, speed_limit, zone)
     try:
         shared.count()  # one read of the input; fails here on invalid input
         return _write_outputs(shared, out_dir, "seq", speed_limit, zone, avg_limit, window,
-                              split_rows, max_broadcast_rows)
+                              split_rows, max_broadcast_rows, zone_state, stop_state, state_out)
     finally:
         shared.unpersist()
 
 
-def run_parquet_job(spark: SparkSession, reports_path: str, out_dir: str, **options) -> DataFrame:
-    """The job over the typed report table at ``reports_path``."""
-    return run_all_outputs(read_reports(spark, reports_path), out_dir, **options)
+def run_parquet_job(spark: SparkSession, reports_path: str, out_dir: str, state_in: str | None = None,
+                    state_out: str | None = None, **options) -> DataFrame:
+    """The job over the typed report table at ``reports_path``.
+
+    ``state_in`` is the ``state_out`` folder of the run before, if any.
+    """
+    zone_state, stop_state = read_saved_state(spark, state_in)
+    return run_all_outputs(read_reports(spark, reports_path), out_dir, zone_state=zone_state,
+                           stop_state=stop_state, state_out=state_out, **options)
 
 
 def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict: bool = False,
                   speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
                   avg_limit: int = AVG_SPEED_LIMIT, window: int = WINDOW_SIZE,
                   split_rows: int = DEFAULT_SPLIT_ROWS,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  state_in: str | None = None, state_out: str | None = None) -> DataFrame:
     """The job over a folder of raw report files, reading the text once.
 
     Lines are validated and typed; arrival order is file name, then place
@@ -90,7 +127,10 @@ def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict:
     orders each vehicle's reports.  No line numbers are needed, so the text
     is read once.  With ``strict`` one invalid line fails the run before
     any output is written; otherwise invalid lines are skipped.
+    ``state_in`` / ``state_out`` continue from and save per-vehicle state
+    as in ``run_parquet_job``.
     """
+    zone_state, stop_state = read_saved_state(spark, state_in)
     typed = ingest_report_lines(scan_lines_by_split(spark, input_folder), strict=strict)
     reports = typed.withColumn("seq", F.lit(None).cast("long"))
     placed = ["file_name", "split_start", "split_row"]
@@ -106,6 +146,7 @@ def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict:
         ranks, _ = small_table(ranked, max_broadcast_rows)
         ordered = shared.join(ranks, ["file_name", "split_start"])
         return _write_outputs(ordered, out_dir, ("_split_rank", "split_row"), speed_limit, zone,
-                              avg_limit, window, split_rows, max_broadcast_rows)
+                              avg_limit, window, split_rows, max_broadcast_rows,
+                              zone_state, stop_state, state_out)
     finally:
         shared.unpersist()
