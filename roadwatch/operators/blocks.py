@@ -36,6 +36,11 @@ from roadwatch.session import ensure_checkpoint_dir
 DEFAULT_SPLIT_ROWS = 2_000_000
 # Small lookup tables with at most this many rows are broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Blocks per ``split_rows`` reports of a hot vehicle.  Blocks are even ranges
+# of the order key; four times as many as the row count needs keep blocks
+# under ``split_rows`` even where the vehicle's reports are up to four times
+# denser than on average.
+BLOCKS_PER_SPLIT = 4
 # Lookup tables up to this size are fetched to the driver as local relations.
 LOCAL_ROWS = 100_000
 
@@ -71,8 +76,9 @@ def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLI
     """Vehicles with more than ``split_rows`` rows, with their block layout.
 
     Columns: ``vid``, ``_lo`` (smallest order value) and ``_width`` (order
-    range per block), chosen so that about ``split_rows`` rows fall in each
-    block when the vehicle's rows spread over its order range.  ``None``
+    range per block), chosen so that about ``split_rows / BLOCKS_PER_SPLIT``
+    rows fall in each block when the vehicle's rows spread evenly over its
+    order range.  ``None``
     when no vehicle is that large, so the plan needs no split at all.
     """
     if split_rows < 1:
@@ -89,7 +95,7 @@ def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLI
     # Block widths in DOUBLE: a block number only has to rise with the order
     # value, and floating point keeps that for any BIGINT range, where exact
     # differences of extreme values could overflow.
-    n_blocks = F.ceil(F.col("_n") / F.lit(split_rows)).cast("double")
+    n_blocks = F.ceil(F.col("_n") * F.lit(BLOCKS_PER_SPLIT) / F.lit(split_rows)).cast("double")
     span = F.col("_hi").cast("double") - F.col("_lo").cast("double")
     width = span / n_blocks + F.lit(1.0)
     layout = stats.select("vid", F.col("_lo").cast("double").alias("_lo"), width.alias("_width"))
