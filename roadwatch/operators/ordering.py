@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 ORDERS = ("seq", "time")
 
+# "seq", "time", or a (major, minor) pair of BIGINT column names.
+OrderBy = str | tuple[str, str]
 
-def order_columns(order_by) -> tuple[Column, Column]:
+
+def order_columns(order_by: OrderBy) -> tuple[Column, Column]:
     """The primary and tie-break order values, both BIGINT."""
     if isinstance(order_by, (tuple, list)):
         major, minor = order_by

@@ -25,7 +25,7 @@ from roadwatch.operators.blocks import (
     null_of,
     with_blocks,
 )
-from roadwatch.operators.ordering import order_columns
+from roadwatch.operators.ordering import OrderBy, order_columns
 from roadwatch.schemas import ACCIDENT_COLUMNS
 
 WINDOW_SIZE = 4
@@ -40,7 +40,7 @@ def stopped_reports(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("speed") == 0)
 
 
-def _report_rows(reports: DataFrame, order_by: str) -> DataFrame:
+def _report_rows(reports: DataFrame, order_by: OrderBy) -> DataFrame:
     o1, o2 = order_columns(order_by)
     return stopped_reports(reports).select(
         F.col("seq").cast("long").alias("seq"),
@@ -117,7 +117,7 @@ def _halo(rows: DataFrame, hot_state: DataFrame | None, keep: int) -> DataFrame:
     )
 
 
-def _windows(reports: DataFrame, size: int, order_by: str, state: DataFrame | None,
+def _windows(reports: DataFrame, size: int, order_by: OrderBy, state: DataFrame | None,
              split_rows: int, max_broadcast_rows: int) -> DataFrame:
     """Per stopped report: its window of up to ``size`` stops and the report's fields."""
     if size < 1:
@@ -158,7 +158,7 @@ def _windows(reports: DataFrame, size: int, order_by: str, state: DataFrame | No
     return framed.where(F.col("_kind") == 1).drop("_kind")
 
 
-def stop_windows(reports: DataFrame, size: int = WINDOW_SIZE, order_by: str = "seq",
+def stop_windows(reports: DataFrame, size: int = WINDOW_SIZE, order_by: OrderBy = "seq",
                  state: DataFrame | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row per stopped report with its sliding window of up to ``size`` stops.
@@ -171,7 +171,7 @@ def stop_windows(reports: DataFrame, size: int = WINDOW_SIZE, order_by: str = "s
     )
 
 
-def accidents(reports: DataFrame, size: int = WINDOW_SIZE, order_by: str = "seq",
+def accidents(reports: DataFrame, size: int = WINDOW_SIZE, order_by: OrderBy = "seq",
               state: DataFrame | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Accident alerts: full windows of ``size`` stops at one position.
@@ -195,7 +195,7 @@ def resume_accidents(state: DataFrame, reports: DataFrame, size: int = WINDOW_SI
 
 
 def stop_state_snapshot(reports: DataFrame, keep: int = SAVED_STOPS,
-                        state: DataFrame | None = None, order_by="seq") -> DataFrame:
+                        state: DataFrame | None = None, order_by: OrderBy = "seq") -> DataFrame:
     """Each vehicle's last ``keep`` stopped reports, the state a later run resumes from.
 
     Per vehicle, a top-``keep`` by arrival that Spark limits map-side before

@@ -34,7 +34,7 @@ from roadwatch.operators.blocks import (
     null_of,
     with_blocks,
 )
-from roadwatch.operators.ordering import order_columns
+from roadwatch.operators.ordering import OrderBy, order_columns
 from roadwatch.schemas import AVG_SPEED_FINE_COLUMNS
 
 ZONE = (52, 56)
@@ -51,7 +51,7 @@ def zone_reports(reports: DataFrame, zone: tuple[int, int] = ZONE) -> DataFrame:
     return reports.where(F.col("seg").between(lo, hi))
 
 
-def _report_rows(reports: DataFrame, zone, order_by: str) -> DataFrame:
+def _report_rows(reports: DataFrame, zone, order_by: OrderBy) -> DataFrame:
     """One summary row per zone report (kind 1), ready to be folded."""
     lo, hi = zone
     o1, o2 = order_columns(order_by)
@@ -106,7 +106,7 @@ def _fold(words: list[str], partition: list[str], order: list[str], frame) -> li
     ]
 
 
-def _running_summary(reports: DataFrame, zone, order_by: str, state: DataFrame | None,
+def _running_summary(reports: DataFrame, zone, order_by: OrderBy, state: DataFrame | None,
                      split_rows: int, max_broadcast_rows: int) -> DataFrame:
     """Running summary after every zone report: seq, vid and the folded fields."""
     lo, hi = zone
@@ -142,7 +142,7 @@ def _running_summary(reports: DataFrame, zone, order_by: str, state: DataFrame |
     return folded.where(F.col("_kind") == 1).drop("_kind")
 
 
-def _carry(rows: DataFrame, hot_state: DataFrame | None, words: list[str], order_by: str) -> DataFrame:
+def _carry(rows: DataFrame, hot_state: DataFrame | None, words: list[str], order_by: OrderBy) -> DataFrame:
     """Kind-0 rows carrying, into each block of a split vehicle, all before it."""
     # Per-block totals of split vehicles: a partial aggregate, no skew.  In
     # arrival order the key is one BIGINT, which keeps it a hash aggregate.
@@ -183,7 +183,7 @@ def _carry(rows: DataFrame, hot_state: DataFrame | None, words: list[str], order
     return carry
 
 
-def _summary(reports: DataFrame, zone, order_by: str, state: DataFrame | None,
+def _summary(reports: DataFrame, zone, order_by: OrderBy, state: DataFrame | None,
              split_rows: int, max_broadcast_rows: int) -> DataFrame:
     if reports.isStreaming:
         if order_by != "seq":
@@ -194,7 +194,7 @@ def _summary(reports: DataFrame, zone, order_by: str, state: DataFrame | None,
     return _running_summary(reports, zone, order_by, state, split_rows, max_broadcast_rows)
 
 
-def running_zone_stats(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: str = "seq",
+def running_zone_stats(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: OrderBy = "seq",
                        state: DataFrame | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row after each zone report with the vehicle's running zone summary.
@@ -218,7 +218,7 @@ def running_zone_stats(reports: DataFrame, zone: tuple[int, int] = ZONE, order_b
     )
 
 
-def zone_averages(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: str = "seq",
+def zone_averages(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: OrderBy = "seq",
                   state: DataFrame | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The running mean at every zone report once the whole zone has been seen.
@@ -241,7 +241,7 @@ def zone_averages(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: st
 
 
 def avg_speed_fines(reports: DataFrame, zone: tuple[int, int] = ZONE, limit: int = AVG_SPEED_LIMIT,
-                    order_by: str = "seq", state: DataFrame | None = None,
+                    order_by: OrderBy = "seq", state: DataFrame | None = None,
                     split_rows: int = DEFAULT_SPLIT_ROWS,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Average-speed fines: zone averages above ``limit`` (strict).
@@ -266,7 +266,7 @@ def resume_avg_speed_fines(state: DataFrame, reports: DataFrame, zone: tuple[int
 
 
 def zone_state_snapshot(reports: DataFrame, zone: tuple[int, int] = ZONE,
-                        state: DataFrame | None = None, order_by="seq") -> DataFrame:
+                        state: DataFrame | None = None, order_by: OrderBy = "seq") -> DataFrame:
     """Final zone summary per vehicle, the state a later run resumes from.
 
     A plain grouped aggregate (partial aggregation before the shuffle, so a
