@@ -2,6 +2,7 @@
 
     spark-submit roadwatch/cli.py batch INPUT OUT_DIR [--lines] [--strict] [--state-in DIR] [--state-out DIR]
     spark-submit roadwatch/cli.py stream INPUT OUT_DIR CHECKPOINT_DIR [--lines] [--max-files N] [--once]
+                                         [--state-partitions N]
 
 ``batch`` reads INPUT once (a Parquet report table, or with ``--lines`` a
 folder of raw feed files) and writes speedfines.csv, avgspeedfines.csv and
@@ -41,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_TRIGGER,
                         help="files per micro-batch (bounds one vehicle's rows per task)")
     stream.add_argument("--once", action="store_true", help="process available files, then stop")
+    stream.add_argument("--state-partitions", type=int, default=None,
+                        help="state partitions of a new checkpoint (fixed for its life)")
     args = parser.parse_args(argv)
 
     spark = get_session("roadwatch")
@@ -60,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
         reports = report_stream(spark, args.input, args.max_files)
         order = ("seq",)
     queries = start_enforcement_streams(reports, args.out_dir, args.checkpoint_dir,
-                                        available_now=args.once, order_cols=order)
+                                        available_now=args.once, order_cols=order,
+                                        state_partitions=args.state_partitions)
     for q in queries.values():
         q.awaitTermination()
     return 0

@@ -26,7 +26,7 @@ def test_batch_and_stream_modes(spark, data_dir, scratch, capsys):
     os.makedirs(landing)
     shutil.copyfile(table, os.path.join(landing, "part-0.parquet"))
     out = os.path.join(scratch, "stream")
-    assert main(["stream", landing, out, os.path.join(scratch, "ckpt"), "--once"]) == 0
+    assert main(["stream", landing, out, os.path.join(scratch, "ckpt"), "--once", "--state-partitions", "3"]) == 0
     for name, want in expected.items():
         assert bag(read_output(spark, out, name)) == want
 
