@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, DEFAULT_SPLIT_ROWS, small_table
+from roadwatch.operators.ordering import OrderBy
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
 from roadwatch.operators.stops import WINDOW_SIZE, accidents, stop_state_snapshot
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines, zone_state_snapshot
@@ -37,10 +38,15 @@ def _persist_relevant(reports: DataFrame, columns: list[str], speed_limit: int,
     return reports.select(*columns).where(relevant).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _write_outputs(shared: DataFrame, out_dir: str, order_by, speed_limit: int, zone: tuple[int, int],
+def _write_outputs(shared: DataFrame, out_dir: str, order_by: OrderBy, speed_limit: int, zone: tuple[int, int],
                    avg_limit: int, window: int, split_rows: int, max_broadcast_rows: int,
                    zone_state: DataFrame | None = None, stop_state: DataFrame | None = None,
                    state_out: str | None = None) -> DataFrame:
+    """Compute and write the three outputs from the persisted rows.
+
+    Returns one (output, rows) row per output; with ``state_out`` also
+    writes the per-vehicle state after these rows.
+    """
     counts = []
     results = {
         "speedfines": lambda: speed_fines(shared, speed_limit),
