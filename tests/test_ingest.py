@@ -1,6 +1,8 @@
 """Validation and typing of raw report lines."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -75,3 +77,36 @@ def test_strict_passes_clean_lines(spark):
     rows = [(0, "f", 1, "0,1,95,0,1,0,7,100"), (1, "f", 2, "30,1,0,0,1,0,7,100\r")]
     lines = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no INT, line STRING")
     assert ingest_report_lines(lines, strict=True).count() == 2
+
+
+def _valid_by_rule(text: str) -> bool:
+    """The acceptance rule written out plainly, for comparison."""
+    if text.endswith("\r"):
+        text = text[:-1]
+    parts = text.split(",")
+    if len(parts) < 8:
+        return False
+    for field in parts[:8]:
+        digits = field[1:] if field[:1] in "+-" else field
+        if not digits or any(c not in "0123456789" for c in digits):
+            return False
+        if not -(2**31) <= int(field) <= 2**31 - 1:
+            return False
+    return True
+
+
+# Made-up lines from an alphabet that hits every rule: signs, commas,
+# spaces, carriage returns, letters, a full-width digit and long numbers.
+_pieces = st.sampled_from(["0", "7", "12", "+", "-", ",", ",", ",", " ", "\r", "x", "９",
+                           "2147483647", "2147483648", "0000000000009", "99999999999", "."])
+_lines = st.lists(_pieces, min_size=0, max_size=30).map("".join)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(_lines, min_size=20, max_size=60))
+def test_validity_matches_the_rule(spark, texts):
+    texts = texts + ["0,1,2,3,4,5,6,7", "0,1,2,3,4,5,6,7,\r", "-2147483648,+1,2,3,4,5,6,7,junk"]
+    rows = [(i, "f", i + 1, t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no INT, line STRING")
+    got = {r.line_id for r in ingest_report_lines(lines).select("line_id").collect()}
+    assert got == {i for i, t in enumerate(texts) if _valid_by_rule(t)}
