@@ -49,3 +49,26 @@ def test_split_vehicle_plan(reports, build):
     plan = _plan(build(reports, split_rows=5))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "Exchange hashpartitioning(vid#" in plan and ", _blk#" in plan
+
+
+def _max_method_sizes(df, capsys):
+    import re
+
+    df.collect()  # runs this plan, which settles its adaptive stages
+    capsys.readouterr()
+    df.explain("codegen")
+    text = capsys.readouterr().out
+    return [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+
+
+def test_generated_methods_stay_compilable(spark, data_dir, capsys):
+    # Methods over 8000 bytes of bytecode are not JIT-compiled by default,
+    # which made line validation several times slower once; keep them small.
+    from roadwatch.plans import tables
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for build in (tables.ingest_report_lines_query, tables.avg_speed_fines_from_lines,
+                  tables.avg_speed_fines_wide_zone, tables.running_zone_stats_query,
+                  tables.accidents_query):
+        sizes = _max_method_sizes(build(spark, folder), capsys)
+        assert sizes and max(sizes) < 8000, (build.__name__, sizes)
