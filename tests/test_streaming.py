@@ -44,7 +44,7 @@ def test_enforcement_streams_equal_batch_across_restart(spark, data_dir, scratch
         _deliver(parts[lo:hi], watched, [f"{i:04d}.parquet" for i in range(lo, hi)], start + lo)
         queries = start_enforcement_streams(report_stream(spark, watched, 1), out, ckpt)
         for q in queries.values():
-            q.awaitTermination()
+            assert q.awaitTermination(600)
     assert bag(read_output(spark, out, "speedfines")) == bag(speed_fines(reports))
     assert bag(read_output(spark, out, "avgspeedfines")) == bag(avg_speed_fines(reports))
     assert bag(read_output(spark, out, "accidents")) == bag(accidents(reports))
@@ -57,12 +57,12 @@ def test_batch_functions_accept_streams(spark, data_dir, scratch):
     _deliver(parts, watched, ["0.parquet", "1.parquet"], time.time())
     stream = report_stream(spark, watched, 1)
     q = append_csv(accidents(stream), os.path.join(scratch, "acc"), os.path.join(scratch, "ck1"))
-    q.awaitTermination()
+    assert q.awaitTermination(600)
     got = spark.read.schema("time1 BIGINT, time2 BIGINT, vid INT, xway INT, seg INT, dir INT, pos INT").csv(
         os.path.join(scratch, "acc"))
     assert bag(got) == bag(accidents(reports))
     q = append_csv(stream_accidents(stream, size=3), os.path.join(scratch, "acc3"), os.path.join(scratch, "ck2"))
-    q.awaitTermination()
+    assert q.awaitTermination(600)
     got3 = spark.read.schema("time1 BIGINT, time2 BIGINT, vid INT, xway INT, seg INT, dir INT, pos INT").csv(
         os.path.join(scratch, "acc3"))
     assert bag(got3) == bag(accidents(reports, size=3))
@@ -87,7 +87,7 @@ def test_line_stream_ingest_equals_batch(spark, scratch):
     for lo, hi in ((0, 1), (1, 3)):
         _deliver([os.path.join(src, n) for n in names[lo:hi]], watched, names[lo:hi], start + lo)
         typed = stream_reports_from_lines(report_line_stream(spark, watched, 1))
-        append_csv(typed, os.path.join(out, "typed"), ckpt, fmt="parquet").awaitTermination()
+        assert append_csv(typed, os.path.join(out, "typed"), ckpt, fmt="parquet").awaitTermination(600)
     got = spark.read.parquet(os.path.join(out, "typed"))
     want = ingest_report_lines(scan_report_lines(spark, src)).drop("seq")
     assert bag(got.select(*want.columns)) == bag(want)
@@ -97,7 +97,7 @@ def test_line_stream_ingest_equals_batch(spark, scratch):
     out2, ckpt2 = os.path.join(scratch, "out2"), os.path.join(scratch, "ckpt2")
     typed = stream_reports_from_lines(report_line_stream(spark, watched, 2))
     for q in start_enforcement_streams(typed, out2, ckpt2, order_cols=("file_name", "line_no")).values():
-        q.awaitTermination()
+        assert q.awaitTermination(600)
     assert bag(read_output(spark, out2, "accidents")) == bag([(30, 120, 1, 0, 7, 0, 100)])
     assert bag(read_output(spark, out2, "speedfines")) == bag([(0, 1, 0, 7, 0, 95)])
 
@@ -127,7 +127,7 @@ def test_random_batch_cuts_and_restart(spark, data_dir, scratch, seed):
         per_trigger = rng.choice([1, 2])
         queries = start_enforcement_streams(report_stream(spark, watched, per_trigger), out, ckpt)
         for q in queries.values():
-            q.awaitTermination()
+            assert q.awaitTermination(600)
     assert bag(read_output(spark, out, "avgspeedfines")) == bag(avg_speed_fines(reports))
     assert bag(read_output(spark, out, "accidents")) == bag(accidents(reports))
     assert bag(read_output(spark, out, "speedfines")) == bag(speed_fines(reports))
