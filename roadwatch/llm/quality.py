@@ -98,12 +98,11 @@ def _measured(docs: DataFrame, text_col: str) -> DataFrame:
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     kept = [c for c in step.columns if c != "hashes"]
-    # One hash per window of words, in order of the windows.
-    windows = F.when(
-        F.size("hashes") >= WINDOW,
-        F.transform(F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)),
-                    lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))),
-    ).otherwise(F.array().cast("array<bigint>"))
+    # One hash per window of words, in order of the windows: of four words, then of two fours.
+    fours = F.transform("hashes", lambda h, i: F.xxhash64(h, *[F.get("hashes", i + k) for k in (1, 2, 3)]))
+    step = step.select(*kept, fours.alias("fours"))
+    eights = F.transform("fours", lambda h, i: F.xxhash64(h, F.get("fours", i + WINDOW // 2)))
+    windows = F.slice(eights, F.lit(1), F.greatest(F.size("fours") - (WINDOW - 1), F.lit(0)))
     step = step.select(*kept, windows.alias("windows"))
     # Windows in order of their hash, for the texts that repeat one: equal ones meet.
     by_hash = F.when(
