@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.line_dedup import remove_shared_lines
+from roadwatch.llm.mixing import mix_shares
 from roadwatch.llm.near_duplicates import near_duplicates
+from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.quality import BASE_POLICY, WEB_POLICY, passes, quality_ledger
 from roadwatch.plans.tables import table_path
 
@@ -31,3 +34,19 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     found = near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size and what a mix of all sources takes of it."""
+    return mix_shares(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, max_passes=2)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in training sequences of up to 8,192 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without cross-site boilerplate, and the number of lines cut."""
+    found = remove_shared_lines(_table(spark, tables_dir, "documents"), removed_col="n_removed_lines")
+    return found.select("doc_id", "text", "n_removed_lines")
