@@ -24,18 +24,22 @@ LG_K = 12
 ERROR = 1.04 / 2 ** (LG_K / 2)
 # Estimates within this many standard errors of the threshold are checked exactly.
 NEAR_ERRORS = 5
+# Shorter lines repeat by chance and are never boilerplate.
+MIN_LINE_CHARS = 10
 
 
 def _lines(docs: DataFrame, text_col: str, *kept) -> DataFrame:
-    """A row with ``place`` and ``line_hash`` for every line that has a word."""
+    """A row with ``place`` and ``line_hash`` for every line that is long enough."""
     each = docs.select(*kept, F.posexplode(F.split(whole_text(F.col(f"`{text_col}`")), "\n")).alias("place", "line"))
-    return each.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_hash", F.xxhash64(F.trim("line"))).drop("line")
+    line = F.trim("line")
+    return each.where(F.length(line) >= MIN_LINE_CHARS).select(*each.columns[:-1], F.xxhash64(line).alias("line_hash"))
 
 
 def shared_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Hashes (``line_hash``) of the lines found on ``min_sites`` sites or more.
 
-    Spaces around a line do not count.  Documents without a site count as one
+    Spaces around a line do not count, and lines under ten characters are
+    never shared lines.  Documents without a site count as one
     site together.
     """
     site = F.coalesce(F.concat(F.lit("="), F.col(f"`{site_col}`").cast("string")), F.lit("")).alias("site")

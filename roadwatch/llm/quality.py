@@ -119,7 +119,10 @@ def _measured(docs: DataFrame, text_col: str) -> DataFrame:
     # Each repeated window covers its words up to the start of the next one.
     covered = F.transform("starts", lambda s, j: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", j + 1) - s, F.lit(WINDOW))))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n)
-    return step.select(*kept, F.coalesce(total, F.lit(0).cast("long")).alias("n_repeat_words"))
+    # Adding zero from a function that Spark must not copy keeps later filters
+    # above the measurements; pushed down, they would copy them into the lambdas.
+    zero = F.monotonically_increasing_id().bitwiseAND(F.lit(0).cast("long"))
+    return step.select(*kept, (F.coalesce(total, F.lit(0).cast("long")) + zero).alias("n_repeat_words"))
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words")

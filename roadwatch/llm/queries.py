@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.html_extract import extract_main_text
 from roadwatch.llm.line_dedup import remove_shared_lines
 from roadwatch.llm.mixing import mix_shares
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.quality import BASE_POLICY, WEB_POLICY, passes, quality_ledger
+from roadwatch.llm.secret_scan import secret_spans
+from roadwatch.llm.url_filter import judge_urls
+from roadwatch.llm.vector_search import exact_top_k
 from roadwatch.plans.tables import table_path
 
 
@@ -50,3 +54,30 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     """Every document's text without cross-site boilerplate, and the number of lines cut."""
     found = remove_shared_lines(_table(spark, tables_dir, "documents"), removed_col="n_removed_lines")
     return found.select("doc_id", "text", "n_removed_lines")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return exact_top_k(_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0", k=10, scale=1024)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and places of the secrets in every document."""
+    found = secret_spans(_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "token")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_main_text(_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
