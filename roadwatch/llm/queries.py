@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.html_extract import extract_main_text
+from roadwatch.llm.language_model import score_texts
 from roadwatch.llm.line_dedup import remove_shared_lines
 from roadwatch.llm.mixing import mix_shares
 from roadwatch.llm.near_duplicates import near_duplicates
@@ -81,3 +82,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     found = extract_main_text(_table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability; a seventh of them is held out from training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    found = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("is_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
