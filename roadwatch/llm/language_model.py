@@ -32,8 +32,8 @@ from roadwatch.session import ensure_checkpoint_dir, ship_package
 # Words the model tells apart; the last two classes are other words and the end of a text.
 CLASSES = 512
 OTHER, END = CLASSES - 2, CLASSES - 1
-# Words whose counts every task holds; the counts of the rest are joined.
-COMMON_WORDS = 1 << 18
+# Most words whose counts every task holds; the counts of the rest are joined.
+COMMON_WORDS = 1 << 17
 DIMENSIONS = 32
 NOISE_SAMPLES = 10
 STEPS = 200
@@ -110,11 +110,29 @@ def word_counts(docs: DataFrame, text: Column) -> DataFrame:
     return raw.groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
 
 
+def _common_from(counts: DataFrame, common_words: int) -> int:
+    """The lowest count that at most ``common_words`` words reach.
+
+    Counts are compared in steps of about 4 per cent, which keeps their table
+    short whatever the corpus.
+    """
+    step = F.floor(F.log2("n") * 16).alias("step")
+    steps = counts.groupBy(step).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least")).collect()
+    lowest, reached = 1 << 62, 0
+    for row in sorted(steps, key=lambda r: -r.step):
+        reached += row.words
+        if reached > common_words:
+            break
+        lowest = row.least
+    return lowest
+
+
 def _vocabulary(counts: DataFrame, n_texts: int, common_words: int) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.col("n").desc(), "word").limit(common_words).collect()
-    return Vocabulary({r.word.encode("utf-8", "surrogatepass"): i for i, r in enumerate(top)},
-                      np.array([r.n for r in top], np.int64), total + n_texts, distinct + (n_texts > 0), n_texts)
+    common = counts.where(F.col("n") >= _common_from(counts, common_words)).select(F.encode("word", "UTF-8"), "n").collect()
+    common = sorted(((bytes(word), n) for word, n in common), key=lambda c: (-c[1], c[0]))
+    return Vocabulary({word: i for i, (word, _) in enumerate(common)},
+                      np.array([n for _, n in common], np.int64), total + n_texts, distinct + (n_texts > 0), n_texts)
 
 
 def _pair_counts(training: DataFrame, text: Column, shared) -> np.ndarray:
