@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.text import nested, whole_text
+from roadwatch.llm.text import broadcast_if_small, nested, whole_text
 from roadwatch.session import ensure_checkpoint_dir
 
 # Sketches have 2 ** LG_K registers; the relative standard error is 1.04 / sqrt(2 ** LG_K).
@@ -47,7 +47,7 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", s
     spread = lines.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", LG_K)).alias("sites"))
     margin = 1 + NEAR_ERRORS * ERROR * min_sites
     spread = spread.where(F.col("sites") >= min_sites - margin).checkpoint()
-    near = spread.where(F.col("sites") <= min_sites + margin)
+    near = broadcast_if_small(spread.where(F.col("sites") <= min_sites + margin))
     exact = (
         lines.join(near, "line_hash", "left_semi")
         .select("line_hash", "site").distinct()
@@ -73,7 +73,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, copy_share: float
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col(f"`{text_col}`")
     key = (F.col(f"`{id_col}`").alias("key_id"), F.xxhash64(text).alias("key_text"))
-    shared = shared_lines(docs, min_sites, text_col, site_col).checkpoint()
+    shared = broadcast_if_small(shared_lines(docs, min_sites, text_col, site_col).checkpoint())
     # Rows with the same id and text have the same lines, so their places agree.
     places = (
         _lines(docs, text_col, *key).join(shared, "line_hash")

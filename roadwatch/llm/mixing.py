@@ -27,7 +27,7 @@ GOLDEN = 2654435769
 LOW_BITS = (1 << 32) - 1
 # Documents of a source are shuffled into this many buckets, slots into runs of this length.
 SHUFFLE_BUCKETS = 1024
-SLOT_RUN = 1 << 16
+SLOT_RUN = 1 << 12
 # Cells of the unit interval in which slots look up their source.
 CELLS = 1 << 12
 

@@ -37,3 +37,12 @@ def nested(rows: DataFrame, *computed: Column) -> DataFrame:
     columns; ``select("row.*")`` gives the input's columns back.
     """
     return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), *computed)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark a stored lookup table of a few narrow columns for broadcast, if short enough.
+
+    ``table`` is counted, so it should be checkpointed.  A longer one is left
+    to an ordinary join.
+    """
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
