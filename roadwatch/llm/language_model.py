@@ -34,6 +34,8 @@ CLASSES = 512
 OTHER, END = CLASSES - 2, CLASSES - 1
 # Most words whose counts every task holds; the counts of the rest are joined.
 COMMON_WORDS = 1 << 17
+# Characters of text split into words at a time, which bounds a task's memory.
+SLICE_CHARS = 1 << 20
 DIMENSIONS = 32
 NOISE_SAMPLES = 10
 STEPS = 200
@@ -89,6 +91,13 @@ class Vocabulary:
         return np.where((numbers < 0) | (numbers >= OTHER), OTHER, numbers)
 
 
+def _slices(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in order, in slices of about ``SLICE_CHARS`` characters."""
+    ends = texts.str.len().fillna(0).cumsum().to_numpy("int64")
+    for _, part in texts.groupby(ends // SLICE_CHARS):
+        yield part
+
+
 def _tokens(texts: pd.Series, number: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
     """Words of each text; all numbers with -2 for an end; each text's length."""
     split = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
@@ -139,8 +148,8 @@ def _pair_counts(training: DataFrame, text: Column, shared) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, total = shared.value, np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            _, numbers, _ = _tokens(batch["text"], vocabulary.number)
-            if len(numbers):
+            for texts in _slices(batch["text"]):
+                _, numbers, _ = _tokens(texts, vocabulary.number)
                 before, classes = _class_pairs(numbers, vocabulary)
                 total += np.bincount(before * CLASSES + classes, minlength=len(total))
         pair = np.flatnonzero(total)
@@ -183,12 +192,9 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
     rare_words = max(0, vocabulary.n_distinct - (vocabulary.n_texts > 0) - min(OTHER, len(vocabulary.counts)))
     rare_total = np.log10(rare_tokens + rare_words + 1)
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<string>")
-    def score(texts: pd.Series) -> pd.DataFrame:
+    def score_slice(texts: pd.Series) -> pd.DataFrame:
         known, log_model = shared.value, model.value
         split, numbers, length = _tokens(texts, known.number)
-        if not len(length):
-            return pd.DataFrame({"n_tokens": [], "n_known": [], "base": [], "score": [], "rare": []})
         log_count = np.append(np.log10(known.counts + 1.0), [np.log10(known.n_texts + 1.0), 0.0])  # -2: an end; -1: joined later
         before, classes = _class_pairs(numbers, known)
         base = log_count[numbers] - np.where(numbers == -1, 0, base_total)
@@ -201,6 +207,11 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
             "n_tokens": length, "n_known": np.add.reduceat((~unknown).astype(np.int64), first),
             "base": np.add.reduceat(base, first), "score": np.add.reduceat(log_model[before, classes] + inside, first), "rare": rare})
 
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<string>")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        nothing = pd.DataFrame({"n_tokens": [], "n_known": [], "base": [], "score": [], "rare": []})
+        return pd.concat([*map(score_slice, _slices(texts))] or [nothing], ignore_index=True)
+
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(f"`{id_col}`").alias("id"),
                        is_training.alias("is_training"), score(text.cast("string")).alias("s"))
     rows = rows.select("row_id", "id", "is_training", "s.*").checkpoint()
