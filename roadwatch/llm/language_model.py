@@ -38,6 +38,8 @@ COMMON_WORDS = 1 << 17
 SLICE_CHARS = 1 << 20
 DIMENSIONS = 32
 NOISE_SAMPLES = 10
+# Each context counts as seen this often more, before words in their overall shares.
+PRIOR_PAIRS = 20.0
 STEPS = 200
 
 
@@ -53,7 +55,8 @@ def train_log_bilinear(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise_sa
     n = len(pairs)
     total = max(pairs.sum(), 1.0)
     noise = (pairs.sum(axis=0) + 1.0) / (total + n)
-    seen = pairs / total
+    seen = pairs + PRIOR_PAIRS * noise
+    seen /= seen.sum()
     expected_noise = noise_samples * np.outer(seen.sum(axis=1), noise)
     log_noise = np.log(noise_samples * noise)
     context, word = (rng.normal(0, 0.1, (n, dimensions)) for _ in range(2))
