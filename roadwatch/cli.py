@@ -17,6 +17,9 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from roadwatch.plans.jobs import run_lines_job, run_parquet_job
 from roadwatch.session import get_session
 from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER, report_stream
@@ -65,8 +68,20 @@ def main(argv: list[str] | None = None) -> int:
     queries = start_enforcement_streams(reports, args.out_dir, args.checkpoint_dir,
                                         available_now=args.once, order_cols=order,
                                         state_partitions=args.state_partitions)
-    for q in queries.values():
-        q.awaitTermination()
+    return wait_for_streams(spark, list(queries.values()))
+
+
+def wait_for_streams(spark: SparkSession, queries: list[StreamingQuery]) -> int:
+    """Wait until all queries have ended; if one fails, stop the others and raise."""
+    try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()  # raises if the query failed
+            spark.streams.resetTerminated()
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
     return 0
 
 

@@ -14,28 +14,29 @@ from __future__ import annotations
 import posixpath
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, DEFAULT_SPLIT_ROWS, small_table
-from roadwatch.operators.ordering import OrderBy
+from roadwatch.operators.ordering import OrderBy, with_sum_before
 from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
 from roadwatch.operators.stops import WINDOW_SIZE, accidents, stop_state_snapshot
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines, zone_state_snapshot
 from roadwatch.plans.export import output_path, write_csv_counted
 from roadwatch.schemas import JOB_RESULT_DDL
+from roadwatch.session import ensure_checkpoint_dir
 from roadwatch.sources.lines import ingest_report_lines, scan_lines_by_split
 from roadwatch.sources.reports import read_reports, read_table
 
 _NEEDED = ["seq", "time", "vid", "speed", "xway", "dir", "seg", "pos"]
 
 
-def _persist_relevant(reports: DataFrame, columns: list[str], speed_limit: int,
+def _relevant(reports: DataFrame, columns: list[str], speed_limit: int,
                       zone: tuple[int, int]) -> DataFrame:
-    """The columns and rows that some output needs, persisted for reuse."""
+    """The columns and rows that some output needs."""
     lo, hi = zone
     relevant = (F.col("speed") > speed_limit) | F.col("seg").between(lo, hi) | (F.col("speed") == 0)
-    return reports.select(*columns).where(relevant).persist(StorageLevel.MEMORY_AND_DISK)
+    return reports.select(*columns).where(relevant)
 
 
 def _write_outputs(shared: DataFrame, out_dir: str, order_by: OrderBy, speed_limit: int, zone: tuple[int, int],
@@ -98,7 +99,7 @@ def run_all_outputs(reports: DataFrame, out_dir: str, speed_limit: int = SPEED_L
     state after these reports is written there (a new folder) for the next
     run.
     """
-    shared = _persist_relevant(reports, _NEEDED, speed_limit, zone)
+    shared = _relevant(reports, _NEEDED, speed_limit, zone).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shared.count()  # one read of the input; fails here on invalid input
         return _write_outputs(shared, out_dir, "seq", speed_limit, zone, avg_limit, window,
@@ -127,7 +128,7 @@ def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict:
     """The job over a folder of raw report files, reading the text once.
 
     Lines are validated and typed; arrival order is file name, then place
-    in the file.  The needed rows are persisted with their file split and
+    in the file.  The needed rows are stored with their file split and
     row within the split; file splits are then ranked (a small table, one
     row per split that holds a needed row), and (split rank, row in split)
     orders each vehicle's reports.  No line numbers are needed, so the text
@@ -140,19 +141,14 @@ def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict:
     typed = ingest_report_lines(scan_lines_by_split(spark, input_folder), strict=strict)
     reports = typed.withColumn("seq", F.lit(None).cast("long"))
     placed = ["file_name", "split_start", "split_row"]
-    shared = _persist_relevant(reports, _NEEDED + placed, speed_limit, zone)
-    try:
-        shared.count()  # the one read of the text; fails here on invalid input
-        splits = shared.select("file_name", "split_start").distinct()
-        ranked = splits.select(
-            "file_name",
-            "split_start",
-            F.row_number().over(Window.orderBy("file_name", "split_start")).cast("long").alias("_split_rank"),
-        )
-        ranks, _ = small_table(ranked, max_broadcast_rows)
-        ordered = shared.join(ranks, ["file_name", "split_start"])
-        return _write_outputs(ordered, out_dir, ("_split_rank", "split_row"), speed_limit, zone,
-                              avg_limit, window, split_rows, max_broadcast_rows,
-                              zone_state, stop_state, state_out)
-    finally:
-        shared.unpersist()
+    ensure_checkpoint_dir(spark)
+    # The one read of the text; fails here on invalid input.  Stored, because
+    # rows read again after a lost executor could come in other file splits.
+    shared = _relevant(reports, _NEEDED + placed, speed_limit, zone).checkpoint()
+    splits = shared.select("file_name", "split_start").distinct()
+    ranked = with_sum_before(splits, ["file_name", "split_start"], F.lit(1).cast("long"), "_split_rank")
+    ranks, _ = small_table(ranked, max_broadcast_rows)
+    ordered = shared.join(ranks, ["file_name", "split_start"])
+    return _write_outputs(ordered, out_dir, ("_split_rank", "split_row"), speed_limit, zone,
+                          avg_limit, window, split_rows, max_broadcast_rows,
+                          zone_state, stop_state, state_out)

@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.planning import fines_per_segment, late_report_share, repeat_offenders
 from roadwatch.operators.radar import speed_fines
 from roadwatch.operators.stops import (
     accidents,
@@ -153,19 +154,36 @@ def invalid_report_lines_query(spark: SparkSession, tables_dir: str) -> DataFram
     return invalid_report_lines(_lines(spark, tables_dir))
 
 
-def speed_fines_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Speed radar over the valid raw lines."""
-    return speed_fines(reports_from_lines(_lines(spark, tables_dir)))
+def speed_fines_from_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Speed radar over the valid raw lines; with ``strict`` an invalid line fails the run."""
+    return speed_fines(reports_from_lines(_lines(spark, tables_dir), strict))
 
 
-def avg_speed_fines_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_speed_fines_from_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Average-speed fines over the valid raw lines, in line order."""
-    return avg_speed_fines(reports_from_lines(_lines(spark, tables_dir)))
+    return avg_speed_fines(reports_from_lines(_lines(spark, tables_dir), strict))
 
 
-def accidents_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accidents_from_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Accident alerts over the valid raw lines, in line order."""
-    return accidents(reports_from_lines(_lines(spark, tables_dir)))
+    return accidents(reports_from_lines(_lines(spark, tables_dir), strict))
+
+
+# Planning ----------------------------------------------------------------------
+
+def repeat_offenders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles with three fines or more."""
+    return repeat_offenders(_reports(spark, tables_dir), min_fines=3)
+
+
+def fines_per_segment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines by road segment and hour."""
+    return fines_per_segment(_reports(spark, tables_dir))
+
+
+def late_report_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of late reports in every file of the station feed."""
+    return late_report_share(read_table(spark, table_path(tables_dir, "station_reports")))
 
 
 # SQL statements of the results (DuckDB dialect, tables as views under their names)
@@ -359,3 +377,34 @@ ACCIDENTS_FROM_LINES_SQL = f"""
 WITH position_reports AS ({REPORTS_FROM_LINES_SQL})
 {ACCIDENTS_SQL}
 """
+
+RAISED_FINES_SQL = f"""
+SELECT 'speed' AS kind, vid, time, xway, dir, seg FROM position_reports WHERE speed > 90
+UNION ALL
+SELECT 'average', r.vid, r.time, r.xway, r.dir, r.seg
+FROM position_reports r JOIN ({ZONE_AVERAGES_SQL}) a ON r.seq = a.seq WHERE a.avg_speed > 60
+"""
+
+REPEAT_OFFENDERS_SQL = f"""
+SELECT vid, sum(CASE WHEN kind = 'speed' THEN 1 ELSE 0 END)::BIGINT AS speed_fines,
+       sum(CASE WHEN kind = 'average' THEN 1 ELSE 0 END)::BIGINT AS avg_speed_fines,
+       min(time) AS first_time, max(time) AS last_time
+FROM ({RAISED_FINES_SQL}) GROUP BY vid HAVING count(*) >= 3
+"""
+
+FINES_PER_SEGMENT_SQL = f"""
+SELECT xway, dir, seg, floor(time / 3600)::BIGINT AS hour,
+       sum(CASE WHEN kind = 'speed' THEN 1 ELSE 0 END)::BIGINT AS speed_fines,
+       sum(CASE WHEN kind = 'average' THEN 1 ELSE 0 END)::BIGINT AS avg_speed_fines
+FROM ({RAISED_FINES_SQL}) GROUP BY xway, dir, seg, floor(time / 3600)::BIGINT
+"""
+
+LATE_REPORT_SHARE_SQL = """
+SELECT file_name, count(*) AS reports, sum(CASE WHEN time < latest THEN 1 ELSE 0 END)::BIGINT AS late_reports,
+       sum(CASE WHEN time < latest THEN 1 ELSE 0 END)::DOUBLE / count(*) AS late_share
+FROM (
+  SELECT file_name, time,
+         max(time) OVER (PARTITION BY vid ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM station_reports
+) GROUP BY file_name
+"""

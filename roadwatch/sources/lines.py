@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.lines import drop_trailing_cr, is_valid_report_line, report_values
 from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, small_table
+from roadwatch.operators.ordering import with_sum_before
 from roadwatch.schemas import REPORT_FIELDS
+from roadwatch.session import ensure_checkpoint_dir
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,13 +26,30 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def relative_path(path: Column, folder: str) -> Column:
-    """``path`` relative to ``folder`` (scheme and authority ignored)."""
+    """A file's encoded ``path`` relative to ``folder`` (scheme and authority ignored)."""
     base = folder.rstrip("/")
     if "://" in base:
         base = "/" + base.split("://", 1)[1].split("/", 1)[-1]
     elif base.startswith("file:"):
         base = base[len("file:"):]
-    return F.regexp_replace(path, r"^.*?\Q" + base + r"\E/", "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^.*?\Q" + base + r"\E/", "")
+
+
+def reject_skipped_files(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` has files that Spark would silently leave out.
+
+    Spark's readers skip names that start with an underscore.  A feed file
+    with such a name has to be renamed; only the marker ``_SUCCESS`` is fine.
+    """
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = new_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    level = folder.rstrip("/")
+    while files.globStatus(new_path(level + "/*")):
+        for status in files.globStatus(new_path(level + "/_*")):
+            if status.isFile() and status.getPath().getName() != "_SUCCESS":
+                raise ValueError(f"feed file would not be read, rename it: {status.getPath()}")
+        level += "/*"
 
 
 def scan_lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +63,7 @@ def scan_lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
     split_row); line numbers are not computed, which saves the counting
     pass of ``scan_report_lines``.
     """
+    reject_skipped_files(spark, folder)
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .text(folder, lineSep="\n")
@@ -75,23 +95,23 @@ def scan_report_lines(spark: SparkSession, folder: str,
     lines in earlier splits of its file plus its place in its own split: a
     small per-split table (one row per split, so about one per 128 MB of
     text) holds those offsets, so a large file is never read by a single
-    task.  Counting the splits is one extra pass over the text, the price
-    of exact line numbers without a sequential reader.
+    task.  How Spark splits files depends on the executors it has just then,
+    so the text is read once and stored in the checkpoint folder with its
+    splits; counts and lines then always belong together.
     """
-    raw = scan_lines_by_split(spark, folder)
+    ensure_checkpoint_dir(spark)
+    raw = scan_lines_by_split(spark, folder).checkpoint()
     splits = raw.groupBy("file_name", "split_start").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("split_row").alias("_first")
     )
-    before = (Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(*before)
-    # One row per file split: the global running count is a small window.
-    overall = Window.orderBy("file_name", "split_start").rowsBetween(*before)
-    offsets = splits.select(
+    in_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = with_sum_before(splits, ["file_name", "split_start"], F.col("_cnt"), "_all_off")
+    offsets = numbered.select(
         "file_name",
         "split_start",
         "_first",
         F.coalesce(F.sum("_cnt").over(in_file), F.lit(0)).alias("_file_off"),
-        F.coalesce(F.sum("_cnt").over(overall), F.lit(0)).alias("_all_off"),
+        "_all_off",
     )
     offsets, _ = small_table(offsets, max_broadcast_rows)
     lines = raw.join(offsets, ["file_name", "split_start"])

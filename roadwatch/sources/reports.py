@@ -24,6 +24,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 # Files per micro-batch unless the caller says otherwise; it bounds what one
 # vehicle can bring into one stateful task (None takes every waiting file).
 DEFAULT_FILES_PER_TRIGGER = 16
+# File streams forget files much older than the newest one (a week by
+# default); a feed may deliver late, so no file is ever too old.
+MAX_FILE_AGE = "36500d"
 
 
 def report_stream(spark: SparkSession, folder: str,
@@ -36,7 +39,7 @@ def report_stream(spark: SparkSession, folder: str,
     (even a shared id holding a third of the feed) brings into the single
     task that folds its state.
     """
-    reader = spark.readStream.schema(REPORT_SCHEMA)
+    reader = spark.readStream.schema(REPORT_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -23,7 +23,7 @@ from roadwatch.operators.stops import WINDOW_SIZE
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE
 from roadwatch.schemas import ACCIDENT_COLUMNS, AVG_SPEED_FINE_COLUMNS, OUTPUT_FILES, SPEED_FINE_COLUMNS
 from roadwatch.sources.lines import ingest_report_lines, relative_path
-from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER
+from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER, MAX_FILE_AGE
 from roadwatch.streaming.state import running_zone_summary_stream, stop_windows_stream
 
 
@@ -132,7 +132,7 @@ def report_line_stream(spark: SparkSession, folder: str,
     (raw text without its line feed; the ingest drops a trailing carriage
     return).
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(folder, wholetext=True).select(
@@ -140,7 +140,8 @@ def report_line_stream(spark: SparkSession, folder: str,
     )
     rel = relative_path(F.col("_path"), folder)
     # A file's last line feed ends its last line; it does not start another.
-    body = F.regexp_replace(F.col("_text"), r"\n\z", "")
+    # A byte-order mark is no part of the first line, as in the batch scan.
+    body = F.regexp_replace(F.col("_text"), r"^\uFEFF|\n\z", "")
     exploded = files.select(
         rel.alias("file_name"),
         F.length("_text").alias("_size"),

@@ -31,9 +31,12 @@ PAIRS = {
     "speed_fines_from_lines": "SPEED_FINES_FROM_LINES_SQL",
     "avg_speed_fines_from_lines": "AVG_SPEED_FINES_FROM_LINES_SQL",
     "accidents_from_lines": "ACCIDENTS_FROM_LINES_SQL",
+    "repeat_offenders_query": "REPEAT_OFFENDERS_SQL",
+    "fines_per_segment_query": "FINES_PER_SEGMENT_SQL",
+    "late_report_share_query": "LATE_REPORT_SHARE_SQL",
 }
 
-TABLES = ["position_reports", "report_lines", "zone_state", "stop_state"]
+TABLES = ["position_reports", "report_lines", "zone_state", "stop_state", "station_reports"]
 
 
 def duck(folder, sql):

@@ -142,3 +142,34 @@ def test_relative_file_names(spark, folder, path, expected):
 
     got = spark.range(1).select(relative_path(F.lit(path), folder).alias("r")).first().r
     assert got == expected
+
+
+def test_lines_survive_a_change_of_file_splits(spark, scratch):
+    # Feed lines made up for the test; the frame is built under one split size and run under another.
+    _write(scratch, "feeds/a.csv", [f"{i},1,1,1,1,0,7,100" for i in range(2500)])
+    key = "spark.sql.files.minPartitionNum"
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set(key, "4")
+    try:
+        lines = scan_report_lines(spark, scratch)
+        spark.conf.set(key, "12")
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == {i + 1: f"{i},1,1,1,1,0,7,100" for i in range(2500)}
+
+
+def test_file_names_in_a_folder_with_a_space(spark, scratch):
+    folder = os.path.join(scratch, "in put")
+    _write(folder, "feeds/a +b%.csv", ["x"])
+    assert [r.file_name for r in scan_report_lines(spark, folder).collect()] == ["feeds/a +b%.csv"]
+
+
+def test_files_that_spark_skips_are_an_error(spark, scratch):
+    _write(scratch, "feeds/a.csv", ["x"])
+    _write(scratch, "feeds/_SUCCESS", [])
+    assert scan_report_lines(spark, scratch).count() == 1
+    _write(scratch, "feeds/_c.csv", ["y"])
+    with pytest.raises(ValueError, match="_c.csv"):
+        scan_report_lines(spark, scratch)
