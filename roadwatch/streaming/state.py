@@ -48,6 +48,27 @@ def _concat_sorted(pdfs: Iterator[pd.DataFrame], order_cols: Sequence[str]) -> p
     return pdf.take(order).reset_index(drop=True)
 
 
+def _last_fields(df: DataFrame, order_cols: Sequence[str]) -> list[T.StructField]:
+    """State fields for the place of a vehicle's last report."""
+    return [T.StructField(f"last_{c}", df.schema[c].dataType) for c in order_cols]
+
+
+def _place(pdf: pd.DataFrame, row: int, order_cols: Sequence[str]) -> tuple:
+    values = (pdf[c].iloc[row] for c in order_cols)
+    return tuple(v.item() if isinstance(v, np.generic) else v for v in values)
+
+
+def _check_order(vehicle: int, last: Sequence, first: tuple) -> None:
+    """Fail if a vehicle's reports arrive before others already processed.
+
+    Files are taken by modification time; where that is not the feed's order,
+    results would be wrong without notice.
+    """
+    if first < tuple(last):
+        raise ValueError(f"reports of vehicle {vehicle} at {first} came after those at {tuple(last)}: "
+                         "deliver files in feed order, or take all waiting files in one batch")
+
+
 def running_zone_summary_stream(reports: DataFrame, zone: tuple[int, int],
                                 state: DataFrame | None = None,
                                 order_cols: Sequence[str] = ("seq",)) -> DataFrame:
@@ -87,6 +108,7 @@ def running_zone_summary_stream(reports: DataFrame, zone: tuple[int, int],
             T.StructField("dir", T.IntegerType()),
         ]
         + [T.StructField(n, T.LongType()) for n in words]
+        + _last_fields(z, order_cols)
     )
 
     def fold(key: tuple, pdfs: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
@@ -107,17 +129,18 @@ def running_zone_summary_stream(reports: DataFrame, zone: tuple[int, int],
             acc.append(np.bitwise_or.accumulate(bits.astype(np.int64)))
         if group.exists:
             prev = group.get
+            _check_order(key[0], prev[6 + len(words):], _place(pdf, 0, order_cols))
             min_t = np.minimum(min_t, prev[0])
             max_t = np.maximum(max_t, prev[1])
             total = total + prev[2]
             count = count + prev[3]
             xway, direction = prev[4], prev[5]
-            acc = [a | np.int64(p) for a, p in zip(acc, prev[6:])]
+            acc = [a | np.int64(p) for a, p in zip(acc, prev[6:6 + len(words)])]
         else:
             xway, direction = int(pdf["xway"].iloc[0]), int(pdf["dir"].iloc[0])
         group.update(
             (int(min_t[-1]), int(max_t[-1]), int(total[-1]), int(count[-1]), int(xway), int(direction),
-             *[int(a[-1]) for a in acc])
+             *[int(a[-1]) for a in acc], *_place(pdf, -1, order_cols))
         )
         out = {c: pdf[c] for c in order_cols}
         out.update(
@@ -169,6 +192,7 @@ def stop_windows_stream(reports: DataFrame, size: int, state: DataFrame | None =
             T.StructField("times", T.ArrayType(T.LongType())),
             T.StructField("positions", T.ArrayType(T.IntegerType())),
         ]
+        + _last_fields(s, order_cols)
     )
 
     def slide(key: tuple, pdfs: Iterator[pd.DataFrame], group: GroupState) -> Iterator[pd.DataFrame]:
@@ -176,6 +200,7 @@ def stop_windows_stream(reports: DataFrame, size: int, state: DataFrame | None =
         if pdf.empty:
             return
         if group.exists:
+            _check_order(key[0], group.get[2:], _place(pdf, 0, order_cols))
             prev_t = np.asarray(group.get[0], dtype=np.int64)
             prev_p = np.asarray(group.get[1], dtype=np.int64)
         else:
@@ -193,10 +218,11 @@ def stop_windows_stream(reports: DataFrame, size: int, state: DataFrame | None =
         min_pos = view(np.concatenate([pad_hi, positions]), size).min(axis=1)[m:]
         max_pos = view(np.concatenate([pad_lo, positions]), size).max(axis=1)[m:]
         n = np.minimum(np.arange(m + 1, total + 1), size).astype(np.int32)
+        last = _place(pdf, -1, order_cols)
         if keep > 0:
-            group.update((times[-keep:].tolist(), positions[-keep:].astype(np.int32).tolist()))
+            group.update((times[-keep:].tolist(), positions[-keep:].astype(np.int32).tolist(), *last))
         else:
-            group.update(([], []))
+            group.update(([], [], *last))
         out = {c: pdf[c] for c in order_cols}
         out.update(
             vid=np.full(len(pdf), key[0], dtype=np.int32),

@@ -131,3 +131,32 @@ def test_random_batch_cuts_and_restart(spark, data_dir, scratch, seed):
     assert bag(read_output(spark, out, "avgspeedfines")) == bag(avg_speed_fines(reports))
     assert bag(read_output(spark, out, "accidents")) == bag(accidents(reports))
     assert bag(read_output(spark, out, "speedfines")) == bag(speed_fines(reports))
+
+
+def _stopped(folder, name, times, stamp):
+    """A made-up feed file with one vehicle's stopped reports."""
+    path = os.path.join(folder, name)
+    with open(path, "w") as f:
+        f.writelines(f"{t},5,0,1,1,0,7,{t // 100}\n" for t in times)
+    os.utime(path, (stamp, stamp))
+
+
+def test_old_files_are_read_and_misplaced_ones_fail(spark, scratch):
+    watched, out, ckpt = (os.path.join(scratch, d) for d in ("watched", "out", "ckpt"))
+    os.makedirs(watched)
+    now = time.time()
+
+    def run():
+        lines = stream_reports_from_lines(report_line_stream(spark, watched, 1))
+        alerts = stream_accidents(lines, order_cols=("file_name", "line_no"))
+        assert append_csv(alerts, out, ckpt).awaitTermination(600)
+
+    _stopped(watched, "b.csv", [1, 2, 3], now)
+    run()
+    # Three weeks older than the newest file, but next in feed order.
+    _stopped(watched, "c.csv", [4, 5], now - 21 * 86400)
+    run()
+    assert spark.read.csv(out).count() == 2
+    _stopped(watched, "a.csv", [0], now + 1)
+    with pytest.raises(Exception, match="feed order"):
+        run()
