@@ -15,8 +15,8 @@ The operators therefore split such *hot* vehicles into ordered blocks:
    ``max_broadcast_rows`` it is joined with a shuffle and AQE's skew-join
    splitting.
 2. ``with_blocks`` gives every report of a hot vehicle a block number, a
-   contiguous range of its order key about ``split_rows`` reports long;
-   other vehicles keep block 0.  Windows then partition by
+   contiguous range of its order key with about half of ``split_rows``
+   reports, however unevenly they are spread; other vehicles keep block 0.  Windows then partition by
    ``(vid, block)``, which spreads a hot vehicle over many tasks.
 3. Each operator adds, to every block, a small *carry* (the folded summary
    of all earlier blocks) or *halo* (the last few rows before the block),
@@ -36,11 +36,9 @@ from roadwatch.session import ensure_checkpoint_dir
 DEFAULT_SPLIT_ROWS = 2_000_000
 # Small lookup tables with at most this many rows are broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Blocks per ``split_rows`` reports of a hot vehicle.  Blocks are even ranges
-# of the order key; four times as many as the row count needs keep blocks
-# under ``split_rows`` even where the vehicle's reports are up to four times
-# denser than on average.
-BLOCKS_PER_SPLIT = 4
+# Blocks per ``split_rows`` reports of a hot vehicle.  Their bounds come from
+# a sample, so blocks aim at half the size that they may have.
+BLOCKS_PER_SPLIT = 2
 # Lookup tables up to this size are fetched to the driver as local relations.
 LOCAL_ROWS = 100_000
 
@@ -73,47 +71,37 @@ def small_table(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[
 
 def hot_vehicles(rows: DataFrame, order_col: str, split_rows: int = DEFAULT_SPLIT_ROWS,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
-    """Vehicles with more than ``split_rows`` rows, with their block layout.
+    """Vehicles with more than ``split_rows`` rows, and how many blocks each needs.
 
-    Columns: ``vid``, ``_lo`` (smallest order value) and ``_width`` (order
-    range per block), chosen so that about ``split_rows / BLOCKS_PER_SPLIT``
-    rows fall in each block when the vehicle's rows spread evenly over its
-    order range.  ``None``
-    when no vehicle is that large, so the plan needs no split at all.
+    Columns: ``vid`` and ``_blocks``.  ``None`` when no vehicle is that
+    large, so the plan needs no split at all.
     """
     if split_rows < 1:
         raise ValueError("split_rows must be positive")
-    stats = (
-        rows.groupBy("vid")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(order_col).alias("_lo"),
-            F.max(order_col).alias("_hi"),
-        )
-        .where(F.col("_n") > F.lit(split_rows))
-    )
-    # Block widths in DOUBLE: a block number only has to rise with the order
-    # value, and floating point keeps that for any BIGINT range, where exact
-    # differences of extreme values could overflow.
-    n_blocks = F.ceil(F.col("_n") * F.lit(BLOCKS_PER_SPLIT) / F.lit(split_rows)).cast("double")
-    span = F.col("_hi").cast("double") - F.col("_lo").cast("double")
-    width = span / n_blocks + F.lit(1.0)
-    layout = stats.select("vid", F.col("_lo").cast("double").alias("_lo"), width.alias("_width"))
-    table, n = small_table(layout, max_broadcast_rows)
+    counts = rows.groupBy("vid").agg(F.count(order_col).alias("_n")).where(F.col("_n") > F.lit(split_rows))
+    blocks = F.ceil(F.col("_n") * F.lit(BLOCKS_PER_SPLIT) / F.lit(split_rows)).cast("long")
+    table, n = small_table(counts.select("vid", blocks.alias("_blocks")), max_broadcast_rows)
     return table if n else None
 
 
 def with_blocks(rows: DataFrame, hot: DataFrame | None, order_col: str) -> DataFrame:
-    """Add ``_hot`` (vehicle is split) and ``_blk`` (block number, 0 if not split)."""
+    """Add ``_hot`` (vehicle is split) and ``_blk`` (block number, 0 if not split).
+
+    Reports of hot vehicles are range-partitioned by vehicle and order value,
+    which cuts them at quantiles: a few outlying values do not change the
+    size of the blocks.  Reports with the same order value share a block.
+    The partitions are stored, so that their bounds are drawn only once.
+    """
     if hot is None:
         return rows.withColumn("_hot", F.lit(False)).withColumn("_blk", F.lit(0).cast("long"))
-    joined = rows.join(hot, "vid", "left")
-    block = F.floor((F.col(order_col).cast("double") - F.col("_lo")) / F.col("_width")).cast("long")
-    return (
-        joined.withColumn("_hot", F.col("_lo").isNotNull())
-        .withColumn("_blk", F.when(F.col("_hot"), block).otherwise(F.lit(0).cast("long")))
-        .drop("_lo", "_width")
+    ensure_checkpoint_dir(rows.sparkSession)
+    marked = mark_hot(rows, hot)
+    n_blocks = hot.agg(F.sum("_blocks")).first()[0]
+    split = (
+        marked.where("_hot").repartitionByRange(n_blocks, "vid", order_col)
+        .withColumn("_blk", F.spark_partition_id().cast("long")).checkpoint()
     )
+    return marked.where("NOT _hot").withColumn("_blk", F.lit(0).cast("long")).unionByName(split)
 
 
 def mark_hot(rows: DataFrame, hot: DataFrame | None) -> DataFrame:

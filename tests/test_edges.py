@@ -1,5 +1,6 @@
 """Empty inputs, nulls, extreme values and saved state for absent vehicles."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadwatch import (
@@ -93,3 +94,14 @@ def test_lookup_tables_of_every_size(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan
     big, n = blocks.small_table(df, max_rows=20)
     assert n == 50 and big.count() == 50
+
+
+@pytest.mark.parametrize("outlier", [2**31 - 1, -5])
+def test_an_outlying_order_value_does_not_undo_the_split(spark, outlier):
+    from roadwatch.operators.blocks import hot_vehicles, with_blocks
+
+    rows = spark.range(20_000).selectExpr("0 AS vid", "id AS seq").union(spark.sql(f"SELECT 0, {outlier}L"))
+    blocks = with_blocks(rows, hot_vehicles(rows, "seq", split_rows=1000), "seq").groupBy("_blk").agg(
+        F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("_blk").collect()
+    assert sum(b.n for b in blocks) == 20_001 and max(b.n for b in blocks) <= 1000
+    assert all(a["last"] < b["first"] for a, b in zip(blocks, blocks[1:]))
