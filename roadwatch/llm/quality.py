@@ -40,7 +40,8 @@ class Rule:
 RULES = (
     Rule(0, "few_words", "n_words < 20"),
     Rule(1, "repeated_windows", "100 * n_repeat_words > 30 * n_words"),
-    Rule(2, "duplicate_lines", "100 * n_dup_lines > 30 * n_lines"),
+    # A short text may well repeat a line or two.
+    Rule(2, "duplicate_lines", "n_dup_lines > 3 AND 100 * n_dup_lines > 30 * n_lines"),
     Rule(3, "symbols", "10 * n_symbols > n_words"),
     Rule(4, "word_length", "word_chars < 3 * n_words OR word_chars > 12 * n_words"),
     Rule(5, "upper_case", "2 * n_upper > word_chars"),
