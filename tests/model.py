@@ -45,3 +45,26 @@ def model(reports, speed_limit=90, zone=(52, 56), avg_limit=60, size=4, zone_sta
                 ts = [t for t, _ in w]
                 acc.append((min(ts), max(ts), vid, xway, seg, dr, pos))
     return speed, avg, acc
+
+
+def intermediate(reports, zone=(52, 56), size=4):
+    """What the rules see at every report: running zone stats, zone averages and stop windows.
+
+    Each vehicle's earlier reports are looked up afresh, with no state carried.
+    """
+    lo, hi = zone
+    stats, averages, windows = [], [], []
+    for i, (seq, time, vid, spd, *_, seg, pos) in enumerate(reports):
+        seen = [r for r in reports[:i + 1] if r[2] == vid]
+        if lo <= seg <= hi:
+            inside = [r for r in seen if lo <= r[7] <= hi]
+            times, total = [r[1] for r in inside], sum(r[3] for r in inside)
+            first, segments = inside[0], tuple(sorted({r[7] for r in inside}))
+            stats.append((seq, vid, min(times), max(times), total, len(inside), first[4], first[6], segments))
+            if len(segments) == hi - lo + 1:
+                averages.append((seq, min(times), max(times), vid, first[4], first[6], trunc_div(total, len(inside))))
+        if spd == 0:
+            last = [r for r in seen if r[3] == 0][-size:]
+            times, places = [r[1] for r in last], [r[8] for r in last]
+            windows.append((seq, vid, len(last), min(times), max(times), min(places), max(places)))
+    return stats, averages, windows

@@ -3,9 +3,9 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from roadwatch import accidents, avg_speed_fines, speed_fines
+from roadwatch import accidents, avg_speed_fines, running_zone_stats, speed_fines, stop_windows, zone_averages
 from tests.helpers import bag, reports_df
-from tests.model import model
+from tests.model import intermediate, model
 
 # Few vehicles, few positions and speeds near the limits, so that runs of
 # stops, full zone coverage and boundary means all occur.
@@ -60,3 +60,14 @@ def test_extreme_order_values_keep_blocks_in_order(spark):
     seq_rows = sorted(((i, *r) for i, r in enumerate(rows)), key=lambda r: (r[1], r[0]))
     _, _, want_acc = model(seq_rows)
     assert bag(accidents(reports, order_by="time", split_rows=1)) == bag(want_acc)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(report, min_size=0, max_size=50), split_rows=st.sampled_from([1, 4, 2_000_000]))
+def test_intermediate_results_match_sequential_model(spark, rows, split_rows):
+    reports = reports_df(spark, rows)
+    want_stats, want_averages, want_windows = intermediate([(i, *r) for i, r in enumerate(rows)])
+    assert bag(running_zone_stats(reports, split_rows=split_rows)) == bag(want_stats)
+    assert bag(zone_averages(reports, split_rows=split_rows)) == bag(want_averages)
+    windows = stop_windows(reports, split_rows=split_rows).select("seq", "vid", "n", "time1", "time2", "min_pos", "max_pos")
+    assert bag(windows) == bag(want_windows)
