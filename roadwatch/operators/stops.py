@@ -44,13 +44,13 @@ def _report_rows(reports: DataFrame, order_by: OrderBy) -> DataFrame:
     o1, o2 = order_columns(order_by)
     return stopped_reports(reports).select(
         F.col("seq").cast("long").alias("seq"),
-        F.col("vid").cast("int").alias("vid"),
+        "vid",
         F.lit(1).alias("_kind"),
         o1.alias("_o1"),
         o2.alias("_o2"),
         F.col("time").cast("long").alias("time"),
         F.col("pos").cast("int").alias("pos"),
-        F.col("xway").cast("int").alias("xway"),
+        "xway",
         F.col("seg").cast("int").alias("seg"),
         F.col("dir").cast("int").alias("dir"),
     )

@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.incidents import accident_clusters, accident_warnings
 from roadwatch.operators.planning import fines_per_segment, late_report_share, repeat_offenders
 from roadwatch.operators.radar import speed_fines
 from roadwatch.operators.stops import (
@@ -22,6 +23,7 @@ from roadwatch.operators.stops import (
     stop_windows,
     stopped_reports,
 )
+from roadwatch.operators.trips import shared_vehicle_ids, vehicle_trips
 from roadwatch.operators.zones import (
     avg_speed_fines,
     resume_avg_speed_fines,
@@ -186,6 +188,26 @@ def late_report_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_report_share(read_table(spark, table_path(tables_dir, "station_reports")))
 
 
+def vehicle_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's trips with their travel speed."""
+    return vehicle_trips(_reports(spark, tables_dir))
+
+
+def shared_vehicle_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ids that several vehicles use at once."""
+    return shared_vehicle_ids(_reports(spark, tables_dir))
+
+
+def accident_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident alerts of the station feed merged into incidents."""
+    return accident_clusters(read_table(spark, table_path(tables_dir, "station_reports")))
+
+
+def accident_warnings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles of the station feed to warn of each incident."""
+    return accident_warnings(read_table(spark, table_path(tables_dir, "station_reports")))
+
+
 # SQL statements of the results (DuckDB dialect, tables as views under their names)
 # Each constant states what the query of the same name returns; tests run it
 # on DuckDB and compare it with the Spark result as a multiset.
@@ -408,3 +430,51 @@ FROM (
   FROM station_reports
 ) GROUP BY file_name
 """
+
+VEHICLE_TRIPS_SQL = """
+SELECT vid, xway, dir, min(time) AS time1, max(time) AS time2, first(pos ORDER BY time, seq) AS pos1,
+       last(pos ORDER BY time, seq) AS pos2, count(*) AS reports,
+       CASE WHEN max(time) > min(time)
+            THEN (abs(last(pos ORDER BY time, seq) - first(pos ORDER BY time, seq)) / 5280)
+                 / ((max(time) - min(time)) / 3600) END AS travel_mph
+FROM (
+  SELECT *, sum(starts) OVER (PARTITION BY vid, xway, dir ORDER BY time, seq) AS trip
+  FROM (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY vid, xway, dir ORDER BY time, seq) <= 120
+                       THEN 0 ELSE 1 END AS starts
+        FROM position_reports)
+) GROUP BY vid, xway, dir, trip
+"""
+
+SHARED_VEHICLE_IDS_SQL = f"""
+WITH trips AS (SELECT row_number() OVER () AS trip, * FROM ({VEHICLE_TRIPS_SQL})),
+met AS (
+  SELECT a.vid, a.trip, count(*) FILTER (WHERE b.trip <> a.trip) AS others,
+         count(*) FILTER (WHERE b.time1 <= a.time1) AS at_start
+  FROM trips a JOIN trips b ON a.vid = b.vid AND a.time1 <= b.time2 AND b.time1 <= a.time2
+  GROUP BY a.vid, a.trip)
+SELECT vid, count(*) AS trips, count(*) FILTER (WHERE others > 0) AS overlapping_trips, max(at_start) AS most_at_once
+FROM met GROUP BY vid HAVING max(others) > 0
+"""
+
+ACCIDENT_CLUSTERS_SQL = f"""
+SELECT xway, dir, seg, pos, min(time1) AS time1, max(time2) AS time2, count(DISTINCT vid) AS vehicles, count(*) AS alerts
+FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY xway, dir, seg, pos ORDER BY time1, time2, vid ROWS UNBOUNDED PRECEDING) AS incident
+  FROM (SELECT *, CASE WHEN time1 <= max(time2) OVER (PARTITION BY xway, dir, seg, pos ORDER BY time1, time2, vid
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                       THEN 0 ELSE 1 END AS opens
+        FROM ({_accidents_sql(4, "seq", "station_reports")}))
+) GROUP BY xway, dir, seg, pos, incident
+"""
+
+ACCIDENT_WARNINGS_SQL = f"""
+SELECT i.xway, i.dir, i.seg, i.pos, i.time1, r.vid, min(r.time) AS warned_at
+FROM ({ACCIDENT_CLUSTERS_SQL}) i JOIN station_reports r
+  ON r.xway = i.xway AND r.dir = i.dir AND r.time BETWEEN i.time1 AND i.time2
+ AND ((i.dir = 0 AND r.seg BETWEEN i.seg - 4 AND i.seg) OR (i.dir = 1 AND r.seg BETWEEN i.seg AND i.seg + 4))
+WHERE NOT EXISTS (
+  SELECT 1 FROM ({_accidents_sql(4, "seq", "station_reports")}) a
+  WHERE a.vid = r.vid AND a.xway = i.xway AND a.dir = i.dir AND a.seg = i.seg AND a.pos = i.pos
+    AND a.time1 BETWEEN i.time1 AND i.time2)
+GROUP BY i.xway, i.dir, i.seg, i.pos, i.time1, r.vid
+"""

@@ -34,6 +34,10 @@ PAIRS = {
     "repeat_offenders_query": "REPEAT_OFFENDERS_SQL",
     "fines_per_segment_query": "FINES_PER_SEGMENT_SQL",
     "late_report_share_query": "LATE_REPORT_SHARE_SQL",
+    "vehicle_trips_query": "VEHICLE_TRIPS_SQL",
+    "shared_vehicle_ids_query": "SHARED_VEHICLE_IDS_SQL",
+    "accident_clusters_query": "ACCIDENT_CLUSTERS_SQL",
+    "accident_warnings_query": "ACCIDENT_WARNINGS_SQL",
 }
 
 TABLES = ["position_reports", "report_lines", "zone_state", "stop_state", "station_reports"]
