@@ -1,8 +1,7 @@
 """Command line: run the enforcement job on a cluster with spark-submit.
 
     spark-submit roadwatch/cli.py batch INPUT OUT_DIR [--lines] [--strict] [--state-in DIR] [--state-out DIR]
-    spark-submit roadwatch/cli.py stream INPUT OUT_DIR CHECKPOINT_DIR [--lines] [--max-files N] [--once]
-                                         [--state-partitions N]
+    spark-submit roadwatch/cli.py stream INPUT OUT_DIR CHECKPOINT_DIR [--lines] [--strict] [--once]
 
 ``batch`` reads INPUT once (a Parquet report table, or with ``--lines`` a
 folder of raw feed files) and writes speedfines.csv, avgspeedfines.csv and
@@ -17,13 +16,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
 from roadwatch.plans.jobs import run_lines_job, run_parquet_job
 from roadwatch.session import get_session
-from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER, report_stream
-from roadwatch.streaming.jobs import report_line_stream, start_enforcement_streams, stream_reports_from_lines
+from roadwatch.sources.reports import report_stream
+from roadwatch.streaming.batches import raw_line_stream, start_enforcement_job
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,11 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("checkpoint_dir")
     stream.add_argument("--lines", action="store_true", help="INPUT receives raw feed files")
     stream.add_argument("--strict", action="store_true", help="fail on any invalid raw line")
-    stream.add_argument("--max-files", type=int, default=DEFAULT_FILES_PER_TRIGGER,
-                        help="files per micro-batch (bounds one vehicle's rows per task)")
     stream.add_argument("--once", action="store_true", help="process available files, then stop")
-    stream.add_argument("--state-partitions", type=int, default=None,
-                        help="state partitions of a new checkpoint (fixed for its life)")
     args = parser.parse_args(argv)
 
     spark = get_session("roadwatch")
@@ -59,29 +51,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row.output}\t{row.rows}")
         return 0
 
-    if args.lines:
-        reports = stream_reports_from_lines(report_line_stream(spark, args.input, args.max_files), args.strict)
-        order = ("file_name", "line_no")
-    else:
-        reports = report_stream(spark, args.input, args.max_files)
-        order = ("seq",)
-    queries = start_enforcement_streams(reports, args.out_dir, args.checkpoint_dir,
-                                        available_now=args.once, order_cols=order,
-                                        state_partitions=args.state_partitions)
-    return wait_for_streams(spark, list(queries.values()))
-
-
-def wait_for_streams(spark: SparkSession, queries: list[StreamingQuery]) -> int:
-    """Wait until all queries have ended; if one fails, stop the others and raise."""
-    try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()  # raises if the query failed
-            spark.streams.resetTerminated()
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        for q in queries:
-            q.stop()
+    stream_of = raw_line_stream if args.lines else report_stream
+    start_enforcement_job(stream_of(spark, args.input), args.out_dir, args.checkpoint_dir,
+                          available_now=args.once, strict=args.strict).awaitTermination()
     return 0
 
 

@@ -12,6 +12,7 @@ files, also in one read of the text.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,39 @@ from roadwatch.sources.reports import read_reports, read_table
 _NEEDED = ["seq", "time", "vid", "speed", "xway", "dir", "seg", "pos"]
 
 
-def _relevant(reports: DataFrame, columns: list[str], speed_limit: int,
-                      zone: tuple[int, int]) -> DataFrame:
+# Arrival order of reports from raw files: rank of the file split, then row in the split.
+SPLIT_ORDER = ("_split_rank", "split_row")
+
+
+def relevant_reports(reports: DataFrame, speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
+                     columns: list[str] = _NEEDED) -> DataFrame:
     """The columns and rows that some output needs."""
     lo, hi = zone
     relevant = (F.col("speed") > speed_limit) | F.col("seg").between(lo, hi) | (F.col("speed") == 0)
     return reports.select(*columns).where(relevant)
 
 
+def enforcement_results(shared: DataFrame, order_by: OrderBy, speed_limit: int, zone: tuple[int, int],
+                        avg_limit: int, window: int, split_rows: int, max_broadcast_rows: int,
+                        zone_state: DataFrame | None, stop_state: DataFrame | None) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the three outputs from the relevant reports."""
+    options = {"split_rows": split_rows, "max_broadcast_rows": max_broadcast_rows}
+    return {
+        "speedfines": lambda: speed_fines(shared, speed_limit),
+        "avgspeedfines": lambda: avg_speed_fines(shared, zone, avg_limit, order_by, zone_state, **options),
+        "accidents": lambda: accidents(shared, window, order_by, stop_state, **options),
+    }
+
+
+def states_after(shared: DataFrame, order_by: OrderBy, zone: tuple[int, int], window: int,
+                 zone_state: DataFrame | None, stop_state: DataFrame | None) -> dict[str, DataFrame]:
+    """The per-vehicle state after these reports, from which a later run resumes."""
+    return {
+        "zone_state": zone_state_snapshot(shared, zone, zone_state, order_by),
+        "stop_state": stop_state_snapshot(shared, max(window - 1, 0), stop_state, order_by),
+    }
+
+
 def _write_outputs(shared: DataFrame, out_dir: str, order_by: OrderBy, speed_limit: int, zone: tuple[int, int],
                    avg_limit: int, window: int, split_rows: int, max_broadcast_rows: int,
                    zone_state: DataFrame | None = None, stop_state: DataFrame | None = None,
@@ -48,28 +74,12 @@ def _write_outputs(shared: DataFrame, out_dir: str, order_by: OrderBy, speed_lim
     Returns one (output, rows) row per output; with ``state_out`` also
     writes the per-vehicle state after these rows.
     """
-    counts = []
-    results = {
-        "speedfines": lambda: speed_fines(shared, speed_limit),
-        "avgspeedfines": lambda: avg_speed_fines(
-            shared, zone, avg_limit, order_by, zone_state, split_rows=split_rows,
-            max_broadcast_rows=max_broadcast_rows,
-        ),
-        "accidents": lambda: accidents(
-            shared, window, order_by, stop_state, split_rows=split_rows,
-            max_broadcast_rows=max_broadcast_rows,
-        ),
-    }
-    for name, build in results.items():
-        counts.append((name, write_csv_counted(build(), output_path(out_dir, name))))
+    results = enforcement_results(shared, order_by, speed_limit, zone, avg_limit, window, split_rows,
+                                  max_broadcast_rows, zone_state, stop_state)
+    counts = [(name, write_csv_counted(build(), output_path(out_dir, name))) for name, build in results.items()]
     if state_out is not None:
-        # The state a later run resumes from, written to a new folder.
-        zone_state_snapshot(shared, zone, zone_state, order_by).write.mode("errorifexists").parquet(
-            posixpath.join(state_out, "zone_state")
-        )
-        stop_state_snapshot(shared, max(window - 1, 0), stop_state, order_by).write.mode(
-            "errorifexists"
-        ).parquet(posixpath.join(state_out, "stop_state"))
+        for name, state in states_after(shared, order_by, zone, window, zone_state, stop_state).items():
+            state.write.mode("errorifexists").parquet(posixpath.join(state_out, name))
     return shared.sparkSession.createDataFrame(counts, JOB_RESULT_DDL)
 
 
@@ -99,7 +109,7 @@ def run_all_outputs(reports: DataFrame, out_dir: str, speed_limit: int = SPEED_L
     state after these reports is written there (a new folder) for the next
     run.
     """
-    shared = _relevant(reports, _NEEDED, speed_limit, zone).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = relevant_reports(reports, speed_limit, zone).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shared.count()  # one read of the input; fails here on invalid input
         return _write_outputs(shared, out_dir, "seq", speed_limit, zone, avg_limit, window,
@@ -119,6 +129,25 @@ def run_parquet_job(spark: SparkSession, reports_path: str, out_dir: str, state_
                            stop_state=stop_state, state_out=state_out, **options)
 
 
+def ordered_line_reports(lines: DataFrame, strict: bool, speed_limit: int, zone: tuple[int, int],
+                         max_broadcast_rows: int) -> DataFrame:
+    """Relevant reports of raw lines placed by file split, in ``SPLIT_ORDER``.
+
+    ``lines`` has the columns of ``scan_lines_by_split``.  The text is read
+    once, here, and this fails on invalid input if ``strict``.
+    """
+    reports = ingest_report_lines(lines, strict=strict).withColumn("seq", F.lit(None).cast("long"))
+    placed = ["file_name", "split_start", "split_row"]
+    ensure_checkpoint_dir(lines.sparkSession)
+    # Stored, because rows read again after a lost executor could come in
+    # other file splits.
+    shared = relevant_reports(reports, speed_limit, zone, _NEEDED + placed).checkpoint()
+    splits = shared.select("file_name", "split_start").distinct()
+    ranked = with_sum_before(splits, ["file_name", "split_start"], F.lit(1).cast("long"), "_split_rank")
+    ranks, _ = small_table(ranked, max_broadcast_rows)
+    return shared.join(ranks, ["file_name", "split_start"])
+
+
 def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict: bool = False,
                   speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
                   avg_limit: int = AVG_SPEED_LIMIT, window: int = WINDOW_SIZE,
@@ -138,17 +167,6 @@ def run_lines_job(spark: SparkSession, input_folder: str, out_dir: str, strict:
     as in ``run_parquet_job``.
     """
     zone_state, stop_state = read_saved_state(spark, state_in)
-    typed = ingest_report_lines(scan_lines_by_split(spark, input_folder), strict=strict)
-    reports = typed.withColumn("seq", F.lit(None).cast("long"))
-    placed = ["file_name", "split_start", "split_row"]
-    ensure_checkpoint_dir(spark)
-    # The one read of the text; fails here on invalid input.  Stored, because
-    # rows read again after a lost executor could come in other file splits.
-    shared = _relevant(reports, _NEEDED + placed, speed_limit, zone).checkpoint()
-    splits = shared.select("file_name", "split_start").distinct()
-    ranked = with_sum_before(splits, ["file_name", "split_start"], F.lit(1).cast("long"), "_split_rank")
-    ranks, _ = small_table(ranked, max_broadcast_rows)
-    ordered = shared.join(ranks, ["file_name", "split_start"])
-    return _write_outputs(ordered, out_dir, ("_split_rank", "split_row"), speed_limit, zone,
-                          avg_limit, window, split_rows, max_broadcast_rows,
-                          zone_state, stop_state, state_out)
+    ordered = ordered_line_reports(scan_lines_by_split(spark, input_folder), strict, speed_limit, zone, max_broadcast_rows)
+    return _write_outputs(ordered, out_dir, SPLIT_ORDER, speed_limit, zone, avg_limit, window, split_rows,
+                          max_broadcast_rows, zone_state, stop_state, state_out)

@@ -478,3 +478,14 @@ WHERE NOT EXISTS (
     AND a.time1 BETWEEN i.time1 AND i.time2)
 GROUP BY i.xway, i.dir, i.seg, i.pos, i.time1, r.vid
 """
+
+SEGMENT_TRAFFIC_SQL = """
+SELECT xway, dir, seg, (floor(time / 300) * 300)::BIGINT AS start, count(DISTINCT vid) AS vehicles,
+       count(*) AS reports, trunc(sum(speed) / count(*))::INT AS avg_speed
+FROM position_reports GROUP BY xway, dir, seg, (floor(time / 300) * 300)::BIGINT
+"""
+
+REPORT_HISTORY_SQL = f"""
+SELECT min(seq) AS seq, time, vid, speed, xway, lane, dir, seg, pos, count(*) AS copies
+FROM ({REPORTS_FROM_LINES_SQL}) GROUP BY time, vid, speed, xway, lane, dir, seg, pos
+"""

@@ -61,6 +61,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, for file operations on any storage."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -17,7 +17,7 @@ from roadwatch.functions.lines import drop_trailing_cr, is_valid_report_line, re
 from roadwatch.operators.blocks import DEFAULT_BROADCAST_ROWS, small_table
 from roadwatch.operators.ordering import with_sum_before
 from roadwatch.schemas import REPORT_FIELDS
-from roadwatch.session import ensure_checkpoint_dir
+from roadwatch.session import ensure_checkpoint_dir, hadoop_path
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def reject_skipped_files(spark: SparkSession, folder: str) -> None:
     with such a name has to be renamed; only the marker ``_SUCCESS`` is fine.
     """
     new_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = new_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    _, files = hadoop_path(spark, folder)
     level = folder.rstrip("/")
     while files.globStatus(new_path(level + "/*")):
         for status in files.globStatus(new_path(level + "/_*")):

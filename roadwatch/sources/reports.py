@@ -21,23 +21,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Files per micro-batch unless the caller says otherwise; it bounds what one
-# vehicle can bring into one stateful task (None takes every waiting file).
-DEFAULT_FILES_PER_TRIGGER = 16
 # File streams forget files much older than the newest one (a week by
 # default); a feed may deliver late, so no file is ever too old.
 MAX_FILE_AGE = "36500d"
 
 
-def report_stream(spark: SparkSession, folder: str,
-                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def report_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Reports as a stream from Parquet files landing in ``folder``.
 
-    Files must land in arrival order (each file a later range of ``seq``);
-    the file source takes them oldest first.  ``max_files_per_trigger``
-    bounds the size of a micro-batch, and with it the rows that one vehicle
-    (even a shared id holding a third of the feed) brings into the single
-    task that folds its state.
+    Files must land in arrival order (each file a later range of ``seq``).  A
+    micro-batch takes every waiting file, and ``seq`` orders its reports.
+    ``max_files_per_trigger`` makes micro-batches smaller; files are then
+    taken by modification time, which has to follow the order of ``seq``.
     """
     reader = spark.readStream.schema(REPORT_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:

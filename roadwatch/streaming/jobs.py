@@ -1,6 +1,6 @@
-"""Continuous enforcement: report streams in, appended outputs out.
+"""Single enforcement rules on streams: reports in, one appended output each.
 
-Every output is its own streaming query with its own checkpoint, writing
+``roadwatch.streaming.batches`` runs the whole job.  Here every output is its own streaming query with its own checkpoint, writing
 headerless CSV through the file sink, which commits each micro-batch
 exactly once.  Stopping a query after a completed batch and starting it
 again on the same checkpoint and output folder continues where it stopped:
@@ -23,7 +23,7 @@ from roadwatch.operators.stops import WINDOW_SIZE
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE
 from roadwatch.schemas import ACCIDENT_COLUMNS, AVG_SPEED_FINE_COLUMNS, OUTPUT_FILES, SPEED_FINE_COLUMNS
 from roadwatch.sources.lines import ingest_report_lines, relative_path
-from roadwatch.sources.reports import DEFAULT_FILES_PER_TRIGGER, MAX_FILE_AGE
+from roadwatch.sources.reports import MAX_FILE_AGE
 from roadwatch.streaming.state import running_zone_summary_stream, stop_windows_stream
 
 
@@ -122,15 +122,14 @@ def start_enforcement_streams(stream: DataFrame, out_dir: str, checkpoint_dir: s
     }
 
 
-def report_line_stream(spark: SparkSession, folder: str,
-                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def report_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw report files landing in ``folder`` as a stream of numbered lines.
 
     Each file is read whole and split on line feeds, so every line keeps
     its file name and 1-based line number; files are bounded in size by
     the feed.  Columns: file_name (relative to ``folder``), line_no, line
     (raw text without its line feed; the ingest drops a trailing carriage
-    return).
+    return).  ``max_files_per_trigger`` is as in ``report_stream``.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
