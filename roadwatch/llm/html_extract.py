@@ -36,8 +36,10 @@ CONTENT = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"
                     "table", "thead", "tbody", "tr", "td", "th", "figure", "figcaption", "hr", "section"}
 VOID = {"br", "hr", "img", "wbr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track"}
 KNOWN = CONTENT | ASIDE | ARTICLE | {"html", "head", "body", "div"}
-# What crossing a tag that never occurs in an article costs, in words.
-TAG_COST = 50.0
+# What crossing a tag that never occurs in an article costs, in words; an
+# article's own start and end cost more.
+TAG_COST = 4.0
+EDGE_COST = 50.0
 
 
 def page_parts(html: str) -> Iterator[tuple[str, str]]:
@@ -90,16 +92,26 @@ def tag_weights(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
     weights = {}
     for name in KNOWN | {"other"}:
         inside, outside = (counts.get((name, where), 0) + (where == (name in CONTENT)) for where in (True, False))
-        weights[name] = -TAG_COST * outside / (inside + outside)
+        weights[name] = -(EDGE_COST if name in ARTICLE else TAG_COST) * outside / (inside + outside)
     return weights
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """The text of the highest-scoring stretch, a line for each block."""
+    """The text of the highest-scoring stretch, a line for each block.
+
+    Tags inside an article that the page itself marks cost nothing.
+    """
     parts = list(page_parts(html))
+    mark = "article" if ("article", "") in parts else "main"
+    inside = False
     best, best_span, total, begin = 0.0, (0, 0), 0.0, 0
     for i, (name, text) in enumerate(parts):
-        total += weights.get(name, weights["other"]) if name else len(text.split())
+        if name == mark:
+            inside = not inside
+        if not name:
+            total += len(text.split())
+        elif name == mark or not inside:
+            total += weights.get(name, weights["other"])
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:

@@ -47,6 +47,18 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(none).count() == 0 and learn_tag_weights(none)["p"] > learn_tag_weights(none)["nav"]
 
 
+def test_main_text_in_nested_blocks(spark):
+    # Made-up pages whose article has blocks of its own, marked and not.
+    text = "A title of six words here\n" + "\n".join(f"Paragraph {i} " + "says a little more " * 4 + "." for i in range(3))
+    blocks = "".join(f"<div class=text><div>{line}</div></div>" for line in text.split("\n")[1:])
+    body = f"<h1>A title of six words here</h1>{blocks}"
+    links = "<div><a href=/>Home</a> <a href=/b>About</a></div>"
+    pages = spark.createDataFrame(
+        [(1, f"<body>{links}<div>{'Other news of today. ' * 8}</div><article>{body}</article><div>All rights</div></body>"),
+         (2, f"<body>{links}<div id=content>{body}</div><div>All rights</div></body>")], "page_id long, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {1: text, 2: text}
+
+
 def test_top_vectors_equal_full_comparison(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([0.0, 0.5, -0.25, 0.001]) for _ in range(6)]) for i in range(300)]
