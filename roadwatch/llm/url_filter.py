@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.text import ascii_lower, whole_text
+from roadwatch.llm.url_patterns import HARMLESS_HOSTS, UNWANTED_HOSTS
 from roadwatch.session import ship_package
 
 
@@ -47,12 +48,17 @@ DEFAULT_RULES = (
     UrlRule("com", "/fr/", "allow"),
     UrlRule("com", "/de/", "block"),
 )
-# Canonical URLs to block where no rule fits: advertising and spam hosts.
-BLOCKED_PATTERNS = ("*.ads.*#*", "*.ads-*#*", "*spam*#*", "*-pills.*#*", "*casino*#*", "*.adserver.*#*")
+# Canonical URLs to block where no rule fits, and those of them to allow all the same.
+BLOCKED_PATTERNS = tuple(f"{host}#*" for hosts in UNWANTED_HOSTS.values() for host in hosts)
+EXEMPT_PATTERNS = tuple(f"{host}#*" for host in HARMLESS_HOSTS)
+# Bytes that a pattern's special characters stand for.
+BYTES_OF = {ord("?"): range(256), ord("^"): b".-"}
+# URLs read side by side; their states then stay in the processor's cache.
+URLS_AT_ONCE = 1024
 
 
 class GlobAutomaton:
-    """Glob patterns (``*`` any text, ``?`` any byte) as Shift-And masks."""
+    """Glob patterns (``*`` any text, ``?`` any byte, ``^`` a dot or hyphen) as Shift-And masks."""
 
     def __init__(self, patterns: tuple[str, ...]):
         start = loops = 0
@@ -66,7 +72,7 @@ class GlobAutomaton:
                     loops |= 1 << bit
                     continue
                 bit += 1
-                for b in range(256) if byte == ord("?") else (byte,):
+                for b in BYTES_OF.get(byte, (byte,)):
                     steps[b] |= 1 << bit
             self.ends.append(bit)
             bit += 1
@@ -106,12 +112,14 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES,
-               blocked: tuple[str, ...] = BLOCKED_PATTERNS, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+               blocked: tuple[str, ...] = BLOCKED_PATTERNS, id_col: str = "page_id", url_col: str = "url",
+               exempt: tuple[str, ...] = EXEMPT_PATTERNS) -> DataFrame:
     """Allow or block every URL.
 
     Columns: ``id_col``, ``host``, ``path``, ``rule`` and ``verdict``
     (``allow`` or ``block``).  The longest rule that fits decides; where none
-    does, ``rule`` is null and a match of a ``blocked`` pattern blocks.
+    does, ``rule`` is null and a match of a ``blocked`` pattern blocks, unless
+    an ``exempt`` pattern matches too.
 
     A null URL, or one without ``://``, has an empty host and path and is
     allowed.  Every row gives one row; an empty table gives an empty result.
@@ -121,9 +129,11 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES,
 
     @F.pandas_udf("rule string, verdict string")
     def judge(canonical: pd.Series) -> pd.DataFrame:
-        automaton = GlobAutomaton(tuple(r.pattern for r in by_length) + tuple(blocked))
-        found = automaton.matches([u.encode("utf-8", "surrogatepass") for u in canonical])
-        fits, spam = found[:, :len(by_length)], found[:, len(by_length):].any(axis=1)
+        automaton = GlobAutomaton(tuple(r.pattern for r in by_length) + tuple(blocked) + tuple(exempt))
+        urls = [u.encode("utf-8", "surrogatepass") for u in canonical]
+        found = np.concatenate([automaton.matches(urls[i:i + URLS_AT_ONCE]) for i in range(0, max(1, len(urls)), URLS_AT_ONCE)])
+        fits, unwanted, harmless = np.split(found, [len(by_length), len(by_length) + len(blocked)], axis=1)
+        spam = unwanted.any(axis=1) & ~harmless.any(axis=1)
         first = np.where(fits.any(axis=1), fits.argmax(axis=1) if by_length else -1, -1)
         return pd.DataFrame({
             "rule": [by_length[i].name if i >= 0 else None for i in first],

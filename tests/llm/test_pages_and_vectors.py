@@ -33,6 +33,19 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.where("false")).count() == 0
 
 
+def test_unwanted_hosts_by_category(spark):
+    # Made-up hosts, but for some harmless ones whose names hold an unwanted word.
+    unwanted = ("free-bets.example.net", "www.best-betting.info", "play-poker.net", "lucky.casino", "adult-videos.net", "x.sex-chat.info",
+                "hotporn.net", "buy-cialis.net", "canadian-pharmacy-24.info", "slim-pills.net", "ads.news.net", "x.doubleclick.net",
+                "payday-loans-now.info", "spamlinks.net")
+    harmless = ("www.bet.net", "alphabet.net", "tibet-travel.net", "spokers.net", "essex.ac.uk", "middlesex.edu", "adult-education.net",
+                "young-adult-books.net", "adulthood.net", "specialist-care.net", "socialist.net", "pharmacy.college.edu", "loads.net",
+                "downloads-server.net", "parcel-tracking.net", "www.spamhaus.net", "pornichet.fr", "time-slots.net", "milford.nz")
+    pages = spark.createDataFrame([(f"https://{host}/casino-porn-ads.html",) for host in unwanted + harmless], "url string")
+    got = {r.host: (r.rule, r.verdict) for r in judge_urls(pages, id_col="url").collect()}
+    assert got == {h: (None, "block") for h in unwanted} | {h: (None, "allow") for h in harmless}
+
+
 def test_main_text_of_pages(spark):
     marked = ("<html><head><title>t</title><script>if (a</p>b) x</script></head><body><nav><a href=/>Home page</a></nav>"
               "<div class='ad'>Buy this</div><article><h1>A &amp; B</h1><p>First  <b>bold</b>\ntext<br>here.<p>Second one."
