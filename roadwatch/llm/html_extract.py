@@ -10,9 +10,11 @@ that hardly occurs in articles is expensive to cross.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,10 +28,20 @@ ARTICLE = {"article", "main"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 # Elements that hold something other than the article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ad|ads|advert\w*|banner|sponsor\w*|cookie\w*|consent|notice|popup|modal"
-    r"|comment|comments|disqus\w*|sidebar|menu|navigation|nav|breadcrumbs?|share|social|related|newsletter|subscribe|footer|header)\b",
-    re.IGNORECASE)
+# Those of them that some pages put around everything.
+WRAPPERS = {"header", "form"}
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
+# Other elements are told by their class, id or role: a whole name, such as
+# "sidebar" or "site-footer", of which all parts say what or where it is.
+# "has-sidebar" and "entry-header" name something else.
+ASIDE_KIND = re.compile(
+    r"ads?|advert\w*|banner|sponsor\w*|cookie\w*|consent|notice|popup|modal|comments?|disqus\w*|sidebar|menu|navigation|nav"
+    r"|breadcrumbs?|share|social|related|newsletter|subscribe|footer|header")
+ASIDE_PLACE = re.compile(
+    r"site|global|main|primary|secondary|top|bottom|left|right|mobile|sticky|user|area|bar|block|box|buttons?|container|form|icons?|inner"
+    r"|items?|links?|lists?|outer|overlay|posts?|articles?|section|signup|slot|stories|thread|unit|widgets?|wrap|wrapper|\d*")
+# An element with more than this share of the page's words is no mere aside.
+MOST_ASIDE = 2 / 3
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTENT = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "li", "dl", "dt", "dd",
@@ -42,17 +54,24 @@ TAG_COST = 4.0
 EDGE_COST = 50.0
 
 
-def page_parts(html: str) -> Iterator[tuple[str, str]]:
-    """The page as (tag name, "") and ("", text) in order.
+def names_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that the element stands beside the article."""
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = re.split("[-_]+", name)
+            kinds = [bool(ASIDE_KIND.fullmatch(part)) for part in parts]
+            if any(kinds) and all(kind or ASIDE_PLACE.fullmatch(part) for kind, part in zip(kinds, parts)):
+                return True
+    return False
 
-    Scripts, comments and elements beside the article are left out; such an
-    element that is never closed ends where an article begins.
-    """
-    at, skipped = 0, []  # names of the open elements inside the outermost skipped one
+
+def _markup(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Tags as (name, closing, attributes, "") and texts as ("", False, "", text), without scripts and comments."""
+    at = 0
     while True:
         m = MARKUP.search(html, at)
-        if not skipped and (text := html[at:m.start() if m else len(html)]):
-            yield "", text
+        if text := html[at:m.start() if m else len(html)]:
+            yield "", False, "", text
         if not m:
             return
         at = m.end()
@@ -62,17 +81,52 @@ def page_parts(html: str) -> Iterator[tuple[str, str]]:
         if name in RAW and not closing:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
-        elif skipped and not (name in ARTICLE and not closing and skipped[0] != "form"):
-            if closing and name == skipped[0]:
-                skipped.pop()
-            elif not closing and name == skipped[0]:
-                skipped.append(name)
         else:
-            skipped = []
-            if not closing and name not in VOID and name not in ARTICLE | {"html", "body"} and (
-                    name in ASIDE or ASIDE_NAMES.search(m[3])):
-                skipped = [name]
-            yield name, ""
+            yield name, closing, m[3], ""
+
+
+def page_parts(html: str) -> Iterator[tuple[str, str]]:
+    """The page as (tag name, "") and ("", text) in order.
+
+    Scripts, comments and elements beside the article are left out; such an
+    element that is never closed ends where an article begins.  One that holds
+    most of the page's words stays, after an ``aside`` tag that it costs to
+    cross.  The header of a marked article belongs to it.
+    """
+    markup = list(_markup(html))
+    words = [0, *accumulate(len(text.split()) for *_, text in markup)]  # before each part
+    ends = [len(markup)] * len(markup)  # where each element is closed
+    opened: dict[str, list[int]] = defaultdict(list)
+    articles = []
+    for i, (name, closing, _, _) in enumerate(markup):
+        if not closing:
+            opened[name].append(i)
+            if name in ARTICLE:
+                articles.append(i)
+        elif opened[name]:
+            ends[opened[name].pop()] = i
+    i, article_end = 0, 0
+    while i < len(markup):
+        name, closing, attributes, text = markup[i]
+        yield name, text
+        i += 1
+        if not name or closing or name in VOID or name in {"html", "body"}:
+            continue
+        if name in ARTICLE:
+            article_end = max(article_end, ends[i - 1])
+            continue
+        if name == "header" and i <= article_end or not (name in ASIDE or names_aside(attributes)):
+            continue
+        end = ends[i - 1]
+        article = bisect_left(articles, i)
+        if name != "form" and article < len(articles) and articles[article] < end:
+            after = end = articles[article]
+        else:
+            after = end + 1
+        if (name in WRAPPERS or name not in ASIDE) and words[end] - words[i] > MOST_ASIDE * words[-1]:
+            yield "aside", ""
+        else:
+            i = after
 
 
 def tag_counts(html: str) -> Counter:

@@ -72,6 +72,23 @@ def test_main_text_in_nested_blocks(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {1: text, 2: text}
 
 
+def test_main_text_in_elements_named_like_asides(spark):
+    # Made-up pages; the names are common in page templates.
+    story = "".join(f"<p>Paragraph {i} {'says a little more ' * 4}.</p>" for i in range(3))
+    text = "\n".join(["A title here", *(f"Paragraph {i} " + "says a little more " * 4 + "." for i in range(3))])
+    aside = "<div class='site-footer'>All rights</div><div id=sidebar>Other news of today</div><div class=cookie-banner>We use cookies</div>"
+    title = "<div class='entry-header'><h1>A title here</h1></div>"
+    pages = [
+        f"<body><div class='layout has-sidebar'>{title}{story}{aside}</div></body>",
+        f"<body><article>{title}{story}</article>{aside}</body>",
+        f"<body><article><header><h1>A title here</h1></header>{story}<div class=share>Tell a friend</div></article>{aside}</body>",
+        f"<body><div class=header><h1>A title here</h1>{story}</div>{aside}</body>",
+        f"<body><form id=page><h1>A title here</h1>{story}{aside}</form></body>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    assert {r.page_id: r.text for r in extract_main_text(rows).collect()} == dict.fromkeys(range(len(pages)), text)
+
+
 def test_top_vectors_equal_full_comparison(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([0.0, 0.5, -0.25, 0.001]) for _ in range(6)]) for i in range(300)]
