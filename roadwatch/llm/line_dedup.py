@@ -26,13 +26,15 @@ ERROR = 1.04 / 2 ** (LG_K / 2)
 NEAR_ERRORS = 5
 # Shorter lines repeat by chance and are never boilerplate.
 MIN_LINE_CHARS = 10
+# Boilerplate is a shared line of which more than this share of the documents have mostly text of their own.
+MIN_ORDINARY = 0.2
 
 
 def _lines(docs: DataFrame, text_col: str, *kept) -> DataFrame:
-    """A row with ``place`` and ``line_hash`` for every line that is long enough."""
+    """A row with ``place``, ``line_chars`` and ``line_hash`` for every line that is long enough."""
     each = docs.select(*kept, F.posexplode(F.split(whole_text(F.col(f"`{text_col}`")), "\n")).alias("place", "line"))
     line = F.trim("line")
-    return each.where(F.length(line) >= MIN_LINE_CHARS).select(*each.columns[:-1], F.xxhash64(line).alias("line_hash"))
+    return each.where(F.length(line) >= MIN_LINE_CHARS).select(*each.columns[:-1], F.length("line").alias("line_chars"), F.xxhash64(line).alias("line_hash"))
 
 
 def shared_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", site_col: str = "source") -> DataFrame:
@@ -64,10 +66,11 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, copy_share: float
     Columns stay as they are, except that the text loses the shared lines.
     With ``removed_col``, a column of that name tells how many were cut.
 
-    A document of which shared lines make up more than ``copy_share`` of the
-    text is a copy of a widely copied document, not one with boilerplate; it
-    is left whole, so no text vanishes from the corpus.  Null and blank texts
-    stay as they are.  Every input row gives one row; an empty table gives an
+    Where shared lines make up more than ``copy_share`` of a text, it is either
+    a short page of boilerplate or a copy of a widely copied document.  Lines
+    that ordinary documents share as well are boilerplate and are cut; the
+    others are what was copied and stay.  A document of which nothing would be
+    left stays whole.  Null and blank texts stay as they are.  Every input row gives one row; an empty table gives an
     empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -75,17 +78,30 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, copy_share: float
     key = (F.col(f"`{id_col}`").alias("key_id"), F.xxhash64(text).alias("key_text"))
     shared = broadcast_if_small(shared_lines(docs, min_sites, text_col, site_col).checkpoint())
     # Rows with the same id and text have the same lines, so their places agree.
-    places = (
-        _lines(docs, text_col, *key).join(shared, "line_hash")
-        .groupBy("key_id", "key_text").agg(F.collect_set("place").alias("places"))
-        .withColumnsRenamed({"key_id": "cut_id", "key_text": "cut_text"})
+    found = (
+        _lines(docs, text_col, *key, F.length(text).alias("chars")).join(shared, "line_hash")
+        .groupBy("key_id", "key_text", "chars").agg(F.collect_set(F.struct("place", "line_hash", "line_chars")).alias("hits"))
     )
+    own_chars = F.aggregate("hits", F.col("chars"), lambda rest, hit: rest - hit["line_chars"] - 1)
+    found = found.select(F.col("key_id").alias("cut_id"), F.col("key_text").alias("cut_text"), "hits",
+                         (own_chars >= (1 - copy_share) * F.col("chars")).alias("ordinary")).checkpoint()
+    boilerplate = (
+        found.select(F.col("ordinary").cast("int").alias("ordinary"), F.explode("hits.line_hash").alias("line_hash"))
+        .groupBy("line_hash").agg(F.avg("ordinary").alias("share")).where(F.col("share") > MIN_ORDINARY)
+        .select("line_hash").checkpoint()
+    )
+    mostly_shared = (
+        found.where(~F.col("ordinary")).select("cut_id", "cut_text", F.inline("hits"))
+        .join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
+        .groupBy("cut_id", "cut_text").agg(F.collect_set("place").alias("places"))
+    )
+    places = found.where("ordinary").select("cut_id", "cut_text", F.col("hits.place").alias("places")).union(mostly_shared)
     same = F.col("key_id").eqNullSafe(F.col("cut_id")) & (F.col("key_text") == F.col("cut_text"))
     rows = nested(docs, *key).join(places, same, "left")
     lines = F.split(F.col("row")[text_col], "\n")
     left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("places", i)), "\n")
     rows = rows.select("row", "places", F.when(F.col("places").isNotNull(), left).alias("left"))
-    cut = F.length("left") >= (1 - copy_share) * F.length(F.col("row")[text_col])
+    cut = F.col("left").rlike(r"[^\x20\x09-\x0D]")
     columns = [F.when(cut, F.col("left")).otherwise(F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c)
                for c in docs.columns]
     if removed_col:

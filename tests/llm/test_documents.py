@@ -104,6 +104,17 @@ def test_shared_lines_go_but_copies_stay_whole(spark, no_docs):
     assert remove_shared_lines(no_docs).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_too(spark):
+    notice, poem = "We use cookies to improve your visit.", "A poem that everyone copies.\nIt has a second line as well, and a third one follows."
+    own = [(i, f"{notice}\n{STORY} {i}", f"site{i}") for i in range(12)]
+    short = [(50, f"{notice}\nSold", "site1"), (51, notice, "site2"), (52, f"{notice}\n \n", "site3")]
+    # Copies with a line of their own keep what was copied.
+    copies = [(100 + i, f"{poem}\nSeen {i}", f"site{i}") for i in range(12)]
+    docs = spark.createDataFrame([*own, *short, *copies], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_shared_lines(docs).collect()}
+    assert got == {i: f"{STORY} {i}" for i, _, _ in own} | {i: t for i, t, _ in [*short, *copies]} | {50: "Sold"}
+
+
 def test_mix_meets_targets(odd_docs, no_docs):
     rows = mix_shares(odd_docs, slot_words=16).join(odd_docs.select("doc_id", "source").distinct(), "doc_id").collect()
     assert all(r.taken <= 2 * r["size"] for r in rows)
