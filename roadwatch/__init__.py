@@ -9,8 +9,8 @@ From a table or stream of highway position reports, roadwatch computes
 * accident alerts: an alert whenever a vehicle's last four stopped reports
   (speed 0) share one position.
 
-Batch queries are DataFrame window plans; streaming queries keep the same
-per-vehicle state with ``applyInPandasWithState`` and give the same rows.
+Batch queries are DataFrame window plans; streams run the same plans on every
+micro-batch, from saved per-vehicle state, and give the same rows.
 """
 
 from roadwatch.operators.radar import speed_fines

@@ -122,13 +122,6 @@ def _windows(reports: DataFrame, size: int, order_by: OrderBy, state: DataFrame
     """Per stopped report: its window of up to ``size`` stops and the report's fields."""
     if size < 1:
         raise ValueError("window size must be at least 1")
-    if reports.isStreaming:
-        if order_by != "seq":
-            raise ValueError("streams are processed in arrival order")
-        from roadwatch.streaming.state import stop_windows_stream
-
-        return stop_windows_stream(reports, size, state)
-
     rows = _report_rows(reports, order_by)
     hot = hot_vehicles(rows, "_o1", split_rows, max_broadcast_rows)
     rows = with_blocks(rows, hot, "_o1")

@@ -10,8 +10,8 @@ default, strict) is a fine.  A vehicle is its ``vid`` alone; trips merge
 and nothing resets, so one vehicle can be fined many times.
 
 Batch plan: filter → (hot-vehicle split) → one exchange on (vid, block) →
-sort → one running window → filter.  Streaming DataFrames are handed to the
-stateful form in ``roadwatch.streaming.state``.
+sort → one running window → filter.  On streams, ``roadwatch.streaming.batches``
+runs this plan for every micro-batch.
 """
 
 from __future__ import annotations
@@ -183,17 +183,6 @@ def _carry(rows: DataFrame, hot_state: DataFrame | None, words: list[str], order
     return carry
 
 
-def _summary(reports: DataFrame, zone, order_by: OrderBy, state: DataFrame | None,
-             split_rows: int, max_broadcast_rows: int) -> DataFrame:
-    if reports.isStreaming:
-        if order_by != "seq":
-            raise ValueError("streams are processed in arrival order")
-        from roadwatch.streaming.state import running_zone_summary_stream
-
-        return running_zone_summary_stream(reports, zone, state)
-    return _running_summary(reports, zone, order_by, state, split_rows, max_broadcast_rows)
-
-
 def running_zone_stats(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: OrderBy = "seq",
                        state: DataFrame | None = None, split_rows: int = DEFAULT_SPLIT_ROWS,
                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -204,7 +193,7 @@ def running_zone_stats(reports: DataFrame, zone: tuple[int, int] = ZONE, order_b
     """
     lo, hi = zone
     words = word_names(lo, hi)
-    s = _summary(reports, zone, order_by, state, split_rows, max_broadcast_rows)
+    s = _running_summary(reports, zone, order_by, state, split_rows, max_broadcast_rows)
     return s.select(
         "seq",
         "vid",
@@ -228,7 +217,7 @@ def zone_averages(reports: DataFrame, zone: tuple[int, int] = ZONE, order_by: Or
     """
     lo, hi = zone
     words = [F.col(n) for n in word_names(lo, hi)]
-    s = _summary(reports, zone, order_by, state, split_rows, max_broadcast_rows)
+    s = _running_summary(reports, zone, order_by, state, split_rows, max_broadcast_rows)
     return s.where(covers_zone(words, lo, hi)).select(
         "seq",
         F.col("_min_t").alias("time1"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.schemas import OUTPUT_DDL, OUTPUT_FILES
+from roadwatch.streaming.store import batch_folders, has_batches
 
 
 def output_path(out_dir: str, name: str) -> str:
@@ -36,14 +37,15 @@ def write_csv_counted(df: DataFrame, path: str) -> int:
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read a written output back with its integer column types."""
-    return (
-        spark.read.schema(OUTPUT_DDL[name])
-        .option("header", "false")
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .csv(output_path(out_dir, name))
-    )
+    """Read a written output back with its integer column types.
+
+    Of a stream's output, only complete micro-batches are read.
+    """
+    path = output_path(out_dir, name)
+    folders = batch_folders(spark, path) if has_batches(spark, path) else [path]
+    if not folders:
+        return spark.createDataFrame([], OUTPUT_DDL[name])
+    return spark.read.schema(OUTPUT_DDL[name]).option("header", "false").option("mode", "FAILFAST").csv(folders)
 
 
 def export(df: DataFrame, out_dir: str, name: str) -> DataFrame:

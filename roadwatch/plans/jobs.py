@@ -12,7 +12,9 @@ files, also in one read of the text.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from roadwatch.operators.radar import SPEED_LIMIT, speed_fines
 from roadwatch.operators.stops import WINDOW_SIZE, accidents, stop_state_snapshot
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE, avg_speed_fines, zone_state_snapshot
 from roadwatch.plans.export import output_path, write_csv_counted
-from roadwatch.schemas import JOB_RESULT_DDL
+from roadwatch.schemas import JOB_RESULT_DDL, OUTPUT_FILES
 from roadwatch.session import ensure_checkpoint_dir
 from roadwatch.sources.lines import ingest_report_lines, scan_lines_by_split
 from roadwatch.sources.reports import read_reports, read_table
@@ -37,11 +39,12 @@ SPLIT_ORDER = ("_split_rank", "split_row")
 
 
 def relevant_reports(reports: DataFrame, speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
-                     columns: list[str] = _NEEDED) -> DataFrame:
-    """The columns and rows that some output needs."""
+                     columns: list[str] = _NEEDED, outputs: Collection[str] = tuple(OUTPUT_FILES)) -> DataFrame:
+    """The columns and rows that some of the ``outputs`` needs."""
     lo, hi = zone
-    relevant = (F.col("speed") > speed_limit) | F.col("seg").between(lo, hi) | (F.col("speed") == 0)
-    return reports.select(*columns).where(relevant)
+    needed = {"speedfines": F.col("speed") > speed_limit, "avgspeedfines": F.col("seg").between(lo, hi),
+              "accidents": F.col("speed") == 0}
+    return reports.select(*columns).where(reduce(or_, (needed[name] for name in outputs)))
 
 
 def enforcement_results(shared: DataFrame, order_by: OrderBy, speed_limit: int, zone: tuple[int, int],
@@ -130,7 +133,7 @@ def run_parquet_job(spark: SparkSession, reports_path: str, out_dir: str, state_
 
 
 def ordered_line_reports(lines: DataFrame, strict: bool, speed_limit: int, zone: tuple[int, int],
-                         max_broadcast_rows: int) -> DataFrame:
+                         max_broadcast_rows: int, outputs: Collection[str] = tuple(OUTPUT_FILES)) -> DataFrame:
     """Relevant reports of raw lines placed by file split, in ``SPLIT_ORDER``.
 
     ``lines`` has the columns of ``scan_lines_by_split``.  The text is read
@@ -141,7 +144,7 @@ def ordered_line_reports(lines: DataFrame, strict: bool, speed_limit: int, zone:
     ensure_checkpoint_dir(lines.sparkSession)
     # Stored, because rows read again after a lost executor could come in
     # other file splits.
-    shared = relevant_reports(reports, speed_limit, zone, _NEEDED + placed).checkpoint()
+    shared = relevant_reports(reports, speed_limit, zone, _NEEDED + placed, outputs).checkpoint()
     splits = shared.select("file_name", "split_start").distinct()
     ranked = with_sum_before(splits, ["file_name", "split_start"], F.lit(1).cast("long"), "_split_rank")
     ranks, _ = small_table(ranked, max_broadcast_rows)

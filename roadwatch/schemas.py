@@ -50,6 +50,9 @@ OUTPUT_DDL = {
 
 REPORT_LINE_DDL = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 
+TYPED_LINE_DDL = ("file_name STRING, line_no INT, time BIGINT, vid INT, speed INT, xway INT, lane INT, dir INT, "
+                  "seg INT, pos INT")
+
 ZONE_STATE_DDL = (
     "vid INT, min_time BIGINT, max_time BIGINT, speed_sum BIGINT, n_event BIGINT, "
     "xway INT, dir INT, segments ARRAY<INT>"

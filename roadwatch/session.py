@@ -7,12 +7,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every roadwatch job relies on: runtime re-planning with skew-join
-# splitting, session time in UTC (report times are plain integers, but
-# written files must not depend on the machine's zone), and the RocksDB state
-# store, since per-vehicle stream state never expires and grows with the fleet.
+# splitting, and session time in UTC (report times are plain integers, but
+# written files must not depend on the machine's zone).
 DEFAULT_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -73,7 +70,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``roadwatch`` importable in the session's Python workers.
 
-    The stateful stream steps run roadwatch code in Python workers.  This
+    Some steps run roadwatch code in Python workers.  This
     zips the package's sources once per application and adds the zip with
     ``addPyFile`` (Spark then copies it to every executor), which is what
     ``spark-submit --py-files`` would do.

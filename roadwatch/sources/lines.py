@@ -20,6 +20,10 @@ from roadwatch.schemas import REPORT_FIELDS
 from roadwatch.session import ensure_checkpoint_dir, hadoop_path
 
 
+# Marks, in the schema, lines whose carriage return is already dropped.
+_CR_DROPPED = "carriage_return_dropped"
+
+
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stored raw lines: line_id (arrival order), file_name, line_no, line."""
     return spark.read.parquet(path).select("line_id", "file_name", "line_no", "line")
@@ -36,19 +40,34 @@ def relative_path(path: Column, folder: str) -> Column:
     return F.regexp_replace(decoded, r"^.*?\Q" + base + r"\E/", "")
 
 
-def reject_skipped_files(spark: SparkSession, folder: str) -> None:
+# Names in a folder that Spark's readers leave out: other than partition folders
+# such as _day=1, those starting with "_", those starting with ".", and copies
+# that are still being made.
+_LEFT_OUT = ("_*", ".*", "*._COPYING_")
+_NO_FEED = ("_SUCCESS", "_spark_metadata")
+
+
+def reject_skipped_files(spark: SparkSession, folder: str, arriving: bool = False) -> None:
     """Fail if ``folder`` has files that Spark would silently leave out.
 
-    Spark's readers skip names that start with an underscore.  A feed file
-    with such a name has to be renamed; only the marker ``_SUCCESS`` is fine.
+    That is every file whose own name, or that of a folder above it, starts
+    with an underscore or a dot; it has to be renamed.  Spark's own markers
+    are fine.  In a folder where files are ``arriving``, so are copies that
+    are not finished (``.name.tmp`` and ``name._COPYING_``).
     """
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     _, files = hadoop_path(spark, folder)
     level = folder.rstrip("/")
     while files.globStatus(new_path(level + "/*")):
-        for status in files.globStatus(new_path(level + "/_*")):
-            if status.isFile() and status.getPath().getName() != "_SUCCESS":
-                raise ValueError(f"feed file would not be read, rename it: {status.getPath()}")
+        for pattern in _LEFT_OUT:
+            for status in files.globStatus(new_path(f"{level}/{pattern}")):
+                name = status.getPath().getName()
+                unfinished = name.endswith("._COPYING_") or (name.startswith(".") and name.endswith(".tmp"))
+                if name in _NO_FEED or (name.startswith("_") and "=" in name) or (arriving and unfinished):
+                    continue
+                inside = files.listFiles(status.getPath(), True)
+                if inside.hasNext():
+                    raise ValueError(f"feed file would not be read, rename it: {inside.next().getPath()}")
         level += "/*"
 
 
@@ -99,8 +118,16 @@ def scan_report_lines(spark: SparkSession, folder: str,
     so the text is read once and stored in the checkpoint folder with its
     splits; counts and lines then always belong together.
     """
-    ensure_checkpoint_dir(spark)
-    raw = scan_lines_by_split(spark, folder).checkpoint()
+    return number_lines(scan_lines_by_split(spark, folder), max_broadcast_rows)
+
+
+def number_lines(lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Number whole files' lines, given with the columns of ``scan_lines_by_split``.
+
+    Returns the columns of ``scan_report_lines``.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    raw = lines.checkpoint()
     splits = raw.groupBy("file_name", "split_start").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("split_row").alias("_first")
     )
@@ -114,20 +141,24 @@ def scan_report_lines(spark: SparkSession, folder: str,
         "_all_off",
     )
     offsets, _ = small_table(offsets, max_broadcast_rows)
-    lines = raw.join(offsets, ["file_name", "split_start"])
     local = F.col("split_row") - F.col("_first")
-    return lines.select(
+    return raw.join(offsets, ["file_name", "split_start"]).select(
         (F.col("_all_off") + local).alias("seq"),
         "file_name",
         (F.col("_file_off") + local + 1).cast("int").alias("line_no"),
-        drop_trailing_cr(F.col("line")).alias("line"),
+        drop_trailing_cr(F.col("line")).alias("line", metadata={_CR_DROPPED: True}),
     )
 
 
+def _line_text(lines: DataFrame) -> Column:
+    """A line without its trailing carriage return, which is dropped only once."""
+    text = F.col("line")
+    return text if _CR_DROPPED in lines.schema["line"].metadata else drop_trailing_cr(text)
+
+
 def _checked(lines: DataFrame, strict: bool) -> DataFrame:
     """Lines with their parsed values, filtered (or failing) on validity."""
-    text = drop_trailing_cr(F.col("line"))
-    parsed = lines.withColumn("_text", text).withColumn("_valid", is_valid_report_line(F.col("_text")))
+    parsed = lines.withColumn("_text", _line_text(lines)).withColumn("_valid", is_valid_report_line(F.col("_text")))
     if strict:
         # The check lives in a filter so that column pruning cannot drop it.
         failure = F.raise_error(F.concat(F.lit("invalid report line: "), F.col("_text")))
@@ -161,5 +192,4 @@ def reports_from_lines(lines: DataFrame, strict: bool = False, order_col: str =
 
 def invalid_report_lines(lines: DataFrame) -> DataFrame:
     """The lines that the typed ingest rejects, all columns unchanged."""
-    text = drop_trailing_cr(F.col("line"))
-    return lines.where(~is_valid_report_line(text))
+    return lines.where(~is_valid_report_line(_line_text(lines)))

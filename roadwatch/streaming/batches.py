@@ -1,18 +1,19 @@
-"""The whole enforcement job on a stream, one run of the batch plans per micro-batch.
+"""Enforcement on a stream: one run of the batch plans per micro-batch.
 
 Every micro-batch takes all files that wait, orders their reports by feed
 order whatever their modification times, and continues from the per-vehicle
-state that the micro-batch before it saved.  The batch operators split large
-vehicles over many tasks, so a micro-batch may be of any size.
+state that earlier micro-batches saved.  The batch operators split large
+vehicles over many tasks, so a micro-batch may be of any size, also when most
+of it belongs to one vehicle.
 
-Each result of a micro-batch is stored in a folder of its own, named for the
-batch.  A micro-batch that is repeated after a failure leaves finished folders
-as they are, so nothing is lost or written twice.
+A micro-batch saves the state of its own vehicles only; now and then one
+merges the state of the whole fleet.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +26,17 @@ from roadwatch.operators.stops import WINDOW_SIZE
 from roadwatch.operators.zones import AVG_SPEED_LIMIT, ZONE
 from roadwatch.plans.export import output_path
 from roadwatch.plans.jobs import SPLIT_ORDER, enforcement_results, ordered_line_reports, relevant_reports, states_after
+from roadwatch.schemas import OUTPUT_FILES
 from roadwatch.session import hadoop_path
-from roadwatch.sources.lines import reject_skipped_files, relative_path
+from roadwatch.sources.lines import ingest_report_lines, number_lines, reject_skipped_files, relative_path
 from roadwatch.sources.reports import MAX_FILE_AGE
+from roadwatch.streaming.store import batch_folders, store_batch
 
-
-def batch_path(folder: str, batch: int) -> str:
-    return posixpath.join(folder, f"batch-{batch:09d}")
-
-
-def write_once(rows: DataFrame, folder: str, batch: int, fmt: str = "parquet") -> bool:
-    """Store a micro-batch's rows; false if an earlier attempt has finished that."""
-    target = batch_path(folder, batch)
-    done, files = hadoop_path(rows.sparkSession, posixpath.join(target, "_SUCCESS"))
-    if files.exists(done):
-        return False
-    if files.globStatus(hadoop_path(rows.sparkSession, posixpath.join(target, "[^_.]*"))[0]):
-        raise RuntimeError(f"an earlier attempt was cut off while it published {target}: remove that folder and restart")
-    rows.write.mode("append").format(fmt).save(target)
-    return True
+# Every so many micro-batches one saves the state of all vehicles.
+MERGE_EVERY = 20
+# The state that an output continues from.
+_STATE_OF = {"avgspeedfines": "zone_state", "accidents": "stop_state"}
+_FOLDER = "feed_folder"
 
 
 def start_batches(stream: DataFrame, process, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -55,65 +48,108 @@ def start_batches(stream: DataFrame, process, checkpoint: str, available_now: bo
 def raw_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of raw report files landing in ``folder``, read in parallel splits.
 
-    Columns: file_name (relative to ``folder``), split_start and line.
+    Columns: file_name (relative to ``folder``), split_start and line.  Files
+    whose names Spark leaves out stop a job on this stream with an error.
     """
-    reject_skipped_files(spark, folder)
+    reject_skipped_files(spark, folder, arriving=True)
     raw = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).option(
         "lineSep", "\n").text(folder)
     return raw.select(relative_path(F.col("_metadata.file_path"), folder).alias("file_name"),
-                      F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line"))
+                      F.col("_metadata.file_block_start").alias("split_start"),
+                      F.col("value").alias("line", metadata={_FOLDER: folder}))
+
+
+def _lines_of_batch(rows: DataFrame, stream: DataFrame) -> DataFrame:
+    """A micro-batch of ``raw_line_stream`` with the columns of ``scan_lines_by_split``."""
+    reject_skipped_files(rows.sparkSession, stream.schema["line"].metadata[_FOLDER], arriving=True)
+    return rows.withColumn("split_row", F.monotonically_increasing_id())
+
+
+def start_line_ingest(lines: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+                      strict: bool = False) -> StreamingQuery:
+    """Add the typed reports of a ``raw_line_stream`` to ``folder``.
+
+    Read them with ``read_batches``: file_name, line_no and the report's
+    fields.  With ``strict`` an invalid line stops the stream.
+    """
+    def process(rows: DataFrame, batch: int) -> None:
+        numbered = number_lines(_lines_of_batch(rows, lines))
+        store_batch(ingest_report_lines(numbered, strict).drop("seq"), folder, batch)
+
+    return start_batches(lines, process, checkpoint, available_now)
+
+
+def _first_needed(batch: int) -> int:
+    """The last micro-batch up to ``batch`` that saved the state of all vehicles."""
+    return batch - batch % MERGE_EVERY
+
+
+def _saved_state(spark: SparkSession, folder: str, batch: int) -> DataFrame:
+    """Every vehicle's state after micro-batch ``batch``."""
+    folders = batch_folders(spark, folder, range(_first_needed(batch), batch + 1))
+    saved = spark.read.parquet(*folders)
+    number = F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)/", 1).cast("long")
+    newest = saved.groupBy("vid").agg(F.max_by(F.struct(*saved.columns), number).alias("newest"))
+    return newest.select("newest.*")
 
 
 def start_enforcement_job(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                           strict: bool = False, speed_limit: int = SPEED_LIMIT, zone: tuple[int, int] = ZONE,
                           avg_limit: int = AVG_SPEED_LIMIT, window: int = WINDOW_SIZE,
-                          split_rows: int = DEFAULT_SPLIT_ROWS,
-                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> StreamingQuery:
+                          split_rows: int = DEFAULT_SPLIT_ROWS, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                          outputs: Collection[str] = tuple(OUTPUT_FILES)) -> StreamingQuery:
     """Append speed fines, average-speed fines and accidents to ``out_dir``.
 
     ``stream`` comes from ``report_stream`` (ordered by ``seq``) or from
     ``raw_line_stream`` (ordered by file name, then line).  Reports that sort
     before those of an earlier micro-batch stop the job with an error.  With
     ``strict`` an invalid raw line does too; otherwise such lines are skipped.
+    ``outputs`` names the results to write, all three by default; a checkpoint
+    belongs to one choice of them.
     """
     from_lines = "line" in stream.columns
     place, order_by = ("file_name", SPLIT_ORDER) if from_lines else ("seq", "seq")
     state_dir = posixpath.join(checkpoint_dir, "vehicles")
-    saved: set[tuple[str, int]] = set()  # states that this run stored, with their micro-batch
+    wanted_states = [_STATE_OF[name] for name in outputs if name in _STATE_OF]
+    stored: list[tuple[int, str]] = []  # states that this run stored, with their micro-batch
 
     def process(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
-        before = {}
-        if batch:
-            before = {name: spark.read.parquet(batch_path(posixpath.join(state_dir, name), batch - 1))
-                      for name in ("zone_state", "stop_state", "last_place")}
         if from_lines:
-            numbered = rows.withColumn("split_row", F.monotonically_increasing_id())
-            shared = ordered_line_reports(numbered, strict, speed_limit, zone, max_broadcast_rows)
+            shared = ordered_line_reports(_lines_of_batch(rows, stream), strict, speed_limit, zone, max_broadcast_rows, outputs)
         else:
-            shared = relevant_reports(rows, speed_limit, zone)
+            shared = relevant_reports(rows, speed_limit, zone, outputs=outputs)
         shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             first, last = shared.agg(F.min(place), F.max(place)).first()
-            previous = before["last_place"].first()[0] if before else None
+            previous, fleet, known = None, {}, {}
+            if batch:
+                places = batch_folders(spark, posixpath.join(state_dir, "last_place"), [batch - 1])
+                previous = spark.read.parquet(*places).first()[0]
+                fleet = {name: _saved_state(spark, posixpath.join(state_dir, name), batch - 1) for name in wanted_states}
+                seen = shared.select("vid").distinct()
+                known = {name: state.join(seen, "vid", "left_semi") for name, state in fleet.items()}
             if None not in (first, previous) and first <= previous:
                 raise ValueError(f"reports at {place} {first} came after those at {previous}: deliver files in feed order")
             results = enforcement_results(shared, order_by, speed_limit, zone, avg_limit, window, split_rows,
-                                          max_broadcast_rows, before.get("zone_state"), before.get("stop_state"))
-            for name, build in results.items():
-                write_once(build(), output_path(out_dir, name), batch, "csv")
-            states = states_after(shared, order_by, zone, window, before.get("zone_state"), before.get("stop_state"))
+                                          max_broadcast_rows, known.get("zone_state"), known.get("stop_state"))
+            for name in outputs:
+                store_batch(results[name](), output_path(out_dir, name), batch, "csv")
+            after = states_after(shared, order_by, zone, window, known.get("zone_state"), known.get("stop_state"))
+            states = {name: after[name] for name in wanted_states}
+            if batch and _first_needed(batch) == batch:
+                states = {name: state.unionByName(fleet[name].join(seen, "vid", "left_anti")) for name, state in states.items()}
             kind = shared.schema[place].dataType.simpleString()
             states["last_place"] = spark.createDataFrame([(previous if last is None else last,)], f"place {kind}")
             for name, state in states.items():
-                if write_once(state, posixpath.join(state_dir, name), batch):
-                    saved.add((name, batch))
+                if path := store_batch(state, posixpath.join(state_dir, name), batch):
+                    stored.append((batch, path))
         finally:
             shared.unpersist()
-        # Only the state of the micro-batch before can still be asked for.
-        for name, old in [s for s in saved if s[1] < batch - 1]:
-            saved.remove((name, old))
-            path, files = hadoop_path(spark, batch_path(posixpath.join(state_dir, name), old))
+        # A repetition of this micro-batch can still ask for the state before it.
+        for old in [s for s in stored if s[0] < _first_needed(max(batch - 1, 0))]:
+            stored.remove(old)
+            path, files = hadoop_path(spark, old[1])
             files.delete(path, True)
 
     return start_batches(stream, process, posixpath.join(checkpoint_dir, "stream"), available_now)

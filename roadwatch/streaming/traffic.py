@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadwatch.streaming.batches import start_batches, write_once
+from roadwatch.streaming.batches import start_batches
+from roadwatch.streaming.store import read_batches, store_batch
 
 SPAN = 300
+SUMS_DDL = "xway INT, dir INT, seg INT, start BIGINT, vid INT, reports BIGINT, speed_sum BIGINT"
 _SEGMENT = ["xway", "dir", "seg", "start"]
 
 
@@ -23,7 +25,7 @@ def start_segment_traffic(stream: DataFrame, folder: str, checkpoint: str, avail
         start = (F.col("time") - F.pmod("time", F.lit(SPAN))).alias("start")
         sums = rows.groupBy("xway", "dir", "seg", start, "vid").agg(
             F.count(F.lit(1)).alias("reports"), F.sum("speed").alias("speed_sum"))
-        write_once(sums, folder, batch)
+        store_batch(sums, folder, batch)
 
     return start_batches(stream, process, checkpoint, available_now)
 
@@ -34,7 +36,7 @@ def segment_traffic(spark: SparkSession, folder: str) -> DataFrame:
     Columns: xway, dir, seg, start (of the five minutes, in seconds),
     vehicles, reports and avg_speed (truncated to an integer).
     """
-    sums = spark.read.option("recursiveFileLookup", "true").parquet(folder)
+    sums = read_batches(spark, folder, SUMS_DDL)
     by_vehicle = sums.groupBy(*_SEGMENT, "vid").agg(F.sum("reports").alias("reports"), F.sum("speed_sum").alias("speed_sum"))
     total = by_vehicle.groupBy(*_SEGMENT).agg(
         F.count(F.lit(1)).alias("vehicles"), F.sum("reports").alias("reports"), F.sum("speed_sum").alias("speed_sum"))

@@ -166,10 +166,14 @@ def test_file_names_in_a_folder_with_a_space(spark, scratch):
     assert [r.file_name for r in scan_report_lines(spark, folder).collect()] == ["feeds/a +b%.csv"]
 
 
-def test_files_that_spark_skips_are_an_error(spark, scratch):
+@pytest.mark.parametrize("name", ["_c.csv", ".b.csv", "_late/c.csv", ".old/d.csv", "f.csv._COPYING_", ".e.csv.tmp"])
+def test_files_that_spark_skips_are_an_error(spark, scratch, name):
     _write(scratch, "feeds/a.csv", ["x"])
     _write(scratch, "feeds/_SUCCESS", [])
-    assert scan_report_lines(spark, scratch).count() == 1
-    _write(scratch, "feeds/_c.csv", ["y"])
-    with pytest.raises(ValueError, match="_c.csv"):
+    _write(scratch, "_day=1/b.csv", ["x"])
+    assert scan_report_lines(spark, scratch).count() == 2
+    _write(scratch, "feeds/" + name, ["y"])
+    with pytest.raises(ValueError, match=name.split("/")[-1]):
         scan_report_lines(spark, scratch)
+    with pytest.raises(ValueError, match=name.split("/")[-1]):
+        run_lines_job(spark, scratch, scratch + "-out")

@@ -24,4 +24,4 @@ def test_package_ships_once_per_application(spark):
     made = _archives() - before
     assert len(made) == 1
     names = zipfile.ZipFile(made.pop()).namelist()
-    assert "roadwatch/__init__.py" in names and "roadwatch/streaming/state.py" in names
+    assert "roadwatch/__init__.py" in names and "roadwatch/streaming/store.py" in names

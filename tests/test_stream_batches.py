@@ -8,7 +8,8 @@ from roadwatch import accidents, avg_speed_fines, speed_fines
 from roadwatch.plans.export import read_output
 from roadwatch.plans.jobs import run_lines_job
 from roadwatch.sources.reports import read_reports, report_stream
-from roadwatch.streaming.batches import batch_path, raw_line_stream, start_enforcement_job
+from roadwatch.streaming.batches import raw_line_stream, start_enforcement_job
+from roadwatch.streaming.store import batch_path
 from tests.helpers import bag
 
 OUTPUTS = ("speedfines", "avgspeedfines", "accidents")
