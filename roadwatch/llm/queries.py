@@ -7,9 +7,13 @@ whole of its table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.bpe import encode_texts
 from roadwatch.llm.html_extract import extract_main_text
 from roadwatch.llm.language_model import score_texts
 from roadwatch.llm.line_dedup import remove_shared_lines
@@ -18,7 +22,10 @@ from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.packing import pack_documents
 from roadwatch.llm.quality import BASE_POLICY, WEB_POLICY, passes, quality_ledger
 from roadwatch.llm.secret_scan import secret_spans
+from roadwatch.llm.source_audit import audit_sources
+from roadwatch.llm.text import broadcast_if_small
 from roadwatch.llm.url_filter import judge_urls
+from roadwatch.llm.vector_codes import compress_vectors
 from roadwatch.llm.vector_search import exact_top_k
 from roadwatch.plans.tables import table_path
 
@@ -90,3 +97,32 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return found.select("doc_id", (~F.col("is_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code of 16 codebook entries, with its error and that of its label."""
+    coded, codebooks = compress_vectors(_table(spark, tables_dir, "embeddings"), keep=["label"])
+    coded = coded.checkpoint()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).checkpoint()
+    components = ",".join(map(str, codebooks.ravel().tolist()))
+    same_label = coded["label"].eqNullSafe(by_label["label"])
+    return coded.join(broadcast_if_small(by_label), same_label).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its token ids and of the text they give.
+
+    The tokenizer file is ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which words."""
+    return audit_sources(_table(spark, tables_dir, "documents"), min_docs=3, top_terms=200)
