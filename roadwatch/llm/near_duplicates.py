@@ -5,9 +5,11 @@ differ in at most ``max_distance`` bits.  Fingerprints are cut into 2-bit
 segments, and each is mapped to the vector of its segments' bit counts.  The
 Manhattan distance of two vectors never exceeds the bit distance, so close
 fingerprints have close vectors.  The vectors are joined on a grid: the
-segments form ``max_distance + 3`` groups, close vectors agree on at least
-three of them, and there is one grid for every choice of three.  Vectors that
-meet in a cell are compared by Manhattan distance, then exactly.
+segments form groups, close vectors agree on all but ``max_distance`` of them,
+and there is one grid for every choice of the groups that agree.  Vectors that
+meet in a cell are compared by Manhattan distance, then exactly.  The more
+fingerprints there are, the more groups: cells become finer, so that the number
+of fingerprints that meet by chance grows about as the input does.
 
 Copies share a fingerprint and take part once.  A large group of near copies
 fills cells with fingerprints that are all close to each other; those are
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, islice
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,8 @@ HASH_SEED = 42
 HASH_BATCH = 1 << 16
 # Cells with more fingerprints than this have them merged along one-bit links first.
 CROWDED = 16
+# What it costs to compare two fingerprints that meet, in cells to look into.
+MEETING_COST = 32
 ODD_BITS = 0x5555555555555555
 
 
@@ -83,11 +88,37 @@ def _bit_counts(fingerprint: str) -> Column:
     return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
 
 
-def _grids(max_distance: int) -> list[int]:
+def chance_meetings(n_points: int, n_groups: int, max_distance: int) -> float:
+    """How many others a random fingerprint meets by chance, over all grids.
+
+    Random segments have equal bit counts with a probability of 3/8.
+    """
+    segments = BITS // 2 * (n_groups - max_distance) / n_groups
+    return n_points * comb(n_groups, max_distance) * (3 / 8) ** segments
+
+
+def best_n_groups(n_points: int, max_distance: int) -> int:
+    """The number of groups at which a fingerprint's cells and meetings cost least."""
+    cost = lambda n: comb(n, max_distance) + MEETING_COST * chance_meetings(n_points, n, max_distance)
+    return min(range(max_distance + 3, BITS // 2 + 1), key=cost)
+
+
+def _grids(max_distance: int, n_groups: int) -> list[int]:
     """For each grid, a mask of the packed bit counts that form its cells."""
-    n = max_distance + 3
-    groups = [sum(3 << (2 * s) for s in range(BITS // 2) if s * n // (BITS // 2) == g) for g in range(n)]
-    return [sum(chosen) for chosen in combinations(groups, 3)]
+    groups = [sum(3 << (2 * s) for s in range(BITS // 2) if s * n_groups // (BITS // 2) == g) for g in range(n_groups)]
+    return [sum(chosen) for chosen in combinations(groups, n_groups - max_distance)]
+
+
+def shared_cells(points: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints in every cell that has several, with the cell's number ``n`` of them."""
+    masks = F.array(*[_signed(m) for m in _grids(max_distance, best_n_groups(points.count(), max_distance))])
+    cells = (
+        points.select("fingerprint", _bit_counts("fingerprint").alias("counts"))
+        .select("fingerprint", "counts", F.posexplode(masks).alias("grid", "mask"))
+        .select("grid", F.col("counts").bitwiseAND(F.col("mask")).alias("cell"), "fingerprint", "counts")
+    )
+    shared = cells.groupBy("grid", "cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return cells.join(shared, ["grid", "cell"])
 
 
 def _manhattan(a: str, b: str) -> Column:
@@ -118,18 +149,13 @@ def close_fingerprints(points: DataFrame, max_distance: int = 3) -> DataFrame:
     connected components are those of all links.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    masks = F.array(*[_signed(m) for m in _grids(max_distance)])
-    cells = (
-        points.select("fingerprint", _bit_counts("fingerprint").alias("counts"))
-        .select("fingerprint", "counts", F.posexplode(masks).alias("grid", "mask"))
-        .select("grid", F.col("counts").bitwiseAND(F.col("mask")).alias("cell"), "fingerprint", "counts")
-    )
-    shared = cells.groupBy("grid", "cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = cells.join(shared, ["grid", "cell"]).checkpoint()
+    members = shared_cells(points, max_distance).checkpoint()
 
-    steps = _one_bit_links(members.where(F.col("n") > CROWDED).select("fingerprint").distinct()).checkpoint()
+    crowded = members.where(F.col("n") > CROWDED)
+    steps = _one_bit_links(crowded.select("fingerprint").distinct()).checkpoint()
     merged = connected_components(steps).withColumnRenamed("node", "fingerprint")
-    members = members.join(merged, "fingerprint", "left").withColumn("part", F.coalesce("component", "fingerprint"))
+    members = members.where(F.col("n") <= CROWDED).withColumn("part", F.col("fingerprint")).unionByName(
+        crowded.join(merged, "fingerprint", "left").withColumn("part", F.coalesce("component", "fingerprint")).drop("component"))
     sizes = members.groupBy("grid", "cell", "part").agg(F.count(F.lit(1)).alias("size"))
     # Of two unmerged fingerprints in a cell, at least one is outside its largest part.
     largest = (

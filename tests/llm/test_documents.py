@@ -79,6 +79,21 @@ def test_close_fingerprints_link_all_within_distance(spark):
     assert [found.get(p, p) for p in prints] == [prints[i] for i in components(prints, 3)]
 
 
+def test_meetings_by_chance_grow_with_the_input(spark, monkeypatch):
+    """Random fingerprints meet about as many others at every size, since cells become finer."""
+    for exponent in range(5, 11):
+        assert near.chance_meetings(10**exponent, near.best_n_groups(10**exponent, 3), 3) < 40
+    # With dear meetings, small tables show it too.
+    monkeypatch.setattr(near, "MEETING_COST", 1000)
+    members = []
+    for n in (20_000, 80_000):
+        points = spark.range(n).select(F.xxhash64("id").alias("fingerprint"))
+        members.append(near.shared_cells(points, 3).count())
+        expected = n * near.chance_meetings(n, near.best_n_groups(n, 3), 3)
+        assert expected / 2 < members[-1] < 2 * expected + 20
+    assert members[1] < 8 * members[0]
+
+
 def test_near_duplicates_keep_one_of_each_group(odd_docs, no_docs):
     rows = near.near_duplicates(odd_docs).collect()
     assert len(rows) == len(DOCUMENTS)
