@@ -20,25 +20,29 @@ See Berglund et al., "Constructing a BPE Tokenization DFA" (2024).
 from __future__ import annotations
 
 import json
+import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.session import ship_package
 
 # Words whose encoding a task keeps at hand; others are encoded again.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20
 # Long texts are encoded in slices of about so many characters.
 SLICE = 1 << 20
+# Arcs and choices of arcs that a task keeps at hand; others are looked up again.
+KNOWN_ARCS = 1 << 18
 # Up to here all versions of Unicode agree on letters and cases.
-_NEWER = regex.compile(r"[^\x00-ԯ]")
-_SPACE = regex.compile(r"\s")
+SETTLED = 0x530
+_NEWER = re.compile(f"[^\\x00-{chr(SETTLED - 1)}]")
+_SPACE = re.compile(r"\s")
 
 
 class MergeAutomaton:
@@ -97,16 +101,46 @@ class WordEncoder:
         for label, token in {**self.tokens, **special}.items():
             self.labels[token] = label
         self.automaton = MergeAutomaton(len(self.labels), merges)
-        self.arcs = {label: token for label, token in self.tokens.items() if token not in self.automaton.unreachable}
-        self.longest = max(map(len, self.arcs))
+        self.has_arc = lru_cache(KNOWN_ARCS)(self.automaton.has_arc)
+        self.trie, self.lengths = self._trie()
+        self.known_choices = lru_cache(KNOWN_ARCS)(self._choices)
         splitter = found["pre_tokenizer"]["pretokenizers"][0]
-        self.words = regex.compile(splitter["pattern"]["Regex"])
+        self.words = re.compile(_settled(splitter["pattern"]["Regex"]))
         self.special = special
         longest_first = sorted(special, key=len, reverse=True)
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if special else None
+        self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
         self.symbols = str.maketrans({byte: symbol for byte, symbol in enumerate(byte_symbols())})
         self.encoded = lru_cache(KNOWN_WORDS)(self._encoded)
 
+    def _trie(self) -> tuple[dict, list[int]]:
+        """All tokens by their symbols, and each token's number of symbols.
+
+        A node maps symbols to nodes, and the empty string to the tokens that
+        begin there and have ended so far: the longest, then those before it.
+        """
+        trie, lengths = {}, [0] * len(self.labels)
+        # Shorter tokens come first, so that longer ones find them on their way.
+        for label, token in sorted(self.tokens.items(), key=lambda t: len(t[0].removesuffix(self.ending))):
+            if token not in self.automaton.unreachable:
+                symbols = _ended(label.removesuffix(self.ending)) if self.ending and label.endswith(self.ending) else label
+                lengths[token], node, before = len(symbols), trie, None
+                for symbol in symbols:
+                    node = node.setdefault(symbol, {})
+                    before = node.get("", before)
+                node[""] = (token, before)
+        self.longest = max(lengths)
+        return trie, lengths
+
+    def _choices(self, symbols: str) -> tuple | None:
+        """The tokens that the symbols begin with, as a pair: the longest one, and the pair for the others."""
+        node, found = self.trie, None
+        for symbol in symbols:
+            node = node.get(symbol)
+            if node is None:
+                break
+            found = node.get("", found)
+        return found
+
     def path(self, word: str) -> list[int]:
         """The tokens of the one path through the automaton that spells ``word``.
 
@@ -114,32 +148,31 @@ class WordEncoder:
         on.  A beginning of the word has only one path as well, so no place is
         reached twice.
         """
-        has_arc, arcs, longest, size = self.automaton.has_arc, self.arcs, self.longest, len(word)
-        path: list[int] = []
-        starts: list[int] = []
-        start, end = 0, min(size, longest)
+        has_arc, choices, lengths, longest, size = self.has_arc, self.known_choices, self.lengths, self.longest, len(word)
+        word = _ended(word) if self.ending else word
+        choice = self._choices(word[:longest])
+        path, untried = [choice[0]], [choice[1]]
+        start = lengths[choice[0]]
         while start < size:
-            while end > start:
-                token = arcs.get(word[start:end] if end < size else word[start:] + self.ending)
-                if token is not None and (not path or has_arc(path[-1], token)):
-                    break
-                end -= 1
-            if end > start:
-                path.append(token)
-                starts.append(start)
-                start, end = end, min(size, end + longest)
-            else:
-                path.pop()
-                start, end = starts.pop(), start - 1
+            choice = choices(word[start:start + longest])
+            while choice is None or (path and not has_arc(path[-1], choice[0])):
+                if choice is None:
+                    start -= lengths[path.pop()]
+                    choice = untried.pop()
+                else:
+                    choice = choice[1]
+            path.append(choice[0])
+            untried.append(choice[1])
+            start += lengths[choice[0]]
         return path
 
     def _encoded(self, word: str) -> bytes:
         symbols = word.encode("utf-8").decode("latin-1").translate(self.symbols)
-        return np.array(self.path(symbols), "<u4").tobytes()
+        return struct.pack(f"<{len(path := self.path(symbols))}I", *path)
 
     def split(self, text: str) -> list[str]:
         """The words of a text without special tokens, lower-cased."""
-        if not _NEWER.search(text):
+        if text.isascii() or not _NEWER.search(text):
             # Python alone writes a sigma at the end of a word in another way.
             return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         normal = self._library.normalizer.normalize_str(text)
@@ -170,6 +203,20 @@ class WordEncoder:
         return " ".join(self.labels[np.frombuffer(ids, "<u4")].tolist())
 
 
+def _ended(symbols: str) -> str:
+    """The symbols with the last one marked as the end of a word, by a character of its own."""
+    return symbols[:-1] + chr(ord(symbols[-1]) + 0x1000)
+
+
+def _settled(pattern: str) -> str:
+    """A pattern with its classes of letters, numbers and white space written out up to ``SETTLED``."""
+    classes = {r"\p{L}": "L", r"\p{N}": "N"}
+    for name, category in classes.items():
+        members = (chr(c) for c in range(SETTLED) if unicodedata.category(chr(c)).startswith(category))
+        pattern = pattern.replace(name, "".join(members))
+    return pattern.replace(r"\s", r"\t-\r \x85\xa0")
+
+
 def byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if it is printable, else one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
