@@ -34,7 +34,7 @@ PASS_TERMS = 1 << 22
 # Slots that a task counts in before it hands on what it has.
 TASK_SLOTS = 1 << 24
 # Documents of a batch that are split into terms at a time.
-DOCS_AT_A_TIME = 1000
+DOCS_AT_A_TIME = 4000
 # Cells of a table of sources and terms that are compared at a time.
 CELLS = 1 << 20
 SHARE_UNIT_DIGITS = 9
@@ -113,10 +113,8 @@ class Vocabulary:
             terms += in_order
         self.shifts, self.terms = np.concatenate(shifts).astype(np.int32), pa.array(terms, pa.large_string())
 
-    def places(self, terms: pa.Array) -> np.ndarray:
+    def places(self, terms: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Each term's place, or -1 for one that is not in these shards."""
-        listed = terms.to_pylist()
-        hashes = term_hashes(listed)
         shard = np.mod(hashes.view(np.int64), self.n_shards)
         size = np.maximum(self.sizes[shard], 1)
         shift = self.shifts[np.where(self.sizes[shard] > 0, self.shift_begins[shard] + _bucket(hashes, size), 0)].astype(np.int64)
@@ -126,7 +124,7 @@ class Vocabulary:
         place[~pc.fill_null(pc.equal(stored, terms.cast(pa.large_string())), False).to_numpy(zero_copy_only=False)] = -1
         if self.others:
             for i in np.flatnonzero(place < 0):
-                place[i] = self.others.get(listed[i], -1)
+                place[i] = self.others.get(terms[i].as_py(), -1)
         return place
 
 
@@ -198,7 +196,8 @@ def _batch_counts(batch: pa.RecordBatch, known: dict[str, Vocabulary], groups: d
     members: dict[tuple[str, str], list[np.ndarray]] = {}
     for i, key in enumerate(zip(langs, sources)):
         members.setdefault(key, []).append(terms_of[ends[i]:ends[i + 1]])
-    places = {lang: known[lang].places(terms.dictionary) for lang in set(langs) if lang in known}
+    hashes = term_hashes(terms.dictionary.to_pylist())
+    places = {lang: known[lang].places(terms.dictionary, hashes) for lang in set(langs) if lang in known}
     for key, parts in members.items():
         if key[0] in places:
             counts = np.bincount(np.concatenate(parts), minlength=len(terms.dictionary))

@@ -195,7 +195,8 @@ def test_terms_with_equal_hashes_stay_apart(monkeypatch):
     shifts, in_order = build_shard(pd.Series(terms))
     assert sorted(in_order) == terms and len(shifts) == 4
     vocabulary = source_audit.Vocabulary(1, {0: (shifts, in_order)})
-    places = vocabulary.places(pa.array([*terms, "g", "hh"]))
+    asked = [*terms, "g", "hh"]
+    places = vocabulary.places(pa.array(asked), source_audit.term_hashes(asked))
     assert [in_order[p] for p in places[:6]] == terms and (places[6:] == -1).all()
 
 
