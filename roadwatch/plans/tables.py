@@ -13,9 +13,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.congestion import congestion_areas
 from roadwatch.operators.incidents import accident_clusters, accident_warnings
 from roadwatch.operators.planning import fines_per_segment, late_report_share, repeat_offenders
 from roadwatch.operators.radar import speed_fines
+from roadwatch.operators.revisions import fine_revisions
+from roadwatch.operators.silence import silent_vehicles
 from roadwatch.operators.stops import (
     accidents,
     resume_accidents,
@@ -23,6 +26,7 @@ from roadwatch.operators.stops import (
     stop_windows,
     stopped_reports,
 )
+from roadwatch.operators.tolls import segment_tolls
 from roadwatch.operators.trips import shared_vehicle_ids, vehicle_trips
 from roadwatch.operators.zones import (
     avg_speed_fines,
@@ -208,6 +212,26 @@ def accident_warnings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accident_warnings(read_table(spark, table_path(tables_dir, "station_reports")))
 
 
+def fine_revisions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines that late reports add, remove or change."""
+    return fine_revisions(_reports(spark, tables_dir))
+
+
+def segment_tolls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toll of every vehicle of the station feed for every segment it enters."""
+    return segment_tolls(read_table(spark, table_path(tables_dir, "station_reports")))
+
+
+def silent_vehicles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles of the station feed that fell silent on the road."""
+    return silent_vehicles(read_table(spark, table_path(tables_dir, "station_reports")))
+
+
+def congestion_areas_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic jams in the station feed, followed along the road and through time."""
+    return congestion_areas(read_table(spark, table_path(tables_dir, "station_reports")))
+
+
 # SQL statements of the results (DuckDB dialect, tables as views under their names)
 # Each constant states what the query of the same name returns; tests run it
 # on DuckDB and compare it with the Spark result as a multiset.
@@ -489,3 +513,54 @@ REPORT_HISTORY_SQL = f"""
 SELECT min(seq) AS seq, time, vid, speed, xway, lane, dir, seg, pos, count(*) AS copies
 FROM ({REPORTS_FROM_LINES_SQL}) GROUP BY time, vid, speed, xway, lane, dir, seg, pos
 """
+
+FINE_REVISIONS_SQL = f"""
+WITH old AS (SELECT * FROM ({_zone_averages_sql(52, 56, "seq")}) WHERE avg_speed > 60),
+     new AS (SELECT * FROM ({_zone_averages_sql(52, 56, "time, seq")}) WHERE avg_speed > 60)
+SELECT seq, vid, CASE WHEN old.time1 IS NULL THEN 'added' WHEN new.time1 IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.time1, old.time2, old.xway, old.dir, old.avg_speed, new.time1, new.time2, new.xway, new.dir, new.avg_speed
+FROM old FULL JOIN new USING (seq, vid)
+WHERE (old.time1, old.time2, old.xway, old.dir, old.avg_speed) IS DISTINCT FROM (new.time1, new.time2, new.xway, new.dir, new.avg_speed)
+"""
+
+SEGMENT_TOLLS_SQL = """
+WITH entries AS (
+  SELECT * FROM (SELECT *, lag(seg) OVER w AS seg_before, lag(time) OVER w AS time_before FROM station_reports
+                 WINDOW w AS (PARTITION BY vid, xway, dir ORDER BY time, seq))
+  WHERE time_before IS NULL OR time - time_before > 120 OR seg <> seg_before),
+priced AS (
+  SELECT e.seq, e.time, e.vid, e.xway, e.dir, e.seg, count(DISTINCT r.vid) AS vehicles,
+         trunc(sum(r.speed) / count(r.speed))::INT AS avg_speed
+  FROM entries e LEFT JOIN station_reports r
+    ON r.xway = e.xway AND r.dir = e.dir AND r.seg = e.seg AND r.time BETWEEN e.time - 300 AND e.time - 1
+  GROUP BY e.seq, e.time, e.vid, e.xway, e.dir, e.seg)
+SELECT *, CASE WHEN vehicles > 5 AND avg_speed < 40 THEN 2 * (vehicles - 5) * (vehicles - 5) ELSE 0 END AS toll FROM priced
+"""
+
+SILENT_VEHICLES_SQL = """
+WITH last_of AS (
+  SELECT vid, time, arg_max(struct_pack(xway, dir, seg, pos, lane), seq) AS place FROM station_reports GROUP BY vid, time)
+SELECT vid, time AS silent_from, place.xway, place.dir, place.seg, place.pos, back_at
+FROM (SELECT *, lead(time) OVER (PARTITION BY vid ORDER BY time) AS back_at FROM last_of)
+WHERE (back_at > time + 120 OR (back_at IS NULL AND (SELECT max(time) FROM station_reports) > time + 120))
+  AND place.lane IS DISTINCT FROM 4
+"""
+
+CONGESTION_AREAS_SQL = """
+WITH RECURSIVE reports AS (
+  SELECT *, (floor(time / 300) * 300)::BIGINT AS start FROM station_reports),
+cells AS (
+  SELECT xway, dir, start, seg FROM reports GROUP BY xway, dir, start, seg
+  HAVING trunc(sum(speed) / count(*)) < 40 AND count(DISTINCT vid) >= 2),
+reach AS (
+  SELECT xway, dir, start, seg, start AS first_start, seg AS first_seg FROM cells
+  UNION
+  SELECT c.xway, c.dir, c.start, c.seg, r.first_start, r.first_seg FROM reach r JOIN cells c
+    ON c.xway = r.xway AND c.dir = r.dir AND abs(c.seg - r.seg) <= 1 AND abs(c.start - r.start) <= 300),
+jams AS (
+  SELECT xway, dir, start, seg, min(struct_pack(a := first_start, b := first_seg)) AS first FROM reach GROUP BY xway, dir, start, seg)
+SELECT j.xway, j.dir, first.a, first.b, max(j.start) + 300, min(j.seg), max(j.seg), count(DISTINCT (j.start, j.seg)),
+       count(DISTINCT r.vid), count(*)
+FROM jams j JOIN reports r ON r.xway = j.xway AND r.dir = j.dir AND r.start = j.start AND r.seg = j.seg
+GROUP BY j.xway, j.dir, first
+"""

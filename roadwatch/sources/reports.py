@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadwatch.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 
@@ -26,7 +27,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 MAX_FILE_AGE = "36500d"
 
 
-def report_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def report_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                  schema: StructType = REPORT_SCHEMA) -> DataFrame:
     """Reports as a stream from Parquet files landing in ``folder``.
 
     Files must land in arrival order (each file a later range of ``seq``).  A
@@ -34,7 +36,7 @@ def report_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     ``max_files_per_trigger`` makes micro-batches smaller; files are then
     taken by modification time, which has to follow the order of ``seq``.
     """
-    reader = spark.readStream.schema(REPORT_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

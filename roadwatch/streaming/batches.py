@@ -84,13 +84,45 @@ def _first_needed(batch: int) -> int:
     return batch - batch % MERGE_EVERY
 
 
-def _saved_state(spark: SparkSession, folder: str, batch: int) -> DataFrame:
-    """Every vehicle's state after micro-batch ``batch``."""
-    folders = batch_folders(spark, folder, range(_first_needed(batch), batch + 1))
-    saved = spark.read.parquet(*folders)
-    number = F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)/", 1).cast("long")
-    newest = saved.groupBy("vid").agg(F.max_by(F.struct(*saved.columns), number).alias("newest"))
-    return newest.select("newest.*")
+class VehicleStates:
+    """A table with one row for each vehicle, ``vid``, that micro-batches change."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.stored: list[tuple[int, str]] = []  # what this run stored, with its micro-batch
+
+    def before(self, spark: SparkSession, batch: int) -> DataFrame | None:
+        """Every vehicle's row before micro-batch ``batch``; ``None`` before the first."""
+        if not batch:
+            return None
+        folders = batch_folders(spark, self.folder, range(_first_needed(batch - 1), batch))
+        saved = spark.read.parquet(*folders)
+        number = F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)/", 1).cast("long")
+        newest = saved.groupBy("vid").agg(F.max_by(F.struct(*saved.columns), number).alias("newest"))
+        return newest.select("newest.*")
+
+    def save(self, changed: DataFrame, batch: int) -> None:
+        """Store the rows that micro-batch ``batch`` changed, or now and then all of them."""
+        spark = changed.sparkSession
+        if batch and _first_needed(batch) == batch:
+            changed = changed.unionByName(self.before(spark, batch).join(changed.select("vid"), "vid", "left_anti"))
+        if path := store_batch(changed, self.folder, batch):
+            self.stored.append((batch, path))
+        # A repetition of this micro-batch can still ask for the rows before it.
+        for old in [s for s in self.stored if s[0] < _first_needed(max(batch - 1, 0))]:
+            self.stored.remove(old)
+            path, files = hadoop_path(spark, old[1])
+            files.delete(path, True)
+
+
+def store_value(spark: SparkSession, folder: str, batch: int, value, kind: str) -> None:
+    """Store one value of a micro-batch for the next one."""
+    store_batch(spark.createDataFrame([(value,)], f"value {kind}"), folder, batch)
+
+
+def value_before(spark: SparkSession, folder: str, batch: int):
+    """The value that the micro-batch before ``batch`` stored; ``None`` before the first."""
+    return spark.read.parquet(*batch_folders(spark, folder, [batch - 1])).first()[0] if batch else None
 
 
 def start_enforcement_job(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
@@ -110,8 +142,8 @@ def start_enforcement_job(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     from_lines = "line" in stream.columns
     place, order_by = ("file_name", SPLIT_ORDER) if from_lines else ("seq", "seq")
     state_dir = posixpath.join(checkpoint_dir, "vehicles")
-    wanted_states = [_STATE_OF[name] for name in outputs if name in _STATE_OF]
-    stored: list[tuple[int, str]] = []  # states that this run stored, with their micro-batch
+    places = posixpath.join(state_dir, "last_place")
+    states = {name: VehicleStates(posixpath.join(state_dir, name)) for name in (_STATE_OF.get(o) for o in outputs) if name}
 
     def process(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
@@ -122,13 +154,10 @@ def start_enforcement_job(stream: DataFrame, out_dir: str, checkpoint_dir: str,
         shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             first, last = shared.agg(F.min(place), F.max(place)).first()
-            previous, fleet, known = None, {}, {}
+            previous, known = value_before(spark, places, batch), {}
             if batch:
-                places = batch_folders(spark, posixpath.join(state_dir, "last_place"), [batch - 1])
-                previous = spark.read.parquet(*places).first()[0]
-                fleet = {name: _saved_state(spark, posixpath.join(state_dir, name), batch - 1) for name in wanted_states}
                 seen = shared.select("vid").distinct()
-                known = {name: state.join(seen, "vid", "left_semi") for name, state in fleet.items()}
+                known = {name: state.before(spark, batch).join(seen, "vid", "left_semi") for name, state in states.items()}
             if None not in (first, previous) and first <= previous:
                 raise ValueError(f"reports at {place} {first} came after those at {previous}: deliver files in feed order")
             results = enforcement_results(shared, order_by, speed_limit, zone, avg_limit, window, split_rows,
@@ -136,20 +165,10 @@ def start_enforcement_job(stream: DataFrame, out_dir: str, checkpoint_dir: str,
             for name in outputs:
                 store_batch(results[name](), output_path(out_dir, name), batch, "csv")
             after = states_after(shared, order_by, zone, window, known.get("zone_state"), known.get("stop_state"))
-            states = {name: after[name] for name in wanted_states}
-            if batch and _first_needed(batch) == batch:
-                states = {name: state.unionByName(fleet[name].join(seen, "vid", "left_anti")) for name, state in states.items()}
-            kind = shared.schema[place].dataType.simpleString()
-            states["last_place"] = spark.createDataFrame([(previous if last is None else last,)], f"place {kind}")
             for name, state in states.items():
-                if path := store_batch(state, posixpath.join(state_dir, name), batch):
-                    stored.append((batch, path))
+                state.save(after[name], batch)
+            store_value(spark, places, batch, previous if last is None else last, shared.schema[place].dataType.simpleString())
         finally:
             shared.unpersist()
-        # A repetition of this micro-batch can still ask for the state before it.
-        for old in [s for s in stored if s[0] < _first_needed(max(batch - 1, 0))]:
-            stored.remove(old)
-            path, files = hadoop_path(spark, old[1])
-            files.delete(path, True)
 
     return start_batches(stream, process, posixpath.join(checkpoint_dir, "stream"), available_now)

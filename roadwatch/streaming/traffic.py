@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadwatch.operators.congestion import cell_traffic, traffic_sums
 from roadwatch.streaming.batches import start_batches
 from roadwatch.streaming.store import read_batches, store_batch
 
-SPAN = 300
 SUMS_DDL = "xway INT, dir INT, seg INT, start BIGINT, vid INT, reports BIGINT, speed_sum BIGINT"
-_SEGMENT = ["xway", "dir", "seg", "start"]
 
 
 def start_segment_traffic(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -22,10 +21,7 @@ def start_segment_traffic(stream: DataFrame, folder: str, checkpoint: str, avail
     report counts in the span of its own time, however late it arrives.
     """
     def process(rows: DataFrame, batch: int) -> None:
-        start = (F.col("time") - F.pmod("time", F.lit(SPAN))).alias("start")
-        sums = rows.groupBy("xway", "dir", "seg", start, "vid").agg(
-            F.count(F.lit(1)).alias("reports"), F.sum("speed").alias("speed_sum"))
-        store_batch(sums, folder, batch)
+        store_batch(traffic_sums(rows), folder, batch)
 
     return start_batches(stream, process, checkpoint, available_now)
 
@@ -36,8 +32,5 @@ def segment_traffic(spark: SparkSession, folder: str) -> DataFrame:
     Columns: xway, dir, seg, start (of the five minutes, in seconds),
     vehicles, reports and avg_speed (truncated to an integer).
     """
-    sums = read_batches(spark, folder, SUMS_DDL)
-    by_vehicle = sums.groupBy(*_SEGMENT, "vid").agg(F.sum("reports").alias("reports"), F.sum("speed_sum").alias("speed_sum"))
-    total = by_vehicle.groupBy(*_SEGMENT).agg(
-        F.count(F.lit(1)).alias("vehicles"), F.sum("reports").alias("reports"), F.sum("speed_sum").alias("speed_sum"))
-    return total.select(*_SEGMENT, "vehicles", "reports", F.expr("CAST(speed_sum div reports AS INT)").alias("avg_speed"))
+    sums = read_batches(spark, folder, SUMS_DDL).groupBy("xway", "dir", "seg", "start", "vid")
+    return cell_traffic(sums.agg(F.sum("reports").alias("reports"), F.sum("speed_sum").alias("speed_sum")))

@@ -38,6 +38,10 @@ PAIRS = {
     "shared_vehicle_ids_query": "SHARED_VEHICLE_IDS_SQL",
     "accident_clusters_query": "ACCIDENT_CLUSTERS_SQL",
     "accident_warnings_query": "ACCIDENT_WARNINGS_SQL",
+    "fine_revisions_query": "FINE_REVISIONS_SQL",
+    "segment_tolls_query": "SEGMENT_TOLLS_SQL",
+    "silent_vehicles_query": "SILENT_VEHICLES_SQL",
+    "congestion_areas_query": "CONGESTION_AREAS_SQL",
 }
 
 TABLES = ["position_reports", "report_lines", "zone_state", "stop_state", "station_reports"]
