@@ -3,8 +3,8 @@
 Each stage takes the documents that the stage before it kept and returns the
 next ones; ``run`` writes every stage's result as Parquet to the folder in
 ``spark.checkpoint.dir`` and reads it back, so a lost executor never repeats
-more than one stage.  The last stage returns where each document's words go
-in the training sequences.
+more than one stage.  The last stage returns the training sequences: which piece
+of text has which place in which sequence.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all documents in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [

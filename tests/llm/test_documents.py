@@ -84,9 +84,9 @@ def test_meetings_by_chance_grow_with_the_input(spark, monkeypatch):
     for exponent in range(5, 11):
         assert near.chance_meetings(10**exponent, near.best_n_groups(10**exponent, 3), 3) < 40
     # With dear meetings, small tables show it too.
-    monkeypatch.setattr(near, "MEETING_COST", 1000)
+    monkeypatch.setattr(near, "MEETING_COST", 4000)
     members = []
-    for n in (20_000, 80_000):
+    for n in (5_000, 20_000):
         points = spark.range(n).select(F.xxhash64("id").alias("fingerprint"))
         members.append(near.shared_cells(points, 3).count())
         expected = n * near.chance_meetings(n, near.best_n_groups(n, 3), 3)
