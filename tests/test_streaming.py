@@ -139,7 +139,8 @@ def test_a_stream_restarts_after_a_stop_at_any_moment(spark, data_dir, scratch,
 
     def marking(spark, target, attempt):
         if moment == "during":
-            stop_once(*os.path.split(target))
+            folder, name = os.path.split(target)
+            stop_once(folder, int(name.removeprefix("batch-")))
         mark(spark, target, attempt)
 
     monkeypatch.setattr(batches, "store_batch", storing)
