@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from roadwatch.session import ship_package
 
 # Words whose encoding a task keeps at hand; others are encoded again.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 # Long texts are encoded in slices of about so many characters.
 SLICE = 1 << 20
 # Arcs and choices of arcs that a task keeps at hand; others are looked up again.
