@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from roadwatch.session import ship_package
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# A tag ends at the first ">" outside a quoted value. A quote that is never closed, or closed only inside
+# a later tag, does not count, and a tag without an end takes the rest of the page, as in browsers.
+# Each alternative keeps what it has read, so the time is linear in the page.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"(?=[\s/>])|'[^']*+'(?=[\s/>]))?)*+)>?", re.DOTALL)
 ARTICLE = {"article", "main"}
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
@@ -40,6 +45,7 @@ ASIDE_KIND = re.compile(
 ASIDE_PLACE = re.compile(
     r"site|global|main|primary|secondary|top|bottom|left|right|mobile|sticky|user|area|bar|block|box|buttons?|container|form|icons?|inner"
     r"|items?|links?|lists?|outer|overlay|posts?|articles?|section|signup|slot|stories|thread|unit|widgets?|wrap|wrapper|\d*")
+COMMENTS = re.compile(r"comments?|disqus\w*")
 # An element with more than this share of the page's words is no mere aside.
 MOST_ASIDE = 2 / 3
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -54,15 +60,15 @@ TAG_COST = 4.0
 EDGE_COST = 50.0
 
 
-def names_aside(attributes: str) -> bool:
-    """Whether a class, id or role says that the element stands beside the article."""
+def aside_name(attributes: str) -> str:
+    """What a class, id or role says of an element beside the article: "comments", "aside", or "" if it is none."""
     for value in NAMES.findall(attributes):
         for name in value.strip("\"'").lower().split():
             parts = re.split("[-_]+", name)
             kinds = [bool(ASIDE_KIND.fullmatch(part)) for part in parts]
             if any(kinds) and all(kind or ASIDE_PLACE.fullmatch(part) for kind, part in zip(kinds, parts)):
-                return True
-    return False
+                return "comments" if any(map(COMMENTS.fullmatch, parts)) else "aside"
+    return ""
 
 
 def _markup(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -91,17 +97,19 @@ def page_parts(html: str) -> Iterator[tuple[str, str]]:
     Scripts, comments and elements beside the article are left out; such an
     element that is never closed ends where an article begins.  One that holds
     most of the page's words stays, after an ``aside`` tag that it costs to
-    cross.  The header of a marked article belongs to it.
+    cross.  Readers' comments never stay, however long, even where each is
+    marked as an article of its own.  The header of a marked article belongs
+    to it.
     """
     markup = list(_markup(html))
     words = [0, *accumulate(len(text.split()) for *_, text in markup)]  # before each part
     ends = [len(markup)] * len(markup)  # where each element is closed
     opened: dict[str, list[int]] = defaultdict(list)
     articles = []
-    for i, (name, closing, _, _) in enumerate(markup):
+    for i, (name, closing, attributes, _) in enumerate(markup):
         if not closing:
             opened[name].append(i)
-            if name in ARTICLE:
+            if name in ARTICLE and aside_name(attributes) != "comments":
                 articles.append(i)
         elif opened[name]:
             ends[opened[name].pop()] = i
@@ -112,18 +120,19 @@ def page_parts(html: str) -> Iterator[tuple[str, str]]:
         i += 1
         if not name or closing or name in VOID or name in {"html", "body"}:
             continue
-        if name in ARTICLE:
-            article_end = max(article_end, ends[i - 1])
+        beside = aside_name(attributes)
+        comments, end = beside == "comments", ends[i - 1]
+        if name in ARTICLE and not comments:
+            article_end = max(article_end, end)
             continue
-        if name == "header" and i <= article_end or not (name in ASIDE or names_aside(attributes)):
+        if name == "header" and i <= article_end or not (name in ASIDE or beside):
             continue
-        end = ends[i - 1]
         article = bisect_left(articles, i)
-        if name != "form" and article < len(articles) and articles[article] < end:
+        if name != "form" and article < len(articles) and articles[article] < end and not (comments and end < len(markup)):
             after = end = articles[article]
         else:
             after = end + 1
-        if (name in WRAPPERS or name not in ASIDE) and words[end] - words[i] > MOST_ASIDE * words[-1]:
+        if not comments and (name in WRAPPERS or name not in ASIDE) and words[end] - words[i] > MOST_ASIDE * words[-1]:
             yield "aside", ""
         else:
             i = after

@@ -24,39 +24,46 @@ LG_K = 12
 ERROR = 1.04 / 2 ** (LG_K / 2)
 # Estimates within this many standard errors of the threshold are checked exactly.
 NEAR_ERRORS = 5
-# Shorter lines repeat by chance and are never boilerplate.
-MIN_LINE_CHARS = 10
+# Shorter lines repeat by chance: each character less doubles the sites that they must be found on.
+SHORT_LINE_CHARS = 10
 # Boilerplate is a shared line of which more than this share of the documents have mostly text of their own.
 MIN_ORDINARY = 0.2
 
 
-def _lines(docs: DataFrame, text_col: str, *kept) -> DataFrame:
-    """A row with ``place``, ``line_chars`` and ``line_hash`` for every line that is long enough."""
+def _lines(docs: DataFrame, text_col: str, min_sites: int, *kept) -> DataFrame:
+    """A row with ``place``, ``line_chars``, ``line_hash`` and ``needed`` for every line that can be boilerplate.
+
+    ``needed`` is the number of sites that makes it a shared line.
+    """
     each = docs.select(*kept, F.posexplode(F.split(whole_text(F.col(f"`{text_col}`")), "\n")).alias("place", "line"))
     line = F.trim("line")
-    return each.where(F.length(line) >= MIN_LINE_CHARS).select(*each.columns[:-1], F.length("line").alias("line_chars"), F.xxhash64(line).alias("line_hash"))
+    missing = F.greatest(F.lit(0), F.lit(SHORT_LINE_CHARS) - F.length(line))
+    return each.where((F.length(line) >= SHORT_LINE_CHARS) | line.rlike(r"\p{L}")).select(
+        *each.columns[:-1], F.length("line").alias("line_chars"), F.xxhash64(line).alias("line_hash"),
+        (F.lit(min_sites) * F.pow(F.lit(2), missing)).cast("long").alias("needed"))
 
 
 def shared_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Hashes (``line_hash``) of the lines found on ``min_sites`` sites or more.
 
-    Spaces around a line do not count, and lines under ten characters are
-    never shared lines.  Documents without a site count as one
-    site together.
+    Spaces around a line do not count.  A line under ten characters needs twice
+    as many sites for each character that it lacks ("Home": 64 times as many),
+    and is never a shared line without a letter.  Documents without a site
+    count as one site together.
     """
     site = F.coalesce(F.concat(F.lit("="), F.col(f"`{site_col}`").cast("string")), F.lit("")).alias("site")
-    lines = _lines(docs, text_col, site)
-    spread = lines.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", LG_K)).alias("sites"))
-    margin = 1 + NEAR_ERRORS * ERROR * min_sites
-    spread = spread.where(F.col("sites") >= min_sites - margin).checkpoint()
-    near = broadcast_if_small(spread.where(F.col("sites") <= min_sites + margin))
+    lines = _lines(docs, text_col, min_sites, site)
+    spread = lines.groupBy("line_hash", "needed").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", LG_K)).alias("sites"))
+    margin = 1 + NEAR_ERRORS * ERROR * F.col("needed")
+    spread = spread.where(F.col("sites") >= F.col("needed") - margin).checkpoint()
+    near = broadcast_if_small(spread.where(F.col("sites") <= F.col("needed") + margin))
     exact = (
         lines.join(near, "line_hash", "left_semi")
-        .select("line_hash", "site").distinct()
-        .groupBy("line_hash").agg(F.count(F.lit(1)).alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .select("line_hash", "needed", "site").distinct()
+        .groupBy("line_hash", "needed").agg(F.count(F.lit(1)).alias("sites"))
+        .where(F.col("sites") >= F.col("needed"))
     )
-    return spread.where(F.col("sites") > min_sites + margin).select("line_hash").union(exact.select("line_hash"))
+    return spread.where(F.col("sites") > F.col("needed") + margin).select("line_hash").union(exact.select("line_hash"))
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = 10, copy_share: float = 0.8, id_col: str = "doc_id",
@@ -79,7 +86,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, copy_share: float
     shared = broadcast_if_small(shared_lines(docs, min_sites, text_col, site_col).checkpoint())
     # Rows with the same id and text have the same lines, so their places agree.
     found = (
-        _lines(docs, text_col, *key, F.length(text).alias("chars")).join(shared, "line_hash")
+        _lines(docs, text_col, min_sites, *key, F.length(text).alias("chars")).join(shared, "line_hash")
         .groupBy("key_id", "key_text", "chars").agg(F.collect_set(F.struct("place", "line_hash", "line_chars")).alias("hits"))
     )
     own_chars = F.aggregate("hits", F.col("chars"), lambda rest, hit: rest - hit["line_chars"] - 1)

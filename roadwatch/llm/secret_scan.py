@@ -50,8 +50,14 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, int, str]]:
     known += [(1, m.start(), m.end(), m[0]) for m in ACCESS_KEY.finditer(text)]
     known += [(2, m.start(), m.end(), m[0]) for m in HEX_RUN.finditer(text)]
     yield from known
+    # Both lists are in order, so one pass finds the tokens that no known secret overlaps.
+    spans = sorted((start, end) for _, start, end, _ in known)
+    passed, known_end = 0, 0
     for m in RANDOM_TOKEN.finditer(text):
-        if looks_random(m[0]) and not any(start < m.end() and m.start() < end for _, start, end, _ in known):
+        while passed < len(spans) and spans[passed][0] < m.end():
+            known_end = max(known_end, spans[passed][1])
+            passed += 1
+        if known_end <= m.start() and looks_random(m[0]):
             yield 3, m.start(), m.end(), m[0]
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from math import log10
@@ -15,7 +16,7 @@ from roadwatch.llm.language_model import score_texts
 from roadwatch.llm.line_dedup import remove_shared_lines
 from roadwatch.llm.mixing import mix_schedule, mix_shares, mixed_documents
 from roadwatch.llm.packing import best_fit, pack_documents
-from roadwatch.llm.secret_scan import scan_secrets, secret_spans
+from roadwatch.llm.secret_scan import find_secrets, looks_random, scan_secrets, secret_spans
 from tests.helpers import bag
 from tests.llm.conftest import DOCUMENTS, STORY
 
@@ -130,6 +131,27 @@ def test_boilerplate_goes_from_short_pages_too(spark):
     assert got == {i: f"{STORY} {i}" for i, _, _ in own} | {i: t for i, t, _ in [*short, *copies]} | {50: "Sold"}
 
 
+def test_short_lines_need_more_sites(spark):
+    # With two sites for a long line, eight characters need 8 and four need 128.
+    rows = [(i, f"{'Log in !' if i < 8 else 'Sign up!'}\nHome\n}}\n{STORY} {i}" if i != 8 else f"Home\n{STORY} {i}", f"site{i}") for i in range(15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_shared_lines(docs, min_sites=2).collect()}
+    assert got == {i: text.replace("Log in !\n", "") for i, text, _ in rows}
+    many = spark.range(140).selectExpr("id AS doc_id", f"concat('Home\n}}\n{STORY} ', id) AS text", "concat('site', id) AS source")
+    assert {r.text for r in remove_shared_lines(many, min_sites=2).collect()} == {f"}}\n{STORY} {i}" for i in range(140)}
+
+
+def test_shared_lines_equal_exact_counts(spark):
+    rng = random.Random(4)
+    lines = [f"line number {i} of the shared ones" for i in range(60)]
+    rows = [(i, "\n".join([*rng.sample(lines[:rng.randrange(5, 60)], 4), f"{STORY} {i} " * 9]), f"site{rng.randrange(25)}") for i in range(300)]
+    sites = {line: len({s for _, text, s in rows if line in text.split("\n")}) for line in lines}
+    assert 0 < sum(n >= 10 for n in sites.values()) < 60
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_shared_lines(docs).collect()}
+    assert got == {i: "\n".join(line for line in text.split("\n") if sites.get(line, 0) < 10) for i, text, _ in rows}
+
+
 def test_mix_meets_targets(odd_docs, no_docs):
     rows = mix_shares(odd_docs, slot_words=16).join(odd_docs.select("doc_id", "source").distinct(), "doc_id").collect()
     assert all(r.taken <= 2 * r["size"] for r in rows)
@@ -199,3 +221,20 @@ def test_secrets_by_ownership(spark, odd_docs, no_docs):
     found = {(r.doc_id, r.n_repositories, r.n_owners, r.live) for r in scan_secrets(docs).collect()}
     assert found == {(i, 9, 9, False) for i in range(9)} | {(9, 1, 1, True)}
     assert scan_secrets(no_docs).count() == secret_spans(no_docs).count() == 0
+
+
+def test_secrets_equal_full_comparison_and_stay_fast():
+    # Invented tokens and credentials in random order.
+    rng = random.Random(6)
+    letters = "ABCDEFGHJKMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789"
+    token = lambda: "".join(rng.choices(letters, k=28))
+    pieces = [lambda: f"secret={token()}", token, lambda: "AKIA" + "Q7" * 9, lambda: "deadbeef" * 4, lambda: f"token: {token()}/AKIA{'B2' * 9}"]
+    text = " ".join(rng.choice(pieces)() for _ in range(300))
+    found = list(find_secrets(text))
+    known = [(a, b) for kind, a, b, _ in found if kind < 3]
+    free = [m.span() for m in re.finditer(r"[A-Za-z0-9+/_-]{24,}", text)
+            if looks_random(m[0]) and all(b <= m.start() or m.end() <= a for a, b in known)]
+    assert free and [(a, b) for kind, a, b, _ in found if kind == 3] == free
+    long, start = f"{text} " * 100, time.process_time()
+    assert sum(1 for _ in find_secrets(long)) == 100 * len(found)
+    assert time.process_time() - start < 20

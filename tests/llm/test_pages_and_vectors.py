@@ -1,9 +1,12 @@
 """URL filter, main-text extraction and vector search."""
 
 import random
+import time
 from fnmatch import fnmatchcase
 
-from roadwatch.llm.html_extract import extract_main_text, learn_tag_weights
+import pytest
+
+from roadwatch.llm.html_extract import extract_main_text, learn_tag_weights, main_text, tag_weights
 from roadwatch.llm.url_filter import GlobAutomaton, judge_urls
 from roadwatch.llm.vector_search import exact_top_k
 
@@ -55,7 +58,7 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, marked), (2, plain), (3, None), (4, ""), (5, "<p"), (6, "just words"), (7, "<nav>x" * 99)],
                                   "page_id long, html string")
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
-    assert got == {1: text, 2: text, 3: "", 4: "", 5: "<p", 6: "just words", 7: ""}
+    assert got == {1: text, 2: text, 3: "", 4: "", 5: "", 6: "just words", 7: ""}
     none = pages.where("false")
     assert extract_main_text(none).count() == 0 and learn_tag_weights(none)["p"] > learn_tag_weights(none)["nav"]
 
@@ -89,6 +92,33 @@ def test_main_text_in_elements_named_like_asides(spark):
     assert {r.page_id: r.text for r in extract_main_text(rows).collect()} == dict.fromkeys(range(len(pages)), text)
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article>One <a href="x>two</a> three <p class="y">four</article>', "One two three\nfour"),
+    ("<article>One <a title=it's>two</a> it's</article>", "One two it's"),
+    ('<p title="a > b">One</p><p id="x"class="y">two</p>', "One\ntwo"),
+    ("<article>One two</article><p class='cut", "One two"),
+])
+def test_broken_tags_leave_no_markup(html, text):
+    assert main_text(html, tag_weights({})) == text
+
+
+def test_long_comments_never_stay():
+    # Made-up pages with far more comments than article.
+    comments = "<p>Great read, thanks for posting all of this here.</p>" * 30
+    weights = tag_weights({})
+    for page in (f"<p>A short post.</p><div id=comments>{comments}</div>",
+                 f"<article><p>A short post.</p></article><section class='post-comments'>{comments}</section>",
+                 f"<article><p>A short post.</p></article><ol class=comment-list><article class=comment>{comments}</article></ol>"):
+        assert main_text(page, weights) == "A short post."
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a href="', "<a href='x\" ", "<a =", "<!--", "<", "<a>", "<div class=comments>", "<script>"])
+def test_time_is_linear_in_hostile_pages(piece):
+    start = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)), tag_weights({}))
+    assert time.process_time() - start < 20
+
+
 def test_top_vectors_equal_full_comparison(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([0.0, 0.5, -0.25, 0.001]) for _ in range(6)]) for i in range(300)]
