@@ -34,11 +34,11 @@ from pyspark.sql import functions as F
 from roadwatch.session import ship_package
 
 # Words whose encoding a task keeps at hand; others are encoded again.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 17
 # Long texts are encoded in slices of about so many characters.
 SLICE = 1 << 20
 # Arcs and choices of arcs that a task keeps at hand; others are looked up again.
-KNOWN_ARCS = 1 << 18
+KNOWN_ARCS = 1 << 16
 # Up to here all versions of Unicode agree on letters and cases.
 SETTLED = 0x530
 _NEWER = re.compile(f"[^\\x00-{chr(SETTLED - 1)}]")
@@ -261,7 +261,13 @@ class Tokenizer:
             encoder = _encoder(shared.value)
             return pd.Series([None if i is None else encoder.decode(i) for i in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, decoded string")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            encoder = _encoder(shared.value)
+            ids = [encoder.encode(text or "") for text in texts]
+            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids as BINARY, four bytes each, little-endian: the layout of token files.
@@ -274,6 +280,14 @@ class Tokenizer:
         """The text of encoded ids: their labels, separated by spaces; null for null."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``ids`` and their text ``decoded``.
+
+        Spark would encode a text twice if ``decode`` were applied to ``encode``
+        and both results were used.
+        """
+        return self._round_trip(text.cast("string"))
+
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
@@ -284,5 +298,5 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     columns are ignored.
     """
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
-    encoded = docs.select(F.col(f"`{id_col}`").alias(id_col), tokenizer.encode(F.col(f"`{text_col}`")).alias("ids"))
-    return encoded.select(id_col, "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), tokenizer.decode(F.col("ids")).alias("decoded"))
+    coded = docs.select(F.col(f"`{id_col}`").alias(id_col), tokenizer.round_trip(F.col(f"`{text_col}`")).alias("coded"))
+    return coded.select(id_col, "coded.ids", F.expr("octet_length(coded.ids) div 4").alias("n_tokens"), "coded.decoded")
