@@ -2,12 +2,13 @@
 
 Vectors are held as sparse integer rows.  For a block of vectors, every
 dimension has a posting list of the vectors with a weight there.  A block of
-queries goes through the dimensions one at a time and adds its weights times
-the postings to a dense array of scores; no vector is skipped.  The best of
-each block are picked by partition selection, and the blocks' results merged.
+queries adds its weights times the postings to a dense array of scores; no
+vector is skipped.  Lists that name many of the vectors are written out in
+full, with zeros, and added together as a matrix product.  The best of each
+block are picked by partition selection, and the blocks' results merged.
 
 Blocks have a bounded size; every block of queries meets every block of
-vectors in a task of its own.
+vectors in a group of its own, which Spark deals out by a shuffle.
 """
 
 from __future__ import annotations
@@ -16,21 +17,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.session import ensure_checkpoint_dir, ship_package
 
-BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 512
+# A block has about this many rows and components at most.
+BLOCK_ROWS = 1 << 14
+BLOCK_WEIGHTS = 1 << 20
+# Scores of a block are computed for so many queries at a time.
+QUERIES_AT_ONCE = 256
+# Lists that name at least this share of a block's vectors are written out.
+CROWDED = 0.25
+_FOUND = pa.schema([(name, pa.int64()) for name in ("query_row", "query_id", "id", "score")])
 
 
 class SparseRows:
     """Rows of a block in order of id, with each dimension's entries."""
 
-    def __init__(self, block: pa.Array):
-        row_ids, ids = (block.field(name).to_numpy(zero_copy_only=False) for name in ("row_id", "id"))
-        vectors = block.field("vector")
+    def __init__(self, block: pa.Table):
+        row_ids, ids = (block[name].to_numpy() for name in ("row_id", "id"))
+        vectors = block["vector"].combine_chunks()
         length = np.diff(vectors.offsets.to_numpy())
         weights = vectors.flatten().to_numpy(zero_copy_only=False)
         order = np.lexsort((row_ids, ids))
@@ -45,23 +53,41 @@ class SparseRows:
         self.found, begin = np.unique(dims[by_dim], return_index=True)
         self.begin = np.append(begin, len(by_dim))
 
-    def postings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for dim, a, b in zip(self.found.tolist(), self.begin[:-1], self.begin[1:]):
-            yield dim, self.rows[a:b], self.weights[a:b]
+    def postings(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """The rows with a weight in each dimension, and these weights."""
+        return {dim: (self.rows[a:b], self.weights[a:b])
+                for dim, a, b in zip(self.found.tolist(), self.begin[:-1], self.begin[1:])}
 
+    def written_out(self, dims: list[int], kind: type) -> np.ndarray:
+        """The lists of ``dims`` in full: a row for each dimension, a column for each vector."""
+        lists, full = self.postings(), np.zeros((len(dims), len(self.ids)), kind)
+        for place, dim in enumerate(dims):
+            rows, weights = lists[dim]
+            full[place, rows] = weights
+        return full
 
-def block_scores(queries: SparseRows, vectors: SparseRows) -> np.ndarray:
-    """Inner products: a row for each query, a column for each vector."""
-    scores = np.zeros((len(queries.ids), len(vectors.ids)), np.int64)
-    wanted = {dim: (rows, weights) for dim, rows, weights in queries.postings()}
-    for dim, rows, weights in vectors.postings():
-        if dim in wanted:
-            asking, factors = wanted[dim]
-            # A list that names every vector needs no scattering.
-            target = slice(None) if len(rows) == len(vectors.ids) else rows
-            for query, factor in zip(asking.tolist(), factors.tolist()):
-                scores[query, target] += factor * weights
-    return scores
+
+def block_scores(queries: SparseRows, vectors: SparseRows) -> Iterator[np.ndarray]:
+    """Inner products: a row for each query, in order, a column for each vector.
+
+    They come for a bounded number of queries at a time.
+    """
+    asking, postings = queries.postings(), vectors.postings()
+    shared = [dim for dim in postings if dim in asking]
+    largest = lambda weights: float(np.abs(weights.astype(float)).max())
+    highest = sum(largest(asking[dim][1]) * largest(postings[dim][1]) for dim in shared)
+    # Sums of whole numbers below 2^53 are exact in floating point, which multiplies faster.
+    kind = np.float64 if highest < 2 ** 53 else np.int64
+    crowded = [dim for dim in shared if len(postings[dim][0]) >= CROWDED * len(vectors.ids)]
+    factors, lists = queries.written_out(crowded, kind).T, vectors.written_out(crowded, kind)
+    scattered = [(*asking[dim], *postings[dim]) for dim in sorted(set(shared) - set(crowded))]
+    for first in range(0, len(queries.ids), QUERIES_AT_ONCE):
+        scores = factors[first:first + QUERIES_AT_ONCE] @ lists
+        for wanting, by, rows, weights in scattered:
+            a, b = np.searchsorted(wanting, (first, first + QUERIES_AT_ONCE))
+            if a < b:
+                scores[wanting[a:b, None] - first, rows] += by[a:b, None].astype(kind) * weights.astype(kind)
+        yield scores
 
 
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
@@ -73,6 +99,17 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.append(above, np.flatnonzero(scores == least)[:k - len(above)])
 
 
+def best_of_block(queries: SparseRows, vectors: SparseRows, k: int) -> pa.Table:
+    """Each query's best vectors of a block, at least ``k`` if there are so many others."""
+    found = []
+    scores = (row for some in block_scores(queries, vectors) for row in some)
+    for query_row, query_id, row in zip(queries.row_ids, queries.ids, scores):
+        best = best_columns(row, k + 1)
+        best = best[vectors.row_ids[best] != query_row]
+        found.append((np.full(len(best), query_row), np.full(len(best), query_id), vectors.ids[best], row[best]))
+    return pa.table([np.concatenate(column).astype("int64") for column in zip(*found)], _FOUND)
+
+
 def exact_top_k(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024,
                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` other vectors with the highest inner product, for every query.
@@ -96,29 +133,27 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 102
         F.monotonically_increasing_id().alias("row_id"), F.col(f"`{id_col}`").alias("id"),
         F.coalesce(F.expr(is_query), F.lit(False)).alias("asks"),
         F.transform(raw, lambda x: F.floor(x * scale)).alias("vector")).checkpoint()
-    n_rows, n_asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    n_blocks, n_query_blocks = max(1, -(-n_rows // BLOCK_VECTORS)), max(1, -(-n_asking // BLOCK_QUERIES))
-    one = F.struct("row_id", "id", "vector")
-    blocks = rows.groupBy(F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).alias("block")).agg(F.collect_list(one).alias("vectors"))
-    asking = rows.where("asks").groupBy(F.pmod(F.xxhash64("row_id"), F.lit(n_query_blocks)).alias("query_block"))
-    asking = asking.agg(F.collect_list(one).alias("queries")).select(
-        "queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                queries, block = (SparseRows(batch.column(name).slice(i, 1).flatten()) for name in ("queries", "vectors"))
-                scores = block_scores(queries, block)
-                found = []
-                for q, row_id in enumerate(queries.row_ids):
-                    others = np.flatnonzero(block.row_ids != row_id)
-                    best = others[best_columns(scores[q, others], k)]
-                    found.append((np.full(len(best), row_id), np.full(len(best), queries.ids[q]), block.ids[best], scores[q, best]))
-                columns = [pa.array(np.concatenate(c).astype("int64")) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_row", "query_id", "id", "score"])
-
-    pairs = asking.join(blocks, "block").select("queries", "vectors")
-    found = pairs.mapInArrow(search, "query_row long, query_id long, id long, score long")
+    size = [F.count(F.lit(1)), F.sum(F.size("vector"))]
+    n_blocks, n_query_blocks = (
+        max(1, -(-n // BLOCK_ROWS), -(-(weights or 0) // BLOCK_WEIGHTS))
+        for n, weights in (some.agg(*size).first() for some in (rows, rows.where("asks"))))
+    own = lambda n: F.pmod(F.xxhash64("row_id"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    def dealt(some: DataFrame, asks: bool, block: Column, query_block: Column) -> DataFrame:
+        return some.select(F.lit(asks).alias("asks"), "row_id", "id", "vector", block.alias("block"), query_block.alias("query_block"))
+
+    def search(group: pa.Table) -> pa.Table:
+        queries, block = group.filter(group["asks"]), group.filter(pc.invert(group["asks"]))
+        if not queries.num_rows or not block.num_rows:
+            return _FOUND.empty_table()
+        return best_of_block(SparseRows(queries), SparseRows(block), k)
+
+    # Given a number of partitions, Spark keeps these small but laborious groups apart.
+    pairs = dealt(rows, False, own(n_blocks), every(n_query_blocks)).union(
+        dealt(rows.where("asks"), True, every(n_blocks), own(n_query_blocks))).repartition(
+        n_blocks * n_query_blocks, "block", "query_block")
+    found = pairs.groupBy("block", "query_block").applyInArrow(search, "query_row long, query_id long, id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.col("score").desc(), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -4,11 +4,13 @@ import random
 import time
 from fnmatch import fnmatchcase
 
+import pyarrow as pa
 import pytest
 
+from roadwatch.llm import vector_search
 from roadwatch.llm.html_extract import extract_main_text, learn_tag_weights, main_text, tag_weights
 from roadwatch.llm.url_filter import GlobAutomaton, judge_urls
-from roadwatch.llm.vector_search import exact_top_k
+from roadwatch.llm.vector_search import SparseRows, block_scores, exact_top_k
 
 
 def test_automaton_equals_glob_matching():
@@ -134,3 +136,28 @@ def test_top_vectors_equal_full_comparison(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert exact_top_k(vectors.where("vec_id < 3"), "vec_id = 0").count() == 2
     assert exact_top_k(vectors.where("false"), "true").count() == 0
+
+
+def test_many_vectors_are_searched_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40, raising=False)
+    rng = random.Random(2)
+    rows = [(i, [rng.uniform(-1, 1) for _ in range(rng.choice([3, 8]))]) for i in range(200)]
+    found = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 2 = 0", k=3)
+    whole = [[int(x * 1024 // 1) for x in v] for _, v in rows]
+    want = []
+    for i in range(0, 200, 2):
+        scored = sorted((-sum(a * b for a, b in zip(whole[i], w)), j) for j, w in enumerate(whole) if j != i)
+        want += [(i, rank, j, -s) for rank, (s, j) in enumerate(scored[:3], 1)]
+    assert sorted(map(tuple, found.collect())) == want
+    # The queries meet every vector, so together these copies outgrow any one machine.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("share, largest", [(0.05, 9), (0.6, 9), (1, 9), (0.3, 2 ** 30)])
+def test_scores_of_sparse_and_full_vectors(share, largest):
+    rng = random.Random(3)
+    rows = [[rng.randint(-largest, largest) if rng.random() < share else 0 for _ in range(5)] for _ in range(600)]
+    block = pa.table({"row_id": range(600), "id": range(600), "vector": pa.array(rows, pa.list_(pa.int64()))})
+    queries = SparseRows(block.slice(0, 300))
+    got = [row.tolist() for some in block_scores(queries, SparseRows(block)) for row in some]
+    assert got == [[sum(a * b for a, b in zip(v, w)) for w in rows] for v in rows[:300]]
