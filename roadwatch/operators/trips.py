@@ -1,13 +1,15 @@
 """Trips of vehicles, and vehicle ids that several vehicles share.
 
 A trip is an unbroken run of reports of one vehicle id on one expressway in
-one direction, in order of report time.  Reports are first summed up by
-second and runs are joined within each hour, then across hours, so no task
-holds all reports of an id that many vehicles use.
+one direction, in order of report time.  Reports are first summed up over
+spans so short that no trip ends inside one, so no task holds all reports of an
+id that many vehicles use.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +21,6 @@ FEET_PER_MILE = 5280
 _ROAD = ["vid", "xway", "dir"]
 
 
-def _join_runs(runs: DataFrame, keys: list[str], max_gap: int) -> DataFrame:
-    """Merge runs with equal ``keys`` that lie at most ``max_gap`` seconds apart."""
-    in_time = Window.partitionBy(*keys).orderBy("time1")
-    starts = F.coalesce(F.col("time1") - F.lag("time2").over(in_time) > max_gap, F.lit(True))
-    numbered = runs.withColumn("_starts", starts.cast("long")).withColumn("_run", F.sum("_starts").over(in_time))
-    return numbered.groupBy(*keys, "_run").agg(
-        F.min("time1").alias("time1"), F.max("time2").alias("time2"), F.min_by("pos1", "time1").alias("pos1"),
-        F.max_by("pos2", "time2").alias("pos2"), F.sum("reports").alias("reports")).drop("_run")
-
-
 def vehicle_trips(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """One row per trip, with the speed over the distance driven.
 
@@ -38,10 +30,20 @@ def vehicle_trips(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     arrive), reports, and travel_mph (null for a trip within one second).
     ``seq`` must be unique.
     """
-    seconds = reports.groupBy(*_ROAD, F.col("time").alias("time1")).agg(
-        F.min_by("pos", "seq").alias("pos1"), F.max_by("pos", "seq").alias("pos2"), F.count(F.lit(1)).alias("reports"))
-    seconds = seconds.withColumn("time2", F.col("time1")).withColumn("hour", F.floor(F.col("time1") / HOUR))
-    trips = _join_runs(_join_runs(seconds, [*_ROAD, "hour"], max_gap), _ROAD, max_gap)
+    # The times in a span differ by max_gap at most, so no trip ends inside one.
+    length = max_gap + 1
+    into_span = F.pmod("time", F.lit(length))
+    # Rises with time in a span, and with arrival within a second; a decimal has room for any seq.
+    order = into_span * F.lit(Decimal(10) ** 19) + F.col("seq")
+    spans = reports.groupBy(*_ROAD, (F.col("time") - into_span).alias("span")).agg(
+        F.min("time").alias("time1"), F.max("time").alias("time2"), F.min_by("pos", order).alias("pos1"),
+        F.max_by("pos", order).alias("pos2"), F.count(F.lit(1)).alias("reports"))
+    in_time = Window.partitionBy(*_ROAD).orderBy("time1")
+    starts = F.coalesce(F.col("time1") - F.lag("time2").over(in_time) > max_gap, F.lit(True))
+    numbered = spans.withColumn("starts", starts.cast("long")).withColumn("trip", F.sum("starts").over(in_time))
+    trips = numbered.groupBy(*_ROAD, "trip").agg(
+        F.min("time1").alias("time1"), F.max("time2").alias("time2"), F.min_by("pos1", "time1").alias("pos1"),
+        F.max_by("pos2", "time2").alias("pos2"), F.sum("reports").alias("reports"))
     miles = F.abs(F.col("pos2").cast("long") - F.col("pos1")) / FEET_PER_MILE
     hours = F.when(F.col("time2") > F.col("time1"), (F.col("time2") - F.col("time1")) / HOUR)
     return trips.select(*_ROAD, "time1", "time2", "pos1", "pos2", "reports", (miles / hours).alias("travel_mph"))

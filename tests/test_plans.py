@@ -5,6 +5,7 @@ import os
 import pytest
 
 from roadwatch import accidents, avg_speed_fines, speed_fines, stop_state_snapshot, zone_state_snapshot
+from roadwatch.operators.trips import vehicle_trips
 from roadwatch.sources.reports import read_reports
 
 
@@ -31,6 +32,13 @@ def test_stateful_queries_shuffle_once(reports, build):
     assert "PushedFilters: [IsNotNull(" in plan
 
 
+def test_trips_shuffle_reports_once_and_then_only_their_sums(reports):
+    plan = _plan(vehicle_trips(reports))
+    assert plan.count("Exchange hashpartitioning") == 2
+    # The tasks that read reports already sum them up over spans of many seconds.
+    assert "partial_min(time" in plan
+
+
 def test_column_pruning(reports):
     plan = _plan(accidents(reports))
     assert "lane" not in plan.split("ReadSchema:")[1].split("\n")[0]

@@ -18,6 +18,19 @@ def test_trips_split_after_the_gap_and_join_across_hours(spark):
     assert bag(shared_vehicle_ids(reports_df(spark, rows))) == bag([(2, 2, 2, 2)])
 
 
+def test_trips_of_late_repeated_and_incomplete_reports(spark):
+    # Within a second arrival decides, whatever the size of seq; reports without a time are a trip of their own.
+    rows = [_at(1, 0, 130, 400), _at(1, 0, 10, 100), _at(1, 0, 10, 200), _at(1, 0, 130, 300), _at(1, 0, 70, 900),
+            (None, 1, 50, 1, 1, 0, 0, 7), (None, 1, 50, 1, 1, 0, 0, 8), (5, None, 50, None, 1, 0, 0, 9), (6, None, 50, None, 1, 0, 0, None)]
+    seqs = [2**62, 2**62 + 1, -5, 3, 4, 5, 6, 7, 8]
+    numbered = [(seq, *row) for seq, row in zip(seqs, rows)]
+    reports = spark.createDataFrame(
+        numbered + numbered[1:3], "seq long, time long, vid int, speed int, xway int, lane int, dir int, seg int, pos int")
+    got = vehicle_trips(reports).drop("travel_mph")
+    assert bag(got) == bag([(1, 1, 0, 10, 130, 200, 400, 7), (1, 1, 0, None, None, None, None, 2), (None, None, 0, 5, 6, 9, None, 2)])
+    assert vehicle_trips(reports.limit(0)).count() == 0
+
+
 def _stops(vid, start, pos=53_000):
     return [(start + 30 * i, vid, 0, 1, 1, 0, pos // 5280, pos) for i in range(4)]
 
