segment_tolls: follow traffic on the reports themselves, in two shuffles

Symptom: segment_tolls shuffled far more than it read, and over half of its time went into moving and regrouping rows.
Evidence: The plan had five shuffles: reports went once by vehicle to find entries and again by segment, vehicle and second, then each became three events, which were summed, shuffled again and merged with the entries.
Fix: One pass by vehicle marks each report: whether it enters the segment, and whether the vehicle has others there shortly before or after. One pass by segment then takes running sums over these marks. Nothing is broadcast, and the work is still cut into hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 324 s, shuffle 3.05 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 2793 -> 991 s, shuffle 18.86 -> 5.35 GB, spill 0.09 -> 0.00 GB, read 1.11 -> 0.72 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 630 -> 350 s, shuffle 3.06 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -17,26 +17,33 @@ BLOCK = 3600
 _SEGMENT = ["xway", "dir", "seg"]
 
 
-def segment_entries(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+def _blocks(first: Column, last: Column) -> Column:
+    """The blocks that some second from ``first`` to ``last`` belongs to."""
+    return F.explode(F.sequence(F.floor(first / BLOCK), F.floor(last / BLOCK)))
+
+
+def segment_entries(reports: DataFrame, max_gap: int = MAX_GAP, others: bool = False) -> DataFrame:
     """The reports with which vehicles enter a segment: seq, time, vid, xway, dir, seg.
 
     That is the first report of each trip, and every one whose segment differs
     from that of the trip's report before it.  Each hour of an id's reports is a
-    task of its own and also looks at the last reports before the hour.
-    """
-    hour = F.floor(F.col("time") / BLOCK)
-    near_end = F.pmod("time", F.lit(BLOCK)) >= BLOCK - max_gap
-    rows = reports.select("seq", "time", "vid", *_SEGMENT, F.explode(
-        F.when(near_end, F.array(hour, hour + 1)).otherwise(F.array(hour))).alias("hour"))
-    in_time = Window.partitionBy("vid", "xway", "dir", "hour").orderBy("time", "seq")
-    goes_on = (F.lag("seg").over(in_time) == F.col("seg")) & (F.col("time") - F.lag("time").over(in_time) <= max_gap)
-    entered = rows.withColumn("enters", ~F.coalesce(goes_on, F.lit(False)))
-    return entered.where(F.col("enters") & (F.col("hour") == hour)).select("seq", "time", "vid", *_SEGMENT)
+    task of its own and also looks at the reports just before and after the hour.
 
-
-def _blocks(first: Column, last: Column) -> Column:
-    """The blocks that some second from ``first`` to ``last`` belongs to."""
-    return F.explode(F.sequence(F.floor(first / BLOCK), F.floor(last / BLOCK)))
+    With ``others``, all reports that have a time are given, with their speed,
+    whether the vehicle ``enters``, and the times ``before`` and ``after`` of
+    its nearest reports in the segment; those more than ``LOOK_BACK`` seconds
+    away may be null.
+    """
+    time = F.col("time")
+    rows = reports.select("seq", "time", "vid", *_SEGMENT, "speed", _blocks(
+        time - LOOK_BACK, time + max(max_gap, LOOK_BACK)).alias("block"))
+    in_trip = Window.partitionBy("vid", "xway", "dir", "block").orderBy("time", "seq")
+    in_segment = Window.partitionBy("vid", "xway", "dir", "block", "seg").orderBy("time", "seq")
+    goes_on = (F.lag("seg").over(in_trip) == F.col("seg")) & (time - F.lag("time").over(in_trip) <= max_gap)
+    marked = rows.withColumn("enters", ~F.coalesce(goes_on, F.lit(False))).withColumns(
+        {"before": F.lag("time").over(in_segment), "after": F.lead("time").over(in_segment)})
+    own = marked.where(F.col("block") == F.floor(time / BLOCK)).drop("block")
+    return own if others else own.where("enters").select("seq", "time", "vid", *_SEGMENT)
 
 
 def segment_tolls(reports: DataFrame, free: int = FREE_VEHICLES, max_gap: int = MAX_GAP) -> DataFrame:
@@ -48,33 +55,32 @@ def segment_tolls(reports: DataFrame, free: int = FREE_VEHICLES, max_gap: int =
     ``free`` and they are slower than ``FLOWING_SPEED``, else 0.  ``seq`` must be
     unique.
 
-    A report counts for the entries of the next seconds.  Its vehicle is counted
-    until its own next report takes over, so running sums of what begins and ends
-    give the number of different vehicles at any time.
+    A report counts for the entries of the next ``LOOK_BACK`` seconds.  A vehicle
+    comes with a report that has none of its own so shortly before it, and goes when
+    its last one no longer counts, so running sums of who came and who went give the
+    number of different vehicles at any time.
     """
-    seconds = reports.groupBy(*_SEGMENT, "vid", "time").agg(F.count(F.lit(1)).alias("reports"), F.sum("speed").alias("speeds"))
-    # The next report of the vehicle in the segment, looked up within blocks that overlap.
-    spread = seconds.select("*", _blocks(F.col("time"), F.col("time") + LOOK_BACK).alias("block"))
-    by_vehicle = Window.partitionBy(*_SEGMENT, "vid", "block").orderBy("time")
-    following = F.least(F.col("time") + LOOK_BACK, F.coalesce(F.lead("time").over(by_vehicle), F.col("time") + LOOK_BACK))
-    spread = spread.withColumn("until", following)
-
-    change = lambda time, vehicles, sign: F.struct(
-        time.alias("time"), F.lit(vehicles).alias("vehicles"), (sign * F.col("reports")).alias("reports"), (sign * F.col("speeds")).alias("speeds"))
-    nothing = lambda time, vehicles: F.struct(time.alias("time"), F.lit(vehicles).alias("vehicles"), F.lit(0).cast("long").alias("reports"),
-                                              F.lit(0).cast("long").alias("speeds"))
-    events = spread.select(*_SEGMENT, "block", F.inline(F.array(
-        change(F.col("time") + 1, 1, 1), nothing(F.col("until") + 1, -1), change(F.col("time") + LOOK_BACK + 1, 0, -1))))
-    # One row for each second in which something changes.
-    events = events.groupBy(*_SEGMENT, "block", "time").agg(*[F.sum(c).alias(c) for c in ("vehicles", "reports", "speeds")])
-
-    entries = segment_entries(reports, max_gap).withColumn("block", F.floor(F.col("time") / BLOCK))
-    none = F.lit(0).cast("long")
-    asked = entries.select(*_SEGMENT, "block", "time", none.alias("vehicles"), none.alias("reports"), none.alias("speeds"), "seq", "vid")
-    both = events.withColumns({"seq": F.lit(None).cast("long"), "vid": F.lit(None).cast(entries.schema["vid"].dataType)}).unionByName(asked)
-    so_far = Window.partitionBy(*_SEGMENT, "block").orderBy("time").rangeBetween(Window.unboundedPreceding, 0)
-    now = both.select("seq", "time", "vid", *_SEGMENT, *[F.sum(c).over(so_far).alias(c) for c in ("vehicles", "reports", "speeds")])
-    priced = now.where(F.col("seq").isNotNull()).withColumn(
+    time = F.col("time")
+    # Each block also has the last reports before it; who was there even earlier comes with the first of these.
+    spread = segment_entries(reports, max_gap, others=True).withColumn("block", _blocks(time, time + LOOK_BACK))
+    seen_from = F.greatest(time, F.col("block") * BLOCK) - LOOK_BACK
+    enters = F.col("enters") & (F.col("block") == F.floor(time / BLOCK))
+    traffic = spread.select(
+        *_SEGMENT, "block", "time", "speed", enters.alias("enters"),
+        F.when(enters, F.col("seq")).alias("seq"), F.when(enters, F.col("vid")).alias("vid"),
+        F.coalesce(F.col("before") < seen_from, F.lit(True)).alias("comes"),
+        F.coalesce(F.col("after") > time + LOOK_BACK, F.lit(True)).alias("goes"))
+
+    in_time = Window.partitionBy(*_SEGMENT, "block").orderBy("time")
+    counted = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    expired = in_time.rangeBetween(Window.unboundedPreceding, -LOOK_BACK - 1)
+    speeds = lambda rows: F.coalesce(F.sum("speed").over(rows), F.lit(0))
+    now = traffic.select(
+        "seq", "time", "vid", *_SEGMENT, "enters",
+        (F.count_if("comes").over(counted) - F.count_if("goes").over(expired)).alias("vehicles"),
+        (F.count(F.lit(1)).over(counted) - F.count(F.lit(1)).over(expired)).alias("reports"),
+        (speeds(counted) - speeds(expired)).alias("speeds"))
+    priced = now.where("enters").withColumn(
         "avg_speed", F.when(F.col("reports") > 0, F.expr("speeds div nullif(reports, 0)")).cast("int"))
     over = F.col("vehicles") - free
     toll = F.when((over > 0) & (F.col("avg_speed") < FLOWING_SPEED), 2 * over * over).otherwise(0)

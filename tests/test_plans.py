@@ -5,6 +5,7 @@ import os
 import pytest
 
 from roadwatch import accidents, avg_speed_fines, speed_fines, stop_state_snapshot, zone_state_snapshot
+from roadwatch.operators.tolls import segment_tolls
 from roadwatch.operators.trips import vehicle_trips
 from roadwatch.sources.reports import read_reports
 
@@ -39,6 +40,12 @@ def test_trips_shuffle_reports_once_and_then_only_their_sums(reports):
     assert "partial_min(time" in plan
 
 
+def test_tolls_shuffle_reports_by_vehicle_and_by_segment_only(reports):
+    plan = _plan(segment_tolls(reports))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Union" not in plan and "Join" not in plan
+
+
 def test_column_pruning(reports):
     plan = _plan(accidents(reports))
     assert "lane" not in plan.split("ReadSchema:")[1].split("\n")[0]

@@ -1,6 +1,9 @@
 """Hand-worked trips and incidents."""
 
+import random
+
 from roadwatch.operators.incidents import accident_clusters, accident_warnings
+from roadwatch.operators.tolls import segment_tolls
 from roadwatch.operators.trips import shared_vehicle_ids, vehicle_trips
 from tests.helpers import bag, reports_df
 
@@ -31,6 +34,35 @@ def test_trips_of_late_repeated_and_incomplete_reports(spark):
     assert vehicle_trips(reports.limit(0)).count() == 0
 
 
+def _tolls(reports, free):
+    """The tolls by their definition, one entry at a time."""
+    found, last = [], {}
+    for seq, time, vid, speed, xway, _, direction, seg, _ in sorted((r for r in reports if r[1] is not None), key=lambda r: (r[1], r[0])):
+        before = last.get((vid, xway, direction))
+        last[vid, xway, direction] = time, seg
+        if before and time - before[0] <= 120 and before[1] == seg and seg is not None:
+            continue
+        there = [r for r in reports if r[1] is not None and time - 300 <= r[1] < time and (r[4], r[6], r[7]) == (xway, direction, seg)]
+        vehicles = len({r[2] for r in there})
+        speeds = sum(r[3] or 0 for r in there) // len(there) if there else None
+        toll = 2 * (vehicles - free) ** 2 if vehicles > free and speeds < 40 else 0
+        found.append((seq, time, vid, xway, direction, seg, vehicles, speeds, toll))
+    return found
+
+
+def test_tolls_around_full_hours_with_repeated_and_incomplete_reports(spark):
+    chance = random.Random(3)
+    rows = [(seq, 3600 * chance.randrange(-1, 3) + chance.randrange(-700, 700), chance.choice([0, 0, 1, 2, 3, None]), chance.randrange(70),
+             1, 1, chance.randrange(2), chance.choice([4, 4, 5, None]), 0) for seq in range(600)]
+    # A vehicle that stays in a segment from one hour to the next, reports without a time or speed, and rows that come twice.
+    rows += [(600 + i, 6000 + 100 * i, 9, 10, 2, 1, 0, 7, 0) for i in range(20)] + [(620, 7205, 8, 10, 2, 1, 0, 7, 0)]
+    rows += [(621, None, 1, 10, 1, 1, 0, 4, 0), (622, 3590, 4, None, 1, 1, 0, 4, 0), (623, 3590, 4, 20, 1, 1, 0, 4, 0)]
+    rows += rows[100:120]
+    reports = spark.createDataFrame(rows, "seq long, time long, vid int, speed int, xway int, lane int, dir int, seg int, pos int")
+    assert bag(segment_tolls(reports, free=1)) == bag(_tolls(rows, free=1))
+    assert segment_tolls(reports.limit(0)).count() == 0
+
+
 def _stops(vid, start, pos=53_000):
     return [(start + 30 * i, vid, 0, 1, 1, 0, pos // 5280, pos) for i in range(4)]
 
